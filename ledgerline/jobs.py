@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import ingest, quality, reports, star
+from ledgerline.operators import requests as requests_op
 from ledgerline.sources.tables import (
     read_category_master,
     read_ledger_files,
     read_ledger_raw,
+    read_report_requests,
 )
 
 # ---------------------------------------------------------------------------
@@ -260,3 +262,69 @@ def category_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 def default_dashboard_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening spending view: expense categories only, with shares."""
     return reports.default_dashboard_spending(_named(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Dashboard requests
+# ---------------------------------------------------------------------------
+
+
+def _request_inputs(spark: SparkSession, tables_dir: str):
+    s = build_star(spark, tables_dir)
+    fact = s.fact_transactions
+    return s, fact, requests_op.collect_bounds(fact), read_report_requests(spark, tables_dir)
+
+
+def request_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's resolved date range and whether it is valid."""
+    _, _, bounds, reqs = _request_inputs(spark, tables_dir)
+    return requests_op.request_ranges(reqs, bounds)
+
+
+def request_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request matched to the facts in its range."""
+    _, fact, bounds, reqs = _request_inputs(spark, tables_dir)
+    return requests_op.request_transactions(fact, reqs, bounds)
+
+
+def request_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPIs and warning flags of each valid request's range."""
+    _, fact, bounds, reqs = _request_inputs(spark, tables_dir)
+    return requests_op.request_kpis(fact, reqs, bounds)
+
+
+def request_kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI card text of each request with facts in range."""
+    return requests_op.request_kpi_display(request_kpis(spark, tables_dir))
+
+
+def request_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly income and expenses within each request's range."""
+    _, fact, bounds, reqs = _request_inputs(spark, tables_dir)
+    return requests_op.request_monthly(fact, reqs, bounds)
+
+
+def request_monthly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, monthly metric rows for the charts."""
+    return requests_op.request_monthly_long(request_monthly(spark, tables_dir))
+
+
+def request_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debit spending per category within each request's range and category list."""
+    s, fact, bounds, reqs = _request_inputs(spark, tables_dir)
+    named = star.fact_with_category_names(fact, s.dim_category)
+    return requests_op.request_spending(named, reqs, bounds)
+
+
+def request_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions in each request's range, newest first."""
+    s, fact, bounds, reqs = _request_inputs(spark, tables_dir)
+    named = star.fact_with_category_names(fact, s.dim_category)
+    return requests_op.request_listing(named, reqs, bounds)
+
+
+def request_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's listing narrowed by its category and type choice."""
+    s, fact, bounds, reqs = _request_inputs(spark, tables_dir)
+    named = star.fact_with_category_names(fact, s.dim_category)
+    return requests_op.request_statement(named, reqs, bounds)

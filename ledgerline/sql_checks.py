@@ -299,3 +299,80 @@ UNION ALL SELECT 'fact_transactions', 'unknown_date',
   (SELECT count(*) FROM fact WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dim_date))
 UNION ALL SELECT 'fact_transactions', 'unknown_category',
   (SELECT count(*) FROM fact WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM dim_category))"""
+
+# Dashboard requests, answered by joining every request to every fact in range.
+_REQUESTS = f"""{_STAR},
+b AS (SELECT min(date_id) AS mn, max(date_id) AS mx, CAST(date_trunc('month', min(date_id)) AS DATE) AS ds FROM fact),
+rr AS (SELECT r.*, coalesce(r.start_date, b.ds) AS s, coalesce(r.end_date, b.mx) AS e FROM report_requests r CROSS JOIN b),
+valid AS (SELECT * FROM rr WHERE s <= e)"""
+
+_IN_RANGE_INCOME = "sum(CASE WHEN f.transaction_type = 'credit' THEN f.amount WHEN f.transaction_type = 'debit' THEN 0 END)"
+_IN_RANGE_EXPENSES = "sum(CASE WHEN f.transaction_type = 'debit' THEN f.amount WHEN f.transaction_type = 'credit' THEN 0 END)"
+
+REQUEST_RANGES_SQL = f"""WITH {_REQUESTS}
+SELECT request_id, s AS start_date, e AS end_date, coalesce(s <= e, false) AS valid FROM rr"""
+
+REQUEST_TRANSACTIONS_SQL = f"""WITH {_REQUESTS}
+SELECT v.request_id, f.transaction_id FROM valid v JOIN fact f ON f.date_id BETWEEN v.s AND v.e"""
+
+_REQUEST_KPIS = f"""kpis AS (
+  SELECT v.request_id, {_IN_RANGE_INCOME} AS income, {_IN_RANGE_EXPENSES} AS expenses,
+    {_IN_RANGE_INCOME} - {_IN_RANGE_EXPENSES} AS savings, count(f.transaction_id) AS txns
+  FROM valid v LEFT JOIN fact f ON f.date_id BETWEEN v.s AND v.e GROUP BY v.request_id
+)"""
+
+REQUEST_KPIS_SQL = f"""WITH {_REQUESTS}, {_REQUEST_KPIS}
+SELECT request_id, income, expenses, savings, txns, txns = 0 AS no_rows,
+  coalesce(txns > 0 AND income = 0, false) AS zero_income, coalesce(txns > 0 AND savings < 0, false) AS negative_savings
+FROM kpis"""
+
+REQUEST_KPI_DISPLAY_SQL = f"""WITH {_REQUESTS}, {_REQUEST_KPIS}
+SELECT request_id, {_rupee('income')} AS income_text, {_rupee('expenses')} AS expenses_text,
+  {_rupee('savings')} AS savings_text, CAST(txns AS VARCHAR) AS txns_text
+FROM kpis WHERE txns > 0"""
+
+_REQUEST_MONTHLY = f"""monthly AS (
+  SELECT v.request_id, strftime(f.date_id, '%Y-%m') AS ym, CAST(year(min(f.date_id)) AS INTEGER) AS yr,
+    CAST(month(min(f.date_id)) AS INTEGER) AS mo, {_IN_RANGE_INCOME} AS income, {_IN_RANGE_EXPENSES} AS expenses,
+    strftime(min(f.date_id), '%b %Y') AS label
+  FROM valid v JOIN fact f ON f.date_id BETWEEN v.s AND v.e GROUP BY 1, 2
+)"""
+
+REQUEST_MONTHLY_SQL = f"""WITH {_REQUESTS}, {_REQUEST_MONTHLY}
+SELECT * FROM monthly ORDER BY request_id, ym"""
+
+REQUEST_MONTHLY_LONG_SQL = f"""WITH {_REQUESTS}, {_REQUEST_MONTHLY}
+SELECT request_id, ym, label, metric, amount FROM (
+  SELECT request_id, ym, label, 'Income' AS metric, income AS amount, 0 AS o FROM monthly
+  UNION ALL SELECT request_id, ym, label, 'Expenses', expenses, 1 FROM monthly
+) ORDER BY request_id, ym, o"""
+
+REQUEST_SPENDING_SQL = f"""WITH {_REQUESTS},
+t AS (
+  SELECT v.request_id, n.category_name, sum(n.amount) AS total_spent
+  FROM valid v JOIN named n ON n.date_id BETWEEN v.s AND v.e AND n.transaction_type = 'debit'
+  WHERE (v.categories IS NULL AND n.category_type = 'expense') OR len(v.categories) = 0
+     OR list_contains(v.categories, n.category_name)
+  GROUP BY 1, 2
+)
+SELECT request_id, category_name, total_spent,
+  CASE WHEN sum(total_spent) OVER (PARTITION BY request_id) <> 0
+    THEN 100 * CAST(total_spent AS DOUBLE) / CAST(sum(total_spent) OVER (PARTITION BY request_id) AS DOUBLE) END AS share_pct,
+  CASE WHEN total_spent IS NOT NULL THEN category_name || '  ' || {_rupee('total_spent')} END AS label
+FROM t ORDER BY request_id, total_spent DESC NULLS LAST, category_name"""
+
+REQUEST_LISTING_SQL = f"""WITH {_REQUESTS}
+SELECT v.request_id, n.transaction_id, strftime(n.date_id, '%d %b %Y') AS "Date", n.description AS "Description",
+  n.category_name AS "Category", n.transaction_type AS "Type", n.amount AS "Amount"
+FROM valid v JOIN named n ON n.date_id BETWEEN v.s AND v.e
+ORDER BY v.request_id, n.date_id DESC, n.transaction_id"""
+
+REQUEST_STATEMENT_SQL = f"""WITH {_REQUESTS}
+SELECT v.request_id, n.transaction_id, strftime(n.date_id, '%d %b %Y') AS "Date", n.description AS "Description",
+  n.category_name AS "Category",
+  CASE WHEN n.amount IS NOT NULL THEN (CASE WHEN n.transaction_type = 'credit' THEN '+' ELSE '-' END) || {_rupee('n.amount')} END AS "Amount"
+FROM valid v JOIN named n ON n.date_id BETWEEN v.s AND v.e
+WHERE (v.category_choice = 'All' OR v.category_choice = n.category_name)
+  AND (v.type_choice = 'All' OR (v.type_choice = 'Income' AND n.transaction_type = 'credit')
+       OR (v.type_choice = 'Expenses' AND n.transaction_type = 'debit'))
+ORDER BY v.request_id, n.date_id DESC, n.transaction_id"""
