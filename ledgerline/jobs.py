@@ -11,9 +11,12 @@ by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import ingest, quality, reports, star
 from ledgerline.operators import requests as requests_op
+from ledgerline.plans import dashboard, warehouse
+from ledgerline.session import scratch_path
 from ledgerline.sources.tables import (
     read_category_master,
     read_ledger_files,
@@ -328,3 +331,94 @@ def request_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     s, fact, bounds, reqs = _request_inputs(spark, tables_dir)
     named = star.fact_with_category_names(fact, s.dim_category)
     return requests_op.request_statement(named, reqs, bounds)
+
+
+# ---------------------------------------------------------------------------
+# Warehouse loads
+# ---------------------------------------------------------------------------
+
+
+def arrival_midpoint(files: DataFrame):
+    """Midpoint between the first and last file arrival: a cutoff splitting the files."""
+    row = files.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
+    if row["a"] is None:
+        return None
+    return row["a"] + (row["b"] - row["a"]) / 2
+
+
+def load_into(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Full refresh of the warehouse under ``root`` from the folder's statements."""
+    wh = warehouse.Warehouse(spark, root)
+    return warehouse.load_warehouse(
+        wh, _raw(spark, tables_dir), _files(spark, tables_dir), read_category_master(spark, tables_dir)
+    )
+
+
+def ledger_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh into a fresh warehouse folder under the checkpoint folder; row counts per table."""
+    return load_into(spark, tables_dir, scratch_path(spark, "warehouse"))
+
+
+def append_after(spark: SparkSession, tables_dir: str, root: str, cutoff) -> DataFrame:
+    """Load files received before ``cutoff`` into ``root``, then append the rest."""
+    raw, files = _raw(spark, tables_dir), _files(spark, tables_dir)
+    master = read_category_master(spark, tables_dir)
+    wh = warehouse.Warehouse(spark, root)
+    before = F.col("received_at") < F.lit(cutoff)
+    warehouse.load_warehouse(wh, raw, files.filter(before), master)
+    return warehouse.append_files(wh, raw, files.filter(~before), master)
+
+
+def ledger_append_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the earlier half of the files, append the later half; the fact table afterwards."""
+    cutoff = arrival_midpoint(_files(spark, tables_dir))
+    return append_after(spark, tables_dir, scratch_path(spark, "warehouse"), cutoff)
+
+
+def warehouse_sql(spark: SparkSession, tables_dir: str, query: str | None = None, **args) -> DataFrame:
+    """Load a warehouse, then run caller-supplied SQL over its tables and views.
+
+    Without a query, reports spending per category type and transaction type
+    through the fact-to-dimension join.
+    """
+    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.load_warehouse(
+        wh, _raw(spark, tables_dir), _files(spark, tables_dir), read_category_master(spark, tables_dir)
+    )
+    return wh.sql(query or DEFAULT_WAREHOUSE_SQL, **args)
+
+
+DEFAULT_WAREHOUSE_SQL = """
+SELECT c.category_type, f.transaction_type, COUNT(*) AS facts, SUM(f.amount) AS total
+FROM fact_transactions f JOIN dim_category c ON c.category_id = f.category_id
+GROUP BY c.category_type, f.transaction_type
+ORDER BY c.category_type, f.transaction_type
+"""
+
+
+def _as_facts(clean: DataFrame) -> DataFrame:
+    """Clean rows seen as facts: date key, unsigned amount, type."""
+    return clean.select(
+        F.col("date").alias("date_id"), F.abs("amount").alias("amount"), F.col("type").alias("transaction_type")
+    )
+
+
+def incremental_after(spark: SparkSession, tables_dir: str, cutoff) -> DataFrame:
+    """Months touched by files arriving at or after ``cutoff``, recomputed over all files."""
+    raw, files = _raw(spark, tables_dir), _files(spark, tables_dir)
+    before = F.col("received_at") < F.lit(cutoff)
+    old = ingest.clean_ledger_with_arrival(raw, files.filter(before))
+    new = ingest.clean_ledger_with_arrival(raw, files.filter(~before))
+    stored = reports.monthly_summary(_as_facts(old))
+    return warehouse.refresh_months(stored, _as_facts(new))
+
+
+def incremental_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months touched by the later half of the files, with totals over all files."""
+    return incremental_after(spark, tables_dir, arrival_midpoint(_files(spark, tables_dir)))
+
+
+def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole dashboard for every request in one batch; one overview row per request."""
+    s, fact, _, reqs = _request_inputs(spark, tables_dir)
+    return dashboard.dashboard_batch(fact, s.dim_category, reqs).overview()

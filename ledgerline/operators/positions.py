@@ -45,21 +45,21 @@ def number_rows(
     tagged = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("__ll_pos", F.monotonically_increasing_id())
     )
-    part = F.shiftright(F.col("_pos"), 33)
-    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    part = F.shiftright(F.col("__ll_pos"), 33)
+    sizes = tagged.groupBy(part.alias("__ll_part")).agg(F.count(F.lit(1)).alias("__ll_n"))
     # One row per partition: the running total is over a bounded frame.
     offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
+        "__ll_part",
+        (F.sum("__ll_n").over(Window.orderBy("__ll_part")) - F.col("__ll_n")).alias("__ll_offset"),
     )
     return (
-        tagged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part", "inner")
+        tagged.withColumn("__ll_part", part)
+        .join(F.broadcast(offsets), "__ll_part", "inner")
         .withColumn(
             id_col,
-            (F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)).cast(id_type),
+            (F.col("__ll_offset") + F.col("__ll_pos").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)).cast(id_type),
         )
-        .drop("_part", "_offset", "_pos")
+        .drop("__ll_part", "__ll_offset", "__ll_pos")
     )

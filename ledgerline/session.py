@@ -8,6 +8,8 @@ rows) and coalesces tiny partitions.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -44,14 +46,19 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder must be on storage every executor can reach; it is never
-    invented here.  The SparkContext is pointed at it when it is not already.
+    The folder must be on storage every executor can reach.  Only in local
+    mode, where the driver is the sole executor, is a fresh folder made when
+    none is named.  The SparkContext is pointed at it when it is not already.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not configured and sc.master.startswith("local"):
+        # Local mode: the driver is the only executor, so a folder on this
+        # machine is shared storage.  Clusters must name a shared folder.
+        configured = tempfile.mkdtemp(prefix="ledgerline-checkpoints-")
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder so that "
@@ -69,3 +76,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unused folder path under the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
