@@ -167,21 +167,29 @@ def load_warehouse(
 
 
 def append_files(
-    wh: Warehouse, raw: DataFrame, new_files: DataFrame, master: DataFrame
+    wh: Warehouse,
+    raw: DataFrame,
+    new_files: DataFrame,
+    master: DataFrame,
+    first_id: int | None = None,
 ) -> DataFrame:
     """Append accepted lines of ``new_files`` to the loaded warehouse.
 
     New facts take ids after the current maximum, in source order; the
     category and date dimensions are rebuilt over old and new rows, and old
-    facts are re-keyed to the rebuilt category ids.  An append whose ids
-    already exist is rejected before anything is written.
+    facts are re-keyed to the rebuilt category ids.  ``first_id`` overrides
+    where numbering continues (by default one past the stored maximum).  An
+    append whose ids already exist is rejected before anything is written.
     """
     old_fact = wh.table("fact_transactions")
     old_cat = wh.table("dim_category")
     old_date = wh.table("dim_date")
     new_clean = materialize(ingest.clean_ledger_with_arrival(raw, new_files))
 
-    top = old_fact.agg(F.max("transaction_id").alias("m")).first()["m"] or 0
+    if first_id is None:
+        top = old_fact.agg(F.max("transaction_id").alias("m")).first()["m"] or 0
+    else:
+        top = first_id - 1
     numbered = number_rows(new_clean, ["received_at", "src_file", "src_line"], "_seq")
     numbered = numbered.withColumn("transaction_id", (F.col("_seq") + F.lit(top)).cast("bigint")).drop("_seq")
 
