@@ -16,11 +16,12 @@ def _c(col: Column | str) -> Column:
 def parse_statement_date(col: Column | str) -> Column:
     """Parse ``YYYY-M-D`` text into a date; null for anything else.
 
-    The pattern check rejects times, slashes and compact forms first, and
-    ``try_to_date`` then rejects impossible days such as 2024-02-30.
+    The pattern check rejects times, slashes and compact forms first; the
+    cast then accepts one- or two-digit months and days and rejects impossible
+    days such as 2024-02-30.
     """
     c = _c(col)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def year_month(col: Column | str) -> Column:

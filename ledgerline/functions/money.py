@@ -32,7 +32,8 @@ def parse_amount(col: Column | str) -> Column:
     that do not match the pattern.
     """
     c = _c(col)
-    cut = F.regexp_extract(c, r"^([+-]?[0-9]+(\.[0-9]{1,3})?)", 1)
+    point = F.instr(c, ".")
+    cut = F.when(point > 0, F.substr(c, F.lit(1), point + F.lit(3))).otherwise(c)
     wide = F.round(cut.try_cast("decimal(38,3)"), 2)
     return F.when(
         c.rlike(AMOUNT_PATTERN) & (F.abs(wide) < F.lit(AMOUNT_LIMIT)),

@@ -354,6 +354,12 @@ def load_into(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     )
 
 
+def run_pipeline(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
+    """Extract, model and load into ``root``, then return the three published views."""
+    load_into(spark, tables_dir, root)
+    return {v: spark.table(v) for v in ("vw_kpi_summary", "vw_monthly_summary", "vw_spending_by_category")}
+
+
 def ledger_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh into a fresh warehouse folder under the checkpoint folder; row counts per table."""
     return load_into(spark, tables_dir, scratch_path(spark, "warehouse"))

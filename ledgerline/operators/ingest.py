@@ -5,8 +5,8 @@ names every required column and none of its distinct lines has a bad date,
 amount or type.  Accepted lines are cleaned into the typed ledger; the lines of
 rejected files are quarantined with their faults.
 
-Scale notes.  Repeated deliveries are removed with one shuffle on
-``(src_file, src_line)``, which spreads even a very large file over every
+Scale notes.  Repeated deliveries are removed with one hash-partitioned
+distinct over whole lines, which spreads even a very large file over every
 partition.  Per-file counts are partial aggregates, so a hot file is combined
 map-side before its single row reaches a reducer.  The join back to the
 accepted files is against one row per file; adaptive execution broadcasts it
@@ -73,8 +73,17 @@ def header_check(files: DataFrame) -> DataFrame:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per ``(src_file, src_line)``: repeated deliveries are exact copies."""
-    return raw.dropDuplicates(LINE_KEY)
+    """One row per ``(src_file, src_line)``: repeated deliveries are exact copies.
+
+    Because copies are whole-row equal, ``distinct`` gives the same rows as
+    dropping duplicates by key and plans as a hash aggregate (dropping by key
+    would need ``first`` over strings, a sort-based aggregate).  Copies are
+    rare, so a map-side combine would only add work: the lines are
+    hash-partitioned on the key first, which already satisfies the
+    aggregate's clustering, and the distinct runs after that one shuffle.
+    """
+    keyed = raw.filter(F.col("src_file").isNotNull() & F.col("src_line").isNotNull())
+    return keyed.repartition(*LINE_KEY).distinct()
 
 
 def date_is_bad(col: Column) -> Column:
@@ -112,13 +121,23 @@ def _faults() -> Column:
     )
 
 
+def checked_lines(raw: DataFrame) -> DataFrame:
+    """Distinct lines with their check flags; every verdict and extract starts here."""
+    return with_line_checks(distinct_lines(raw))
+
+
 def file_acceptance(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Per statement file: distinct lines, bad lines, missing header columns, verdict.
 
     Columns: src_file, lines, bad_lines, missing_columns, accepted.
     """
+    return acceptance_of(checked_lines(raw), files)
+
+
+def acceptance_of(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """File verdicts from already checked lines."""
     stats = (
-        with_line_checks(distinct_lines(raw))
+        checked
         .groupBy("src_file")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(_any_bad()).alias("bad_lines"))
     )
@@ -136,10 +155,15 @@ def file_acceptance(raw: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def accepted_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct raw lines of accepted files, with the file's ``received_at``."""
-    verdict = file_acceptance(raw, files).filter("accepted").select("src_file")
+    """Distinct raw lines of accepted files, with the file's ``received_at``.
+
+    The verdicts and the lines come from the same checked frame, so Spark
+    reuses one scan and one shuffle for both.
+    """
+    checked = checked_lines(raw)
+    verdict = acceptance_of(checked, files).filter("accepted").select("src_file")
     arrivals = files.select("src_file", "received_at").join(verdict, "src_file", "left_semi")
-    return distinct_lines(raw).join(arrivals, "src_file", "inner")
+    return checked.join(arrivals, "src_file", "inner")
 
 
 def clean_columns() -> list[Column]:
@@ -173,9 +197,10 @@ def ledger_extract(raw: DataFrame, files: DataFrame) -> DataFrame:
 
 def rejected_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of rejected files, raw text kept, with their faults and the file's missing columns."""
-    rejected = file_acceptance(raw, files).filter(~F.col("accepted")).select("src_file", "missing_columns")
+    checked = checked_lines(raw)
+    rejected = acceptance_of(checked, files).filter(~F.col("accepted")).select("src_file", "missing_columns")
     return (
-        with_line_checks(distinct_lines(raw))
+        checked
         .join(rejected, "src_file", "inner")
         .select(
             "src_file",

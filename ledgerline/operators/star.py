@@ -124,8 +124,9 @@ class StarSchema:
 def star_schema(clean_with_arrival: DataFrame, master: DataFrame) -> StarSchema:
     """Build all three tables over one materialized clean ledger.
 
-    The clean ledger is written once to the checkpoint folder; the category
-    dimension and the numbered ledger are materialized by their numbering.
+    The clean ledger is written to the checkpoint folder once, so statement
+    lines are parsed and validated only once; the range sampling of the
+    numbering, both dimensions and the facts all read that copy.
     """
     clean = materialize(clean_with_arrival)
     cats = dim_category(clean, master)

@@ -118,6 +118,15 @@ class Warehouse:
             return self.spark.read.parquet(path).select(*cols)
         return self.spark.read.parquet(path)
 
+    def facts_between(self, start, end) -> DataFrame:
+        """Facts of a date range, read with month-partition pruning (``ym`` kept)."""
+        from ledgerline.operators.filters import filter_date_range
+
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"no completed load under {self.root}")
+        return filter_date_range(self.spark.read.parquet(_join(self.root, version, "fact_transactions")), start, end)
+
     def row_counts(self) -> DataFrame:
         """Rows held by each table of the newest load."""
         parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(

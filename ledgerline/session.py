@@ -70,13 +70,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
-
-    Used where a frame carries values that must not change if a task is
-    rerun (positional ids) and where one expensive frame feeds several jobs.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later jobs, and any task rerun after an executor is
+    lost, read the stored rows instead of recomputing them.  It is used where
+    a frame carries values that must not change on recomputation (positional
+    ids) and where one expensive frame feeds several jobs.  A Parquet table
+    is written once, columnar and compressed, and read back with column
+    pruning; ``DataFrame.checkpoint`` would compute the plan twice and store
+    Java-serialized rows.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "frame")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
