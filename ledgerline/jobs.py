@@ -50,6 +50,11 @@ def build_star(spark: SparkSession, tables_dir: str) -> star.StarSchema:
     return star.star_schema(_clean_arrival(spark, tables_dir), read_category_master(spark, tables_dir))
 
 
+def report_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts with category names and types for reports that show no ids."""
+    return star.ledger_facts(_clean(spark, tables_dir), read_category_master(spark, tables_dir))
+
+
 def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = build_star(spark, tables_dir)
     return star.fact_with_category_names(s.fact_transactions, s.dim_category)
@@ -178,7 +183,7 @@ def warehouse_constraint_checks(spark: SparkSession, tables_dir: str) -> DataFra
 
 def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, income, expenses and net of the fact table before writing."""
-    return reports.control_totals(fact_transactions(spark, tables_dir))
+    return reports.control_totals(report_facts(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -188,42 +193,42 @@ def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time income, expenses, net savings and transaction count."""
-    return reports.kpi_summary(fact_transactions(spark, tables_dir))
+    return reports.kpi_summary(report_facts(spark, tables_dir))
 
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income, expenses and net savings per month."""
-    return reports.monthly_summary(fact_transactions(spark, tables_dir))
+    return reports.monthly_summary(report_facts(spark, tables_dir))
 
 
 def spending_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit spending per category name, largest first."""
-    return reports.spending_by_category(_named(spark, tables_dir))
+    return reports.spending_by_category(report_facts(spark, tables_dir))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest and latest dates and the default report start."""
-    return reports.date_bounds(fact_transactions(spark, tables_dir))
+    return reports.date_bounds(report_facts(spark, tables_dir))
 
 
 def spending_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's percentage of total debit spending."""
-    return reports.spending_share(reports.spending_totals(_named(spark, tables_dir)))
+    return reports.spending_share(reports.spending_totals(report_facts(spark, tables_dir)))
 
 
 def monthly_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly income and expenses with ``Sep 2024`` style labels."""
-    return reports.monthly_labels(fact_transactions(spark, tables_dir))
+    return reports.monthly_labels(report_facts(spark, tables_dir))
 
 
 def monthly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly income and expenses as metric rows for the charts."""
-    return reports.monthly_long(reports.monthly_labels(fact_transactions(spark, tables_dir)))
+    return reports.monthly_long(reports.monthly_labels(report_facts(spark, tables_dir)))
 
 
 def spending_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category spending with rupee labels."""
-    return reports.spending_labels(reports.spending_totals(_named(spark, tables_dir)))
+    return reports.spending_labels(reports.spending_totals(report_facts(spark, tables_dir)))
 
 
 def kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,23 +253,24 @@ def transaction_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarterly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income, expenses and net per calendar quarter."""
-    s = build_star(spark, tables_dir)
-    return reports.quarterly_summary(s.fact_transactions, s.dim_date)
+    clean = _clean(spark, tables_dir)
+    facts = star.ledger_facts(clean, read_category_master(spark, tables_dir))
+    return reports.quarterly_summary(facts, star.dim_date(clean))
 
 
 def monthly_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit spending per month and category."""
-    return reports.monthly_category_spend(_named(spark, tables_dir))
+    return reports.monthly_category_spend(report_facts(spark, tables_dir))
 
 
 def category_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of debit amounts per category."""
-    return reports.category_spend_percentiles(_named(spark, tables_dir))
+    return reports.category_spend_percentiles(report_facts(spark, tables_dir))
 
 
 def default_dashboard_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening spending view: expense categories only, with shares."""
-    return reports.default_dashboard_spending(_named(spark, tables_dir))
+    return reports.default_dashboard_spending(report_facts(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -280,7 +286,7 @@ def _request_inputs(spark: SparkSession, tables_dir: str):
 
 def request_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's resolved date range and whether it is valid."""
-    _, _, bounds, reqs = _request_inputs(spark, tables_dir)
+    _, bounds, reqs = _request_report_inputs(spark, tables_dir)
     return requests_op.request_ranges(reqs, bounds)
 
 
@@ -290,10 +296,15 @@ def request_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests_op.request_transactions(fact, reqs, bounds)
 
 
+def _request_report_inputs(spark: SparkSession, tables_dir: str):
+    facts = report_facts(spark, tables_dir)
+    return facts, requests_op.collect_bounds(facts), read_report_requests(spark, tables_dir)
+
+
 def request_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPIs and warning flags of each valid request's range."""
-    _, fact, bounds, reqs = _request_inputs(spark, tables_dir)
-    return requests_op.request_kpis(fact, reqs, bounds)
+    facts, bounds, reqs = _request_report_inputs(spark, tables_dir)
+    return requests_op.request_kpis(facts, reqs, bounds)
 
 
 def request_kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,8 +314,8 @@ def request_kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly income and expenses within each request's range."""
-    _, fact, bounds, reqs = _request_inputs(spark, tables_dir)
-    return requests_op.request_monthly(fact, reqs, bounds)
+    facts, bounds, reqs = _request_report_inputs(spark, tables_dir)
+    return requests_op.request_monthly(facts, reqs, bounds)
 
 
 def request_monthly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,9 +325,8 @@ def request_monthly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit spending per category within each request's range and category list."""
-    s, fact, bounds, reqs = _request_inputs(spark, tables_dir)
-    named = star.fact_with_category_names(fact, s.dim_category)
-    return requests_op.request_spending(named, reqs, bounds)
+    facts, bounds, reqs = _request_report_inputs(spark, tables_dir)
+    return requests_op.request_spending(facts, reqs, bounds)
 
 
 def request_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,3 +438,13 @@ def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole dashboard for every request in one batch; one overview row per request."""
     s, fact, _, reqs = _request_inputs(spark, tables_dir)
     return dashboard.dashboard_batch(fact, s.dim_category, reqs).overview()
+
+
+def savings_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly savings rate and year-to-date savings rate."""
+    return reports.savings_rate(report_facts(spark, tables_dir))
+
+
+def category_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month debit spending change per category."""
+    return reports.category_month_change(report_facts(spark, tables_dir))

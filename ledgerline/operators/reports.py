@@ -291,3 +291,54 @@ def month_arrivals(clean_with_arrival: DataFrame) -> DataFrame:
         )
         .orderBy("ym")
     )
+
+
+def savings_rate(fact: DataFrame) -> DataFrame:
+    """Per month: net savings as a percentage of income, and the year-to-date rate.
+
+    The running totals are windows over monthly rows of one year (at most
+    twelve rows per window), never over facts.  A rate is null when its
+    income is null or zero.
+    """
+    monthly = monthly_totals(fact).withColumn("year", F.substring("month", 1, 4).cast("int"))
+    ytd = Window.partitionBy("year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ytd_income = F.sum("total_income").over(ytd)
+    ytd_expenses = F.sum("total_expenses").over(ytd)
+
+    def pct(num, den):
+        return F.when(den != F.lit(0), (num * F.lit(100)).cast("double") / den.cast("double"))
+
+    return (
+        monthly.select(
+            "month",
+            "total_income",
+            "total_expenses",
+            net("total_income", "total_expenses").alias("net_savings"),
+            pct(F.col("total_income") - F.col("total_expenses"), F.col("total_income")).alias("savings_rate_pct"),
+            pct(ytd_income - ytd_expenses, ytd_income).alias("ytd_savings_rate_pct"),
+        )
+        .orderBy("month")
+    )
+
+
+def category_month_change(named: DataFrame) -> DataFrame:
+    """Per category and month with debits: spending, the previous month's and the change.
+
+    ``prev_month`` is the category's previous month with debits (months
+    without debits are skipped); the window runs over one category's monthly
+    rows, bounded by the number of months.
+    """
+    monthly = monthly_category_spend(named)
+    w = Window.partitionBy("category_name").orderBy("month")
+    prev = F.lag("total_spent").over(w)
+    return (
+        monthly.select(
+            "category_name",
+            "month",
+            "total_spent",
+            F.lag("month").over(w).alias("prev_month"),
+            prev.alias("prev_spent"),
+            (F.col("total_spent") - prev).cast(TOTAL_TYPE).alias("change"),
+        )
+        .orderBy("category_name", "month")
+    )

@@ -92,6 +92,27 @@ def fact_transactions(numbered: DataFrame, dim_cat: DataFrame) -> DataFrame:
     )
 
 
+def ledger_facts(clean: DataFrame, master: DataFrame) -> DataFrame:
+    """Clean rows as the reports read facts, without positional ids.
+
+    Each fact carries its clean row's date, description, unsigned amount and
+    type, and its category's name and classification, so totals, shares and
+    percentiles computed from these rows equal those computed from the stored
+    fact table joined to its category dimension.  Reports that do not show
+    ids skip the numbering and the dimension build altogether.  The master is
+    unique by name, so the left join keeps one row per clean row.
+    """
+    types = checked_broadcast(master.select(F.col("category_name").alias("category"), "category_type"))
+    return clean.join(types, "category", "left").select(
+        F.col("date").alias("date_id"),
+        F.col("category").alias("category_name"),
+        F.coalesce("category_type", F.lit("expense")).alias("category_type"),
+        "description",
+        F.abs("amount").cast("decimal(12,2)").alias("amount"),
+        F.col("type").alias("transaction_type"),
+    )
+
+
 def fact_with_category_names(fact: DataFrame, dim_cat: DataFrame) -> DataFrame:
     """Facts with their category's name and type, the join every category report reads."""
     return fact.join(checked_broadcast(dim_cat), "category_id", "inner").select(

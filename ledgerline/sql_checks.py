@@ -376,3 +376,21 @@ WHERE (v.category_choice = 'All' OR v.category_choice = n.category_name)
   AND (v.type_choice = 'All' OR (v.type_choice = 'Income' AND n.transaction_type = 'credit')
        OR (v.type_choice = 'Expenses' AND n.transaction_type = 'debit'))
 ORDER BY v.request_id, n.date_id DESC, n.transaction_id"""
+
+SAVINGS_RATE_SQL = f"""WITH {_STAR},
+m AS (SELECT strftime(date_id, '%Y-%m') AS month, {_INCOME} AS i, {_EXPENSES} AS e FROM fact GROUP BY 1),
+y AS (SELECT *, sum(i) OVER (PARTITION BY substr(month, 1, 4) ORDER BY month ROWS UNBOUNDED PRECEDING) AS yi,
+             sum(e) OVER (PARTITION BY substr(month, 1, 4) ORDER BY month ROWS UNBOUNDED PRECEDING) AS ye FROM m)
+SELECT month, i AS total_income, e AS total_expenses, i - e AS net_savings,
+  CASE WHEN i <> 0 THEN 100 * CAST(i - e AS DOUBLE) / CAST(i AS DOUBLE) END AS savings_rate_pct,
+  CASE WHEN yi <> 0 THEN 100 * CAST(yi - ye AS DOUBLE) / CAST(yi AS DOUBLE) END AS ytd_savings_rate_pct
+FROM y ORDER BY month"""
+
+CATEGORY_MONTH_CHANGE_SQL = f"""WITH {_STAR},
+m AS (SELECT category_name, strftime(date_id, '%Y-%m') AS month, sum(amount) AS total_spent
+      FROM named WHERE transaction_type = 'debit' GROUP BY 1, 2)
+SELECT category_name, month, total_spent,
+  lag(month) OVER (PARTITION BY category_name ORDER BY month) AS prev_month,
+  lag(total_spent) OVER (PARTITION BY category_name ORDER BY month) AS prev_spent,
+  total_spent - lag(total_spent) OVER (PARTITION BY category_name ORDER BY month) AS change
+FROM m ORDER BY category_name, month"""

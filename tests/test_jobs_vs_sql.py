@@ -48,6 +48,8 @@ CASES = [
     ("default_dashboard_spending", sql_checks.DEFAULT_DASHBOARD_SPENDING_SQL, True),
     ("control_totals", sql_checks.CONTROL_TOTALS_SQL, True),
     ("warehouse_constraint_checks", sql_checks.WAREHOUSE_CONSTRAINT_CHECKS_SQL, False),
+    ("savings_rate", sql_checks.SAVINGS_RATE_SQL, True),
+    ("category_month_change", sql_checks.CATEGORY_MONTH_CHANGE_SQL, True),
 ]
 
 
