@@ -297,14 +297,14 @@ def request_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _request_report_inputs(spark: SparkSession, tables_dir: str):
-    facts = report_facts(spark, tables_dir)
-    return facts, requests_op.collect_bounds(facts), read_report_requests(spark, tables_dir)
+    ctx = requests_op.prepare(report_facts(spark, tables_dir))
+    return ctx, ctx.bounds, read_report_requests(spark, tables_dir)
 
 
 def request_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPIs and warning flags of each valid request's range."""
-    facts, bounds, reqs = _request_report_inputs(spark, tables_dir)
-    return requests_op.request_kpis(facts, reqs, bounds)
+    ctx, _, reqs = _request_report_inputs(spark, tables_dir)
+    return requests_op.request_kpis(ctx, reqs)
 
 
 def request_kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,8 +314,8 @@ def request_kpi_display(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly income and expenses within each request's range."""
-    facts, bounds, reqs = _request_report_inputs(spark, tables_dir)
-    return requests_op.request_monthly(facts, reqs, bounds)
+    ctx, _, reqs = _request_report_inputs(spark, tables_dir)
+    return requests_op.request_monthly(ctx, reqs)
 
 
 def request_monthly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,8 +325,8 @@ def request_monthly_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit spending per category within each request's range and category list."""
-    facts, bounds, reqs = _request_report_inputs(spark, tables_dir)
-    return requests_op.request_spending(facts, reqs, bounds)
+    ctx, _, reqs = _request_report_inputs(spark, tables_dir)
+    return requests_op.request_spending(ctx, reqs)
 
 
 def request_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,14 +34,19 @@ def number_rows(
     id_col: str,
     partitions: int | None = None,
     id_type: str = "bigint",
+    small_rows: int = 0,
 ) -> DataFrame:
     """Return ``df`` with ``id_col`` holding each row's 1-based position in ``order``.
 
     ``order`` should be unique per row; ties get distinct but arbitrary ids.
-    The result is materialized.
+    When ``small_rows`` is set and a count shows the frame holds at most that
+    many rows, one ordered window numbers it (deterministic, as the keys are
+    unique); otherwise the result is materialized as described above.
     """
-    n = _partitions(df, partitions)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
+        return df.withColumn(id_col, F.row_number().over(Window.orderBy(*keys)).cast(id_type))
+    n = _partitions(df, partitions)
     tagged = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -3,11 +3,13 @@
 A request names a date range (null ends default to the data's bounds), a
 category list for the spending report and two statement filters.  Answering
 thousands of requests by rescanning facts per request would cost requests x
-facts.  Instead each request's range, clipped to the data's bounds, is split
-into whole months plus the days of its partial edge months (at most 62 days),
-and those segments are joined by equality to pre-aggregated monthly and daily
-totals.  Both aggregate tables are bounded by the calendar span of the data,
-not by the number of facts, so they are broadcast after that bound is checked.
+facts.  Instead the facts are aggregated once into partial totals per day and
+category (``prepare``), and each request's range, clipped to the data's
+bounds, is split into whole months plus the days of its partial edge months
+(at most 62 days).  Those segments are joined by equality to daily and monthly
+totals re-summed from the partials; both are bounded by the calendar span of
+the data, not by the number of facts, so they are broadcast after that bound
+is checked.
 Partial totals add up under the warehouse's null rules (see
 ``ledgerline.functions.aggregates``), so the results are exact.
 
@@ -38,6 +40,7 @@ from ledgerline.functions import (
 )
 from ledgerline.operators.joins import broadcast_limit
 from ledgerline.operators.reports import flag_columns, listing_columns, spending_label, statement_columns
+from ledgerline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,38 @@ def collect_bounds(fact: DataFrame) -> Bounds:
     return Bounds(row["mn"], row["mx"])
 
 
+def daily_partials(facts: DataFrame) -> DataFrame:
+    """Partial totals per day and category: the only pass over facts the reports need.
+
+    One row per (date, category name, category type) with income, expenses,
+    fact count, debit spending and debit count.  Its size is bounded by days
+    times categories, not by facts, and every range total is a sum of these
+    partials.
+    """
+    debit = F.col("transaction_type") == F.lit(DEBIT)
+    return facts.groupBy("date_id", "category_name", "category_type").agg(
+        F.sum(income_term()).alias("income"),
+        F.sum(expense_term()).alias("expenses"),
+        F.count(F.lit(1)).alias("txns"),
+        F.sum(F.when(debit, F.col("amount"))).alias("spent"),
+        F.count_if(debit).alias("debits"),
+    )
+
+
+@dataclass
+class RequestContext:
+    """Materialized daily partials of the facts and the facts' date bounds."""
+
+    partials: DataFrame
+    bounds: Bounds
+
+
+def prepare(facts: DataFrame) -> RequestContext:
+    """Aggregate facts once into daily partials, stored in the checkpoint folder."""
+    partials = materialize(daily_partials(facts))
+    return RequestContext(partials, collect_bounds(partials))
+
+
 def _lit_date(d: dt.date | None) -> Column:
     return F.lit(d).cast("date")
 
@@ -133,30 +168,27 @@ def _bounded(df: DataFrame, rows_bound: int) -> DataFrame:
     return F.broadcast(df) if rows_bound <= broadcast_limit(df) else df
 
 
-def _totals() -> list[Column]:
-    return [
-        F.sum(income_term()).alias("income"),
-        F.sum(expense_term()).alias("expenses"),
-        F.count(F.lit(1)).alias("txns"),
-    ]
+def _resummed() -> list[Column]:
+    return [resum("income").alias("income"), resum("expenses").alias("expenses"), F.sum("txns").alias("txns")]
 
 
-def _segment_totals(fact: DataFrame, valid: DataFrame, bounds: Bounds) -> DataFrame:
+def _segment_totals(ctx: RequestContext, valid: DataFrame) -> DataFrame:
     """Per request and month, partial income, expenses and counts of its segments."""
+    bounds = ctx.bounds
     whole_months, edge_days = _segments(valid)
-    daily = fact.groupBy("date_id").agg(*_totals()).withColumn("ym", year_month("date_id"))
-    monthly = fact.groupBy(year_month("date_id").alias("ym")).agg(*_totals())
+    daily = ctx.partials.groupBy("date_id").agg(*_resummed()).withColumn("ym", year_month("date_id"))
+    monthly = ctx.partials.groupBy(year_month("date_id").alias("ym")).agg(*_resummed())
     months_bound = bounds.days // 28 + 2
     from_months = whole_months.join(_bounded(monthly, months_bound), "ym", "inner")
     from_days = edge_days.join(_bounded(daily, bounds.days), "date_id", "inner").drop("date_id")
     return from_months.unionByName(from_days)
 
 
-def request_kpis(fact: DataFrame, requests: DataFrame, bounds: Bounds) -> DataFrame:
+def request_kpis(ctx: RequestContext, requests: DataFrame) -> DataFrame:
     """Income, expenses, savings, count and flags for each valid request's range."""
-    valid = _valid_requests(requests, bounds)
+    valid = _valid_requests(requests, ctx.bounds)
     per_request = (
-        _segment_totals(fact, valid, bounds)
+        _segment_totals(ctx, valid)
         .groupBy("request_id")
         .agg(resum("income").alias("income"), resum("expenses").alias("expenses"), F.sum("txns").alias("txns"))
     )
@@ -185,12 +217,12 @@ def request_kpi_display(kpis: DataFrame) -> DataFrame:
     )
 
 
-def request_monthly(fact: DataFrame, requests: DataFrame, bounds: Bounds) -> DataFrame:
+def request_monthly(ctx: RequestContext, requests: DataFrame) -> DataFrame:
     """Monthly income and expenses within each valid request's range, with labels."""
-    valid = _valid_requests(requests, bounds)
+    valid = _valid_requests(requests, ctx.bounds)
     first = F.to_date(F.concat(F.col("ym"), F.lit("-01")))
     return (
-        _segment_totals(fact, valid, bounds)
+        _segment_totals(ctx, valid)
         .groupBy("request_id", "ym")
         .agg(resum("income").alias("income"), resum("expenses").alias("expenses"), F.sum("txns").alias("txns"))
         .filter(F.col("txns") > 0)
@@ -230,15 +262,16 @@ def _category_kept() -> Column:
     )
 
 
-def request_spending(named: DataFrame, requests: DataFrame, bounds: Bounds) -> DataFrame:
+def request_spending(ctx: RequestContext, requests: DataFrame) -> DataFrame:
     """Debit spending per category within each valid request's range and list, with share and label."""
-    valid = _valid_requests(requests, bounds)
+    valid = _valid_requests(requests, ctx.bounds)
     whole_months, edge_days = _segments(valid)
-    debits = named.filter(F.col("transaction_type") == F.lit(DEBIT))
     keys = ["category_name", "category_type"]
-    parts = [F.sum("amount").alias("spent"), F.count(F.lit(1)).alias("n")]
-    daily = debits.groupBy("date_id", *keys).agg(*parts)
-    monthly = debits.groupBy(year_month("date_id").alias("ym"), *keys).agg(*parts)
+    debits = ctx.partials.filter(F.col("debits") > 0)
+    daily = debits.select("date_id", *keys, "spent", F.col("debits").alias("n"))
+    monthly = debits.groupBy(year_month("date_id").alias("ym"), *keys).agg(
+        F.sum("spent").alias("spent"), F.sum("debits").alias("n")
+    )
     segs = whole_months.join(monthly, "ym").unionByName(
         edge_days.join(daily, "date_id").drop("date_id").withColumn("ym", F.lit(None).cast("string")),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import month_name, weekday_name
-from ledgerline.operators.joins import checked_broadcast
+from ledgerline.operators.joins import broadcast_limit, checked_broadcast
 from ledgerline.operators.positions import number_rows
 from ledgerline.session import materialize
 
@@ -32,10 +32,13 @@ def dim_category(clean: DataFrame, master: DataFrame) -> DataFrame:
     """Distinct clean categories numbered 1..K in code-point order, classified.
 
     Spark orders strings by their UTF-8 bytes, which is code-point order, so
-    capitals sort before lower case.  The result is materialized.
+    capitals sort before lower case.  A dimension under the broadcast limit is
+    numbered by one ordered window; a larger one by range partitioning.
     """
     classified = category_classification(clean, master)
-    numbered = number_rows(classified, ["category_name"], "category_id", id_type="int")
+    numbered = number_rows(
+        classified, ["category_name"], "category_id", id_type="int", small_rows=broadcast_limit(clean)
+    )
     return numbered.select("category_id", "category_name", "category_type")
 
 

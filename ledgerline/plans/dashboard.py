@@ -70,11 +70,17 @@ class DashboardBatch:
 
 
 def dashboard_batch(fact: DataFrame, dim_cat: DataFrame, requests: DataFrame) -> DashboardBatch:
-    bounds = rq.collect_bounds(fact)
+    """All outputs for ``requests`` over a fact table and its category dimension.
+
+    Totals come from one materialized pass of daily partials; only the
+    listing and the statement join facts.
+    """
     named = star.fact_with_category_names(fact, dim_cat)
+    ctx = rq.prepare(named)
+    bounds = ctx.bounds
     ranges = rq.request_ranges(requests, bounds)
-    kpis = rq.request_kpis(fact, requests, bounds)
-    monthly = rq.request_monthly(fact, requests, bounds)
+    kpis = rq.request_kpis(ctx, requests)
+    monthly = rq.request_monthly(ctx, requests)
     return DashboardBatch(
         ranges=ranges,
         errors=rq.request_errors(ranges),
@@ -82,7 +88,7 @@ def dashboard_batch(fact: DataFrame, dim_cat: DataFrame, requests: DataFrame) ->
         kpi_display=rq.request_kpi_display(kpis),
         monthly=monthly,
         monthly_long=rq.request_monthly_long(monthly),
-        spending=rq.request_spending(named, requests, bounds),
+        spending=rq.request_spending(ctx, requests),
         listing=rq.request_listing(named, requests, bounds),
         statement=rq.request_statement(named, requests, bounds),
     )

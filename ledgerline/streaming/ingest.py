@@ -213,13 +213,12 @@ def spending_view(report: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def answer_requests_batch(
-    batch: DataFrame, batch_id: int, fact: DataFrame, bounds: rq.Bounds, out_root: str
-) -> None:
+def answer_requests_batch(batch: DataFrame, batch_id: int, ctx: rq.RequestContext, out_root: str) -> None:
     """KPIs of one micro-batch of requests, plus errors for invalid ranges."""
+    bounds = ctx.bounds
     batch = batch.persist()
     try:
-        rq.request_kpis(fact, batch, bounds).write.mode("overwrite").parquet(_batch_path(out_root, "kpis", batch_id))
+        rq.request_kpis(ctx, batch).write.mode("overwrite").parquet(_batch_path(out_root, "kpis", batch_id))
         rq.request_errors(rq.request_ranges(batch, bounds)).write.mode("overwrite").parquet(
             _batch_path(out_root, "errors", batch_id)
         )
@@ -234,11 +233,16 @@ def start_request_answers(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Answer a stream of report requests against a loaded fact table."""
-    bounds = rq.collect_bounds(fact)
+    """Answer a stream of report requests against loaded facts.
+
+    ``fact`` holds facts with their category names and types (the fact
+    table joined to its dimension).  The facts are aggregated into daily partials once, before the stream
+    starts; each micro-batch of requests then reads only those partials.
+    """
+    ctx = rq.prepare(fact)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answer_requests_batch(batch, batch_id, fact, bounds, out_root)
+        answer_requests_batch(batch, batch_id, ctx, out_root)
 
     writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -117,7 +117,6 @@ def test_statement_amounts_in_file_order(edge):
 
 def test_request_ranges_and_kpis(edge):
     spark = edge["spark"]
-    fact = edge["star"].fact_transactions
     reqs = spark.createDataFrame(
         [
             (1, dt.datetime(2025, 3, 1), dt.date(2024, 2, 1), dt.date(2024, 2, 29), None, "All", "All"),
@@ -128,17 +127,18 @@ def test_request_ranges_and_kpis(edge):
         "request_id bigint, requested_at timestamp_ntz, start_date date, end_date date, "
         "categories array<string>, category_choice string, type_choice string",
     )
-    bounds = rq.collect_bounds(fact)
+    ctx = rq.prepare(edge["named"])
+    bounds = ctx.bounds
     ranges = {r.request_id: (r.start_date, r.end_date, r.valid) for r in rq.request_ranges(reqs, bounds).collect()}
     assert ranges[3][2] is False
     assert ranges[4] == (dt.date(2024, 1, 1), dt.date(2025, 1, 15), True)
-    kpis = {r.request_id: tuple(r)[1:5] for r in rq.request_kpis(fact, reqs, bounds).collect()}
+    kpis = {r.request_id: tuple(r)[1:5] for r in rq.request_kpis(ctx, reqs).collect()}
     assert kpis[1] == (None, None, None, 0)
     assert kpis[2] == (Decimal("0.00"), Decimal("100.00"), Decimal("-100.00"), 1)
     assert 3 not in kpis
-    spend4 = rows(rq.request_spending(edge["named"], reqs, bounds).filter("request_id = 4").select("category_name", "total_spent"))
+    spend4 = rows(rq.request_spending(ctx, reqs).filter("request_id = 4").select("category_name", "total_spent"))
     assert spend4 == [("Kid's Club", Decimal("41.50")), ("Food", Decimal("41.00")), ("food", None)]
-    spend2 = rows(rq.request_spending(edge["named"], reqs, bounds).filter("request_id = 2").select("category_name"))
+    spend2 = rows(rq.request_spending(ctx, reqs).filter("request_id = 2").select("category_name"))
     assert spend2 == [("Income",)]
     stmt4 = rq.request_statement(edge["named"], reqs, bounds).filter("request_id = 4").collect()
     assert [r.Amount for r in stmt4] == ["-₹20", "-₹20"]

@@ -25,12 +25,13 @@ def test_single_range_matches_batch(spark):
         "request_id bigint, requested_at timestamp_ntz, start_date date, end_date date, "
         "categories array<string>, category_choice string, type_choice string",
     )
-    bounds = rq.collect_bounds(fact)
+    ctx = rq.prepare(named)
+    bounds = ctx.bounds
     one = tuple(filters.kpi_in_range(fact, start, end).first())
-    batch = tuple(rq.request_kpis(fact, reqs, bounds).first())[1:]
+    batch = tuple(rq.request_kpis(ctx, reqs).first())[1:]
     assert one == batch
     assert [tuple(r) for r in filters.spending_in_range(named, start, end).collect()] == [
-        tuple(r)[1:] for r in rq.request_spending(named, reqs, bounds).collect()
+        tuple(r)[1:] for r in rq.request_spending(ctx, reqs).collect()
     ]
     assert [tuple(r) for r in filters.statement_in_range(named, start, end, "All", "Expenses").collect()] == [
         tuple(r)[1:] for r in rq.request_statement(named, reqs, bounds).collect()
