@@ -8,13 +8,17 @@ micro-batch with ``foreachBatch``:
    decided in earlier batches (those are redeliveries);
 2. validate the batch's files whole (header and every line), exactly as the
    batch load does;
-3. write the batch's acceptance rows, clean rows and quarantined lines into
-   folders named by the batch id, overwriting that batch's folder.
+3. write the batch's acceptance rows, clean rows and quarantined lines into a
+   fresh staging folder each, then publish each by renaming it to the folder
+   named by the batch id.
 
 Spark records a batch in its checkpoint only after ``foreachBatch`` returns,
-and a replayed batch has the same id and data, so a restart rewrites the same
-folders: no row is lost or repeated.  Decisions of earlier batches are read
-from batches with smaller ids only, so a replay never sees its own output.
+and a replayed batch has the same id and data.  A folder that is already
+published is skipped on replay, so no row is lost or repeated, files are never
+overwritten, and a downstream file stream only ever sees published folders
+(the rename is atomic on HDFS and local file systems).  Decisions of earlier
+batches are read from batches with smaller ids only, so a replay never sees
+its own output.  Staging folders of an interrupted attempt are left unread.
 
 Running reports read the clean ledger folder as a file stream and keep
 stateful aggregates per month, per category or in total.  Their state is
@@ -25,6 +29,7 @@ so no watermark is needed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +47,35 @@ LEDGER = "ledger"
 REJECTED = "rejected"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def publish(df: DataFrame, target: str, staging_root: str) -> bool:
+    """Write ``df`` to a fresh staging folder and rename it to ``target``.
+
+    Returns False, writing nothing, when ``target`` is already published.
+    """
+    spark = df.sparkSession
+    if _exists(spark, target):
+        return False
+    staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    src, fs = _fs(spark, staging)
+    dst, _ = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        if fs.exists(dst):
+            return False
+        raise OSError(f"could not publish {staging} as {target}")
+    return True
 
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
@@ -67,17 +97,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, files: DataFrame, out_root: st
     if decided is not None:
         lines = lines.join(decided.select("src_file"), "src_file", "left_anti")
     lines = lines.persist()
+    staging = f"{out_root.rstrip('/')}/_staging"
     try:
         batch_files = files.join(lines.select("src_file").distinct(), "src_file", "left_semi")
-        ingest.file_acceptance(lines, batch_files).write.mode("overwrite").parquet(
-            _batch_path(out_root, ACCEPTANCE, batch_id)
-        )
-        ingest.ledger_extract(lines, batch_files).write.mode("overwrite").parquet(
-            _batch_path(out_root, LEDGER, batch_id)
-        )
-        ingest.rejected_lines(lines, batch_files).write.mode("overwrite").parquet(
-            _batch_path(out_root, REJECTED, batch_id)
-        )
+        outputs = {
+            ACCEPTANCE: ingest.file_acceptance(lines, batch_files),
+            LEDGER: ingest.ledger_extract(lines, batch_files),
+            REJECTED: ingest.rejected_lines(lines, batch_files),
+        }
+        for table, df in outputs.items():
+            publish(df, _batch_path(out_root, table, batch_id), staging)
     finally:
         lines.unpersist()
 
@@ -166,14 +195,15 @@ def spending_totals_stream(clean: DataFrame) -> DataFrame:
 def start_running_report(
     aggregate: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep ``out_path`` equal to the aggregate's full current result.
+    """Publish the aggregate's full current result under ``out_path`` at every trigger.
 
-    The result table is small (one row per month or category), so every
-    trigger rewrites it in complete mode.
+    The result table is small (one row per month or category), so each
+    trigger publishes it whole in complete mode as ``epoch=<batch id>``;
+    ``latest_report`` reads the newest one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        publish(batch, f"{out_path.rstrip('/')}/epoch={batch_id:012d}", f"{out_path.rstrip('/')}/_staging")
 
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -184,6 +214,17 @@ def start_running_report(
     return writer.start()
 
 
+def latest_report(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest published result of a running report."""
+    p, fs = _fs(spark, out_path)
+    epochs = sorted(
+        st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("epoch=")
+    )
+    if not epochs:
+        raise FileNotFoundError(f"no published result under {out_path}")
+    return spark.read.parquet(f"{out_path.rstrip('/')}/{epochs[-1]}")
+
+
 def monthly_summary_view(report: DataFrame) -> DataFrame:
     return report.select(
         "month",
@@ -216,12 +257,11 @@ def spending_view(report: DataFrame) -> DataFrame:
 def answer_requests_batch(batch: DataFrame, batch_id: int, ctx: rq.RequestContext, out_root: str) -> None:
     """KPIs of one micro-batch of requests, plus errors for invalid ranges."""
     bounds = ctx.bounds
+    staging = f"{out_root.rstrip('/')}/_staging"
     batch = batch.persist()
     try:
-        rq.request_kpis(ctx, batch).write.mode("overwrite").parquet(_batch_path(out_root, "kpis", batch_id))
-        rq.request_errors(rq.request_ranges(batch, bounds)).write.mode("overwrite").parquet(
-            _batch_path(out_root, "errors", batch_id)
-        )
+        publish(rq.request_kpis(ctx, batch), _batch_path(out_root, "kpis", batch_id), staging)
+        publish(rq.request_errors(rq.request_ranges(batch, bounds)), _batch_path(out_root, "errors", batch_id), staging)
     finally:
         batch.unpersist()
 

@@ -48,6 +48,15 @@ def test_replayed_batch_writes_the_same_rows(spark, tmp_path):
     assert first == expected
 
 
+def test_published_batch_is_not_rewritten(spark, tmp_path):
+    raw, files = _frames(spark)
+    out = str(tmp_path / "out")
+    st.ingest_batch(raw, 0, files, out)
+    before = sorted(os.listdir(tmp_path / "out" / "ledger" / "batch_id=0"))
+    st.ingest_batch(raw, 0, files, out)
+    assert sorted(os.listdir(tmp_path / "out" / "ledger" / "batch_id=0")) == before
+
+
 def test_redelivery_in_a_later_batch_adds_nothing(spark, tmp_path):
     raw, files = _frames(spark)
     out = str(tmp_path / "out")
@@ -73,6 +82,6 @@ def test_stream_stop_and_restart_equals_batch(spark, tmp_path):
     st.run_until_idle(
         lambda: st.start_running_report(st.monthly_totals_stream(st.clean_stream(spark, out)), report, str(tmp_path / "ck2"))
     )
-    months = {r.month: (r.total_income, r.total_expenses) for r in st.monthly_summary_view(spark.read.parquet(report)).collect()}
+    months = {r.month: (r.total_income, r.total_expenses) for r in st.monthly_summary_view(st.latest_report(spark, report)).collect()}
     assert set(months) == {"2023-12", "2024-01"}
     assert months["2023-12"][1] == 40
