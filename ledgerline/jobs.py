@@ -412,7 +412,7 @@ ORDER BY c.category_type, f.transaction_type
 """
 
 
-def _as_facts(clean: DataFrame) -> DataFrame:
+def clean_as_facts(clean: DataFrame) -> DataFrame:
     """Clean rows seen as facts: date key, unsigned amount, type."""
     return clean.select(
         F.col("date").alias("date_id"), F.abs("amount").alias("amount"), F.col("type").alias("transaction_type")
@@ -425,8 +425,8 @@ def incremental_after(spark: SparkSession, tables_dir: str, cutoff) -> DataFrame
     before = F.col("received_at") < F.lit(cutoff)
     old = ingest.clean_ledger_with_arrival(raw, files.filter(before))
     new = ingest.clean_ledger_with_arrival(raw, files.filter(~before))
-    stored = reports.monthly_summary(_as_facts(old))
-    return warehouse.refresh_months(stored, _as_facts(new))
+    stored = reports.monthly_summary(clean_as_facts(old))
+    return warehouse.refresh_months(stored, clean_as_facts(new))
 
 
 def incremental_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

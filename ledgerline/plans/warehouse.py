@@ -23,7 +23,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import year_month
@@ -238,7 +238,7 @@ def refresh_months(stored: DataFrame, new_facts: DataFrame) -> DataFrame:
 
     Stored totals and the new rows' totals are partials of the same sums, so
     they add without rescanning older facts.  Only touched months are returned;
-    writing them with dynamic partition overwrite replaces just those months.
+    storing them with ``write_monthly_summary`` replaces just those months.
     """
     fresh = monthly_partials(new_facts)
     both = fresh.unionByName(stored.select("month", "total_income", "total_expenses"))
@@ -256,11 +256,37 @@ def refresh_months(stored: DataFrame, new_facts: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
-def write_monthly_summary(summary: DataFrame, path: str) -> None:
-    """Store or refresh a monthly summary, replacing only the months present in ``summary``."""
-    (
-        summary.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
+def write_monthly_summary(summary: DataFrame, path: str) -> str:
+    """Store a monthly summary, or refresh some of its months, without rewriting the rest.
+
+    Each call adds a version folder holding only the months in ``summary``
+    and marks it complete; ``read_monthly_summary`` takes every month from its
+    newest version.  Nothing is overwritten or deleted.
+    """
+    spark = summary.sparkSession
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = _join(path, f"v={stamp}-{uuid.uuid4().hex[:8]}")
+    summary.write.mode("errorifexists").parquet(version)
+    p, fs = _fs(spark, _join(version, MARKER))
+    fs.create(p, False).close()
+    return version
+
+
+def read_monthly_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The stored monthly summary: each month from the newest completed version."""
+    p, fs = _fs(spark, path)
+    versions = [
+        st.getPath().toString()
+        for st in fs.listStatus(p)
+        if st.isDirectory() and fs.exists(st.getPath().suffix("/" + MARKER))
+    ]
+    if not versions:
+        raise FileNotFoundError(f"no stored summary under {path}")
+    rows = spark.read.option("basePath", path).parquet(*versions)
+    newest = Window.partitionBy("month").orderBy(F.col("v").desc())
+    return (
+        rows.withColumn("_rank", F.row_number().over(newest))
+        .filter(F.col("_rank") == 1)
+        .drop("_rank", "v")
+        .orderBy("month")
     )

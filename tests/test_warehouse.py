@@ -109,7 +109,7 @@ def test_incremental_refresh_law(spark, inputs):
     cutoff = jobs.arrival_midpoint(files)
     touched = {r.month: tuple(r) for r in jobs.incremental_after(spark, d, cutoff).collect()}
     before = F.col("received_at") < F.lit(cutoff)
-    old = reports.monthly_summary(jobs._as_facts(ingest.clean_ledger_with_arrival(raw, files.filter(before))))
+    old = reports.monthly_summary(jobs.clean_as_facts(ingest.clean_ledger_with_arrival(raw, files.filter(before))))
     merged = {r.month: tuple(r) for r in old.collect()}
     merged.update(touched)
     full = {r.month: tuple(r) for r in jobs.monthly_summary(spark, d).collect()}
@@ -117,6 +117,18 @@ def test_incremental_refresh_law(spark, inputs):
     assert touched
 
 
+def test_stored_summary_replaces_only_refreshed_months(spark, inputs, tmp_path):
+    d, raw, files, _ = inputs
+    cutoff = jobs.arrival_midpoint(files)
+    before = F.col("received_at") < F.lit(cutoff)
+    old = reports.monthly_summary(jobs.clean_as_facts(ingest.clean_ledger_with_arrival(raw, files.filter(before))))
+    store = str(tmp_path / "summary")
+    wh_mod.write_monthly_summary(old, store)
+    wh_mod.write_monthly_summary(jobs.incremental_after(spark, d, cutoff), store)
+    stored = [tuple(r) for r in wh_mod.read_monthly_summary(spark, store).collect()]
+    assert stored == [tuple(r) for r in jobs.monthly_summary(spark, d).collect()]
+
+
 def test_constraint_checks_are_zero_when_built_correctly(spark, inputs):
     d, *_ = inputs
     rows = jobs.warehouse_constraint_checks(spark, d).collect()
