@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions import year_month
 from ledgerline.operators import ingest, quality, reports, star
@@ -114,10 +115,16 @@ class Warehouse:
             raise FileNotFoundError(f"no completed load under {self.root}")
         path = _join(self.root, version, name)
         if name in WAREHOUSE_SCHEMAS:
-            cols = [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
-            return self.spark.read.parquet(path).select(*cols)
+            return self._read_known(path, name).select(*[f.name for f in WAREHOUSE_SCHEMAS[name].fields])
         return self.spark.read.parquet(path)
 
+    def _read_known(self, path: str, name: str) -> DataFrame:
+        """Read a warehouse table with its declared schema, so an empty table reads as empty."""
+        schema = WAREHOUSE_SCHEMAS[name]
+        if name == "fact_transactions":
+            schema = T.StructType([*schema.fields, T.StructField("ym", T.StringType())])
+        return self.spark.read.schema(schema).parquet(path)
+
     def facts_between(self, start, end) -> DataFrame:
         """Facts of a date range, read with month-partition pruning (``ym`` kept)."""
         from ledgerline.operators.filters import filter_date_range
@@ -125,7 +132,7 @@ class Warehouse:
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no completed load under {self.root}")
-        return filter_date_range(self.spark.read.parquet(_join(self.root, version, "fact_transactions")), start, end)
+        return filter_date_range(self._read_known(_join(self.root, version, "fact_transactions"), "fact_transactions"), start, end)
 
     def row_counts(self) -> DataFrame:
         """Rows held by each table of the newest load."""

@@ -149,3 +149,14 @@ def test_arrival_midpoint_splits_files(spark, inputs):
     assert isinstance(cutoff, dt.datetime)
     n_before = files.filter(F.col("received_at") < F.lit(cutoff)).count()
     assert 0 < n_before < files.count()
+
+
+def test_load_with_every_file_rejected(spark, tmp_path):
+    # In the odd tables every statement file has a bad line, so nothing loads.
+    d = tables_dir("odd")
+    raw, files, master = read_ledger_raw(spark, d), read_ledger_files(spark, d), read_category_master(spark, d)
+    wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
+    counts = {r.table_name: r.row_count for r in wh_mod.load_warehouse(wh, raw, files, master).collect()}
+    assert counts == {"dim_category": 0, "dim_date": 0, "fact_transactions": 0}
+    assert spark.sql("SELECT total_transactions FROM vw_kpi_summary").first()[0] == 0
+    assert wh.table("rejected_lines").count() == ingest.rejected_lines(raw, files).count() > 0
