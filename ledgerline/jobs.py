@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import ingest, quality, reports, star
 from ledgerline.operators import requests as requests_op
 from ledgerline.plans import dashboard, warehouse
-from ledgerline.session import scratch_path
+from ledgerline.session import materialize, scratch_path
 from ledgerline.sources.tables import (
     read_category_master,
     read_ledger_files,
@@ -45,9 +45,16 @@ def _clean_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.clean_ledger_with_arrival(_raw(spark, tables_dir), _files(spark, tables_dir))
 
 
+def _stored_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows with arrival times, derived from statement lines checked once into a stored copy."""
+    checked = materialize(ingest.checked_lines(_raw(spark, tables_dir)))
+    return ingest.clean_from(checked, _files(spark, tables_dir))
+
+
 def build_star(spark: SparkSession, tables_dir: str) -> star.StarSchema:
     """The three warehouse tables built from the folder's statements and master."""
-    return star.star_schema(_clean_arrival(spark, tables_dir), read_category_master(spark, tables_dir))
+    clean = _stored_clean(spark, tables_dir)
+    return star.star_schema(clean, read_category_master(spark, tables_dir), materialized=True)
 
 
 def report_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +149,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions 1..N of clean rows in source order."""
-    return star.transaction_ids(_clean_arrival(spark, tables_dir))
+    return star.transaction_ids(_stored_clean(spark, tables_dir))
 
 
 def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

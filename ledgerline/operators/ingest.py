@@ -155,12 +155,17 @@ def acceptance_of(checked: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def accepted_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct raw lines of accepted files, with the file's ``received_at``.
+    """Distinct raw lines of accepted files, with the file's ``received_at``."""
+    return accepted_from(checked_lines(raw), files)
 
-    The verdicts and the lines come from the same checked frame, so Spark
-    reuses one scan and one shuffle for both.
+
+def accepted_from(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """Accepted lines from already checked lines (see ``checked_lines``).
+
+    Pipelines that need several results from one ingest materialize the
+    checked lines once and derive verdicts, clean rows and quarantine from
+    that copy, so statement lines are scanned and deduplicated only once.
     """
-    checked = checked_lines(raw)
     verdict = acceptance_of(checked, files).filter("accepted").select("src_file")
     arrivals = files.select("src_file", "received_at").join(verdict, "src_file", "left_semi")
     return checked.join(arrivals, "src_file", "inner")
@@ -187,6 +192,11 @@ def clean_ledger_with_arrival(raw: DataFrame, files: DataFrame) -> DataFrame:
     return accepted_lines(raw, files).select(*clean_columns(), "received_at")
 
 
+def clean_from(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """The clean ledger plus ``received_at`` from already checked lines."""
+    return accepted_from(checked, files).select(*clean_columns(), "received_at")
+
+
 def ledger_extract(raw: DataFrame, files: DataFrame) -> DataFrame:
     """The clean typed ledger: one row per distinct line of accepted files.
 
@@ -197,7 +207,11 @@ def ledger_extract(raw: DataFrame, files: DataFrame) -> DataFrame:
 
 def rejected_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of rejected files, raw text kept, with their faults and the file's missing columns."""
-    checked = checked_lines(raw)
+    return rejected_from(checked_lines(raw), files)
+
+
+def rejected_from(checked: DataFrame, files: DataFrame) -> DataFrame:
+    """Quarantined lines from already checked lines."""
     rejected = acceptance_of(checked, files).filter(~F.col("accepted")).select("src_file", "missing_columns")
     return (
         checked

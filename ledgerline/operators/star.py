@@ -145,14 +145,16 @@ class StarSchema:
         }
 
 
-def star_schema(clean_with_arrival: DataFrame, master: DataFrame) -> StarSchema:
+def star_schema(clean_with_arrival: DataFrame, master: DataFrame, materialized: bool = False) -> StarSchema:
     """Build all three tables over one materialized clean ledger.
 
     The clean ledger is written to the checkpoint folder once, so statement
     lines are parsed and validated only once; the range sampling of the
-    numbering, both dimensions and the facts all read that copy.
+    numbering, both dimensions and the facts all read that copy.  Pass
+    ``materialized=True`` when the input is already a cheap read of stored
+    rows (such as clean rows derived from materialized checked lines).
     """
-    clean = materialize(clean_with_arrival)
+    clean = clean_with_arrival if materialized else materialize(clean_with_arrival)
     cats = dim_category(clean, master)
     dates = dim_date(clean)
     facts = fact_transactions(number_transactions(clean), cats)

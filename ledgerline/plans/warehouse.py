@@ -174,10 +174,13 @@ def load_warehouse(
 ) -> DataFrame:
     """Full refresh from statements: validate, model, check, write, publish views.
 
-    Returns the row count of each written table.
+    Statement lines are scanned, deduplicated and checked once; the verdicts,
+    the clean ledger and the quarantine all read that stored copy.  Returns
+    the row count of each written table.
     """
-    s = star.star_schema(ingest.clean_ledger_with_arrival(raw, files), master)
-    _publish(wh, s, ingest.rejected_lines(raw, files))
+    checked = materialize(ingest.checked_lines(raw))
+    s = star.star_schema(ingest.clean_from(checked, files), master, materialized=True)
+    _publish(wh, s, ingest.rejected_from(checked, files))
     wh.register_views()
     return wh.row_counts()
 
