@@ -5,9 +5,9 @@ names every required column and none of its distinct lines has a bad date,
 amount or type.  Accepted lines are cleaned into the typed ledger; the lines of
 rejected files are quarantined with their faults.
 
-Scale notes.  Repeated deliveries are removed with one hash-partitioned
-distinct over whole lines, which spreads even a very large file over every
-partition.  Per-file counts are partial aggregates, so a hot file is combined
+Scale notes.  Repeated deliveries are removed with one distinct over whole
+lines: copies collapse map-side, and the shuffle on the whole line spreads
+even a very large file over every partition.  Per-file counts are partial aggregates, so a hot file is combined
 map-side before its single row reaches a reducer.  The join back to the
 accepted files is against one row per file; adaptive execution broadcasts it
 when the measured side is small and otherwise splits a skewed file partition.
@@ -76,14 +76,13 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per ``(src_file, src_line)``: repeated deliveries are exact copies.
 
     Because copies are whole-row equal, ``distinct`` gives the same rows as
-    dropping duplicates by key and plans as a hash aggregate (dropping by key
-    would need ``first`` over strings, a sort-based aggregate).  Copies are
-    rare, so a map-side combine would only add work: the lines are
-    hash-partitioned on the key first, which already satisfies the
-    aggregate's clustering, and the distinct runs after that one shuffle.
+    dropping duplicates by key, and it plans as a hash aggregate (dropping by
+    key would need ``first`` over strings, a sort-based aggregate).  Its
+    map-side partial aggregate collapses copies before the shuffle, so even a
+    line delivered millions of times sends one row per map task.
     """
     keyed = raw.filter(F.col("src_file").isNotNull() & F.col("src_line").isNotNull())
-    return keyed.repartition(*LINE_KEY).distinct()
+    return keyed.distinct()
 
 
 def date_is_bad(col: Column) -> Column:
