@@ -187,11 +187,7 @@ def _segment_totals(ctx: RequestContext, valid: DataFrame) -> DataFrame:
 def request_kpis(ctx: RequestContext, requests: DataFrame) -> DataFrame:
     """Income, expenses, savings, count and flags for each valid request's range."""
     valid = _valid_requests(requests, ctx.bounds)
-    per_request = (
-        _segment_totals(ctx, valid)
-        .groupBy("request_id")
-        .agg(resum("income").alias("income"), resum("expenses").alias("expenses"), F.sum("txns").alias("txns"))
-    )
+    per_request = _segment_totals(ctx, valid).groupBy("request_id").agg(*_resummed())
     return (
         valid.select("request_id")
         .join(per_request, "request_id", "left")
@@ -224,7 +220,7 @@ def request_monthly(ctx: RequestContext, requests: DataFrame) -> DataFrame:
     return (
         _segment_totals(ctx, valid)
         .groupBy("request_id", "ym")
-        .agg(resum("income").alias("income"), resum("expenses").alias("expenses"), F.sum("txns").alias("txns"))
+        .agg(*_resummed())
         .filter(F.col("txns") > 0)
         .select(
             "request_id",
