@@ -436,9 +436,29 @@ def incremental_after(spark: SparkSession, tables_dir: str, cutoff) -> DataFrame
     return warehouse.refresh_months(stored, clean_as_facts(new))
 
 
+def refresh_stored_summary(spark: SparkSession, tables_dir: str, store: str, cutoff) -> DataFrame:
+    """Refresh a stored monthly summary with the files received at or after ``cutoff``.
+
+    Only the new files are ingested; their monthly partials are added to the
+    stored totals of the months they touch, and just those months are stored
+    as a new version.  Returns the refreshed months.
+    """
+    raw, files = _raw(spark, tables_dir), _files(spark, tables_dir)
+    new = ingest.clean_ledger_with_arrival(raw, files.filter(F.col("received_at") >= F.lit(cutoff)))
+    touched = materialize(warehouse.refresh_months(warehouse.read_monthly_summary(spark, store), clean_as_facts(new)))
+    warehouse.write_monthly_summary(touched, store)
+    return touched
+
+
 def incremental_monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Months touched by the later half of the files, with totals over all files."""
-    return incremental_after(spark, tables_dir, arrival_midpoint(_files(spark, tables_dir)))
+    """Store the summary of the earlier half of the files, then refresh it with the later half."""
+    files = _files(spark, tables_dir)
+    cutoff = arrival_midpoint(files)
+    store = scratch_path(spark, "monthly-summary")
+    raw = _raw(spark, tables_dir)
+    earlier = ingest.clean_ledger_with_arrival(raw, files.filter(F.col("received_at") < F.lit(cutoff)))
+    warehouse.write_monthly_summary(reports.monthly_summary(clean_as_facts(earlier)), store)
+    return refresh_stored_summary(spark, tables_dir, store, cutoff).orderBy("month")
 
 
 def dashboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,3 +475,8 @@ def savings_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month debit spending change per category."""
     return reports.category_month_change(report_facts(spark, tables_dir))
+
+
+def spending_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category spending against its previous three months, flagging rises over 25%."""
+    return reports.spending_trend(report_facts(spark, tables_dir))

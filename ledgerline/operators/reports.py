@@ -342,3 +342,32 @@ def category_month_change(named: DataFrame) -> DataFrame:
         )
         .orderBy("category_name", "month")
     )
+
+
+def spending_trend(named: DataFrame, rise: float = 0.25) -> DataFrame:
+    """Per category and month with debits: spending against the previous three months.
+
+    ``prev3_avg`` averages the category's debit totals over the three
+    calendar months before (a month without debits counts as zero, null
+    totals are skipped); ``rising`` flags a month whose total exceeds that
+    average by more than ``rise`` (a share, 0.25 = 25%).  The range window
+    runs over one category's monthly rows, bounded by the number of months.
+    """
+    monthly = monthly_category_spend(named).withColumn(
+        "_m", F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    )
+    w = Window.partitionBy("category_name").orderBy("_m").rangeBetween(-3, -1)
+    prev = F.coalesce(F.sum("total_spent").over(w), F.lit(0))
+    avg3 = (prev / F.lit(3)).cast("decimal(24,4)")
+    return (
+        monthly.select(
+            "category_name",
+            "month",
+            "total_spent",
+            avg3.alias("prev3_avg"),
+            F.coalesce(
+                (avg3 > F.lit(0)) & (F.col("total_spent") > avg3 * F.lit(1 + rise)), F.lit(False)
+            ).alias("rising"),
+        )
+        .orderBy("category_name", "month")
+    )

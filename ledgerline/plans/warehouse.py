@@ -292,7 +292,8 @@ def read_monthly_summary(spark: SparkSession, path: str) -> DataFrame:
     ]
     if not versions:
         raise FileNotFoundError(f"no stored summary under {path}")
-    rows = spark.read.option("basePath", path).parquet(*versions)
+    schema = "month string, total_income decimal(22,2), total_expenses decimal(22,2), net_savings decimal(23,2), v string"
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*versions)
     newest = Window.partitionBy("month").orderBy(F.col("v").desc())
     return (
         rows.withColumn("_rank", F.row_number().over(newest))

@@ -50,6 +50,7 @@ CASES = [
     ("warehouse_constraint_checks", sql_checks.WAREHOUSE_CONSTRAINT_CHECKS_SQL, False),
     ("savings_rate", sql_checks.SAVINGS_RATE_SQL, True),
     ("category_month_change", sql_checks.CATEGORY_MONTH_CHANGE_SQL, True),
+    ("spending_trend", sql_checks.SPENDING_TREND_SQL, True),
 ]
 
 

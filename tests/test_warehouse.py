@@ -124,7 +124,8 @@ def test_stored_summary_replaces_only_refreshed_months(spark, inputs, tmp_path):
     old = reports.monthly_summary(jobs.clean_as_facts(ingest.clean_ledger_with_arrival(raw, files.filter(before))))
     store = str(tmp_path / "summary")
     wh_mod.write_monthly_summary(old, store)
-    wh_mod.write_monthly_summary(jobs.incremental_after(spark, d, cutoff), store)
+    refreshed = {r.month: tuple(r) for r in jobs.refresh_stored_summary(spark, d, store, cutoff).collect()}
+    assert refreshed == {r.month: tuple(r) for r in jobs.incremental_after(spark, d, cutoff).collect()}
     stored = [tuple(r) for r in wh_mod.read_monthly_summary(spark, store).collect()]
     assert stored == [tuple(r) for r in jobs.monthly_summary(spark, d).collect()]
 
