@@ -153,9 +153,33 @@ def acceptance_of(checked: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def file_verdicts(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file: missing header columns and whether it is accepted.
+
+    A file fails when any of its lines fails; copies of a line are identical,
+    so this needs no deduplication: a ``max`` of the line's failure flag per
+    file is a partial aggregate over the raw lines, reading only the checked
+    columns and shuffling one row per file per task.
+    """
+    keyed = raw.filter(F.col("src_file").isNotNull() & F.col("src_line").isNotNull())
+    failing = with_line_checks(keyed).groupBy("src_file").agg(F.max(_any_bad()).alias("_bad"))
+    heads = header_check(files).select("src_file", F.col("missing").alias("missing_columns"))
+    return heads.join(failing, "src_file", "left").select(
+        "src_file",
+        "missing_columns",
+        ((F.size("missing_columns") == 0) & ~F.coalesce(F.col("_bad"), F.lit(False))).alias("accepted"),
+    )
+
+
 def accepted_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct raw lines of accepted files, with the file's ``received_at``."""
-    return accepted_from(checked_lines(raw), files)
+    """Distinct raw lines of accepted files, with the file's ``received_at``.
+
+    The verdicts come from ``file_verdicts``, so only the lines themselves
+    go through the deduplicating shuffle.
+    """
+    verdict = file_verdicts(raw, files).filter("accepted").select("src_file")
+    arrivals = files.select("src_file", "received_at").join(verdict, "src_file", "left_semi")
+    return distinct_lines(raw).join(arrivals, "src_file", "inner")
 
 
 def accepted_from(checked: DataFrame, files: DataFrame) -> DataFrame:
@@ -206,15 +230,20 @@ def ledger_extract(raw: DataFrame, files: DataFrame) -> DataFrame:
 
 def rejected_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of rejected files, raw text kept, with their faults and the file's missing columns."""
-    return rejected_from(checked_lines(raw), files)
+    rejected = file_verdicts(raw, files).filter(~F.col("accepted")).select("src_file", "missing_columns")
+    return _quarantine(checked_lines(raw).join(rejected, "src_file", "inner"))
 
 
 def rejected_from(checked: DataFrame, files: DataFrame) -> DataFrame:
     """Quarantined lines from already checked lines."""
     rejected = acceptance_of(checked, files).filter(~F.col("accepted")).select("src_file", "missing_columns")
+    return _quarantine(checked.join(rejected, "src_file", "inner"))
+
+
+def _quarantine(joined: DataFrame) -> DataFrame:
+    """Raw text, faults and the file's missing columns of checked lines of rejected files."""
     return (
-        checked
-        .join(rejected, "src_file", "inner")
+        joined
         .select(
             "src_file",
             "src_line",
