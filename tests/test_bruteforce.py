@@ -57,3 +57,15 @@ def test_dashboard_overview_matches_individual_reports(spark):
         k = kpis[rid]
         assert (row.income, row.expenses, row.savings, row.txns) == (k.income, k.expenses, k.savings, k.txns)
         assert (row.months, row.categories, row.statement_rows) == (months[rid], cats[rid], stmt[rid])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_verdicts_agree_with_acceptance(spark, folder):
+    from ledgerline.operators import ingest
+    from ledgerline.sources.tables import read_ledger_files, read_ledger_raw
+
+    d = tables_dir(folder)
+    raw, files = read_ledger_raw(spark, d), read_ledger_files(spark, d)
+    verdicts = {r.src_file: (r.missing_columns, r.accepted) for r in ingest.file_verdicts(raw, files).collect()}
+    full = {r.src_file: (r.missing_columns, r.accepted) for r in ingest.file_acceptance(raw, files).collect()}
+    assert verdicts == full
