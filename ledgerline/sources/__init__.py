@@ -1,0 +1 @@
+"""Readers for the input tables and for headed statement CSV files."""

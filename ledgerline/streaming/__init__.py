@@ -1,0 +1 @@
+"""Structured Streaming ingest, running reports and request answers."""
