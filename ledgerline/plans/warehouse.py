@@ -32,7 +32,7 @@ from ledgerline.operators import ingest, quality, reports, star
 from ledgerline.operators.joins import checked_broadcast
 from ledgerline.operators.positions import number_rows
 from ledgerline.schemas import WAREHOUSE_SCHEMAS
-from ledgerline.session import materialize
+from ledgerline.session import materialize, scratch_scope
 
 TABLES = ("dim_category", "dim_date", "fact_transactions")
 QUARANTINE = "rejected_lines"
@@ -178,9 +178,10 @@ def load_warehouse(
     the clean ledger and the quarantine all read that stored copy.  Returns
     the row count of each written table.
     """
-    checked = materialize(ingest.checked_lines(raw))
-    s = star.star_schema(ingest.clean_from(checked, files), master, materialized=True)
-    _publish(wh, s, ingest.rejected_from(checked, files))
+    with scratch_scope(wh.spark, "load"):
+        checked = materialize(ingest.checked_lines(raw))
+        s = star.star_schema(ingest.clean_from(checked, files), master, materialized=True)
+        _publish(wh, s, ingest.rejected_from(checked, files))
     wh.register_views()
     return wh.row_counts()
 
@@ -200,40 +201,41 @@ def append_files(
     where numbering continues (by default one past the stored maximum).  An
     append whose ids already exist is rejected before anything is written.
     """
-    old_fact = wh.table("fact_transactions")
-    old_cat = wh.table("dim_category")
-    old_date = wh.table("dim_date")
-    new_clean = materialize(ingest.clean_ledger_with_arrival(raw, new_files))
-
-    if first_id is None:
-        top = old_fact.agg(F.max("transaction_id").alias("m")).first()["m"] or 0
-    else:
-        top = first_id - 1
-    numbered = number_rows(new_clean, ["received_at", "src_file", "src_line"], "_seq")
-    numbered = numbered.withColumn("transaction_id", (F.col("_seq") + F.lit(top)).cast("bigint")).drop("_seq")
-
-    clash = numbered.select("transaction_id").join(old_fact.select("transaction_id"), "transaction_id", "left_semi")
-    if clash.limit(1).count() > 0:
-        raise AppendRejected("appended transaction ids already exist in fact_transactions")
-
-    names = old_cat.select(F.col("category_name").alias("category")).unionByName(new_clean.select("category"))
-    cats = star.dim_category(names, master)
-    dates = old_date.unionByName(star.dim_date(new_clean)).dropDuplicates(["date_id"])
-
-    remap = old_cat.select("category_id", "category_name").join(
-        cats.select(F.col("category_id").alias("new_id"), "category_name"), "category_name"
-    )
-    old_rekeyed = old_fact.join(checked_broadcast(remap.select("category_id", "new_id")), "category_id", "left").select(
-        "transaction_id",
-        "date_id",
-        F.col("new_id").alias("category_id"),
-        "description",
-        "amount",
-        "transaction_type",
-    )
-    new_fact = star.fact_transactions(numbered, cats)
-    s = star.StarSchema(cats, dates, old_rekeyed.unionByName(new_fact))
-    _publish(wh, s, None)
+    with scratch_scope(wh.spark, "append"):
+        old_fact = wh.table("fact_transactions")
+        old_cat = wh.table("dim_category")
+        old_date = wh.table("dim_date")
+        new_clean = materialize(ingest.clean_ledger_with_arrival(raw, new_files))
+
+        if first_id is None:
+            top = old_fact.agg(F.max("transaction_id").alias("m")).first()["m"] or 0
+        else:
+            top = first_id - 1
+        numbered = number_rows(new_clean, ["received_at", "src_file", "src_line"], "_seq")
+        numbered = numbered.withColumn("transaction_id", (F.col("_seq") + F.lit(top)).cast("bigint")).drop("_seq")
+
+        clash = numbered.select("transaction_id").join(old_fact.select("transaction_id"), "transaction_id", "left_semi")
+        if clash.limit(1).count() > 0:
+            raise AppendRejected("appended transaction ids already exist in fact_transactions")
+
+        names = old_cat.select(F.col("category_name").alias("category")).unionByName(new_clean.select("category"))
+        cats = star.dim_category(names, master)
+        dates = old_date.unionByName(star.dim_date(new_clean)).distinct()
+
+        remap = old_cat.select("category_id", "category_name").join(
+            cats.select(F.col("category_id").alias("new_id"), "category_name"), "category_name"
+        )
+        old_rekeyed = old_fact.join(checked_broadcast(remap.select("category_id", "new_id")), "category_id", "left").select(
+            "transaction_id",
+            "date_id",
+            F.col("new_id").alias("category_id"),
+            "description",
+            "amount",
+            "transaction_type",
+        )
+        new_fact = star.fact_transactions(numbered, cats)
+        s = star.StarSchema(cats, dates, old_rekeyed.unionByName(new_fact))
+        _publish(wh, s, None)
     wh.register_views()
     return wh.table("fact_transactions")
 

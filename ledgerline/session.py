@@ -8,7 +8,11 @@ rows) and coalesces tiny partitions.
 
 from __future__ import annotations
 
+import contextvars
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,13 +85,37 @@ def materialize(df: DataFrame) -> DataFrame:
     Java-serialized rows.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, "frame")
+    scope = _SCOPE.get()
+    path = f"{scope}/frame-{uuid.uuid4().hex[:12]}" if scope else scratch_path(spark, "frame")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+_SCOPE: contextvars.ContextVar[str | None] = contextvars.ContextVar("ledgerline_scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, name: str = "run") -> Iterator[str]:
+    """Materialize into one fresh folder for the duration of a block, then remove it.
+
+    For pipelines whose intermediate frames are dead once their results are
+    written (a warehouse load): everything ``materialize`` writes inside the
+    block goes into a folder made here, and only that folder is removed when
+    the block ends.  Frames read from it must not be used after the block.
+    """
+    root = scratch_path(spark, name)
+    token = _SCOPE.set(root)
+    try:
+        yield root
+    finally:
+        _SCOPE.reset(token)
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(root)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p):
+            fs.delete(p, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
-    import uuid
-
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,3 +162,13 @@ def test_load_with_every_file_rejected(spark, tmp_path):
     assert counts == {"dim_category": 0, "dim_date": 0, "fact_transactions": 0}
     assert spark.sql("SELECT total_transactions FROM vw_kpi_summary").first()[0] == 0
     assert wh.table("rejected_lines").count() == ingest.rejected_lines(raw, files).count() > 0
+
+
+def test_load_leaves_no_intermediate_frames(spark, inputs, tmp_path):
+    from ledgerline.session import checkpoint_dir
+
+    _, raw, files, master = inputs
+    root = checkpoint_dir(spark).replace("file:", "")
+    before = {n for n in os.listdir(root) if n.startswith("load-")}
+    wh_mod.load_warehouse(wh_mod.Warehouse(spark, str(tmp_path / "wh")), raw, files, master)
+    assert {n for n in os.listdir(root) if n.startswith("load-")} == before
