@@ -53,3 +53,17 @@ def test_stored_facts_prune_months(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(ym" in plan
     expected = wh.table("fact_transactions").filter(f"date_id BETWEEN '{start}' AND '{end}'").count()
     assert facts.count() == expected > 0
+
+
+def test_invalid_requests_are_reported(spark):
+    reqs = spark.createDataFrame(
+        [
+            (1, dt.datetime(2025, 1, 1), dt.date(2024, 5, 1), dt.date(2024, 4, 1), None, "All", "All"),
+            (2, dt.datetime(2025, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 4, 1), None, "All", "All"),
+        ],
+        "request_id bigint, requested_at timestamp_ntz, start_date date, end_date date, "
+        "categories array<string>, category_choice string, type_choice string",
+    )
+    bounds = rq.Bounds(dt.date(2024, 1, 3), dt.date(2024, 12, 30))
+    errors = [tuple(r) for r in rq.request_errors(rq.request_ranges(reqs, bounds)).collect()]
+    assert errors == [(1, "start date 2024-05-01 is after end date 2024-04-01")]
