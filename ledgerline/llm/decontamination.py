@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import SHINGLE_WORDS, hash_table, mix, shingles, word_hashes
 
-RADIUS = 19
+RADIUS = 15
 #: Items held in a task's memory at once; a larger benchmark is searched block by block.
 ITEMS_PER_PASS = 20_000
 #: Document words whose fingerprints are worked out at once.
@@ -44,17 +44,17 @@ def word_pair_signs(hashes: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(sums: np.ndarray) -> np.ndarray:
-    """SimHash of each row of summed signs."""
-    return np.packbits(sums > 0, axis=1).view(np.uint64)[:, 0]
+    """SimHash of each column of summed signs."""
+    return np.ascontiguousarray(np.packbits(sums > 0, axis=0).T).view(np.uint64)[:, 0]
 
 
 class ItemGroup:
     """Items of about one size and the block index over their fingerprints."""
 
     def __init__(self, size: int, items: list[tuple[int, np.ndarray]]):
-        self.size, self.step = size, max(1, size // 8)
+        self.size, self.step = size, max(1, size // 10)
         self.items = np.array([i for i, _ in items])
-        self.prints = np.concatenate([fingerprints(word_pair_signs(h).sum(axis=0, dtype=np.int32)[None]) for _, h in items])
+        self.prints = np.concatenate([fingerprints(word_pair_signs(h).sum(axis=0, dtype=np.int32)[:, None]) for _, h in items])
         parts = self.prints.view(np.uint16).reshape(-1, _BLOCKS)
         self.starts, self.members = [], []
         for b in range(_BLOCKS):
@@ -126,12 +126,22 @@ class ItemIndex:
         """For each text and item found in it: similarity, first word and number of words."""
         ends = np.cumsum([len(t) for t in texts])
         words = np.concatenate(texts)
-        sums = np.zeros((len(words), 64), np.int32)
-        np.cumsum(word_pair_signs(words), axis=0, dtype=np.int32, out=sums[1:])
+        # Running sums may wrap around; their differences over a window are right all the same.
+        sums = np.zeros((64, len(words)), np.int16)
+        np.cumsum(np.ascontiguousarray(word_pair_signs(words).T), axis=1, dtype=np.int16, out=sums[:, 1:])
+        # Shingles of items up to each word: a window without any need not be compared.
+        known = np.zeros(len(words) + 1, np.int64)
+        if len(words) >= SHINGLE_WORDS:
+            own = shingles(words)
+            at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+            known[1 : len(own) + 1] = np.cumsum(self.known[at] == own)
+            known[len(own) + 1 :] = known[len(own)]
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for group in self.groups:
             start, end = window_bounds(ends, group.size, group.step)
-            at, items = group.within_radius(fingerprints(sums[end - 1] - sums[start]))
+            at, items = group.within_radius(fingerprints(sums.take(end - 1, axis=1) - sums.take(start, axis=1)))
+            shares = known[end[at]] > known[start[at]]
+            at, items = at[shares], items[shares]
             text = np.searchsorted(ends, start[at], side="right")
             for w, item, t in zip(at.tolist(), items.tolist(), text.tolist(), strict=True):
                 begin, margin = int(ends[t]) - len(texts[t]), 2 * group.step + 2

@@ -45,17 +45,15 @@ _CUT = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
 
 def postings(spark: SparkSession) -> DataFrame:
-    """``notice``, ``label``, ``word``, ``at`` and ``key`` (in the key phrase), per indexed word of a notice."""
+    """``notice``, ``label``, ``word``, ``at`` and ``key`` (in the key phrase) and ``rare``, per word of a notice."""
     rows = []
     for n, (label, text, phrase) in enumerate(NOTICES):
         words, key = text.split(), phrase.split()
         start = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
         for at, word in enumerate(words):
-            if word not in COMMON:
-                rows.append((n, label, word, at, start <= at < start + len(key)))
-    columns = ("notice", "label", "word", "at", "key")
-    table = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, row, strict=True)]) for row in rows])
-    return spark.range(1).select(F.inline(table))
+            rows.append((n, label, word, at, start <= at < start + len(key), word not in COMMON))
+    values = ", ".join(f"({n}, '{label}', '{word}', {at}, {key}, {rare})" for n, label, word, at, key, rare in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS postings (notice, label, word, at, key, rare)")
 
 
 def phrase_places(words: str, phrase: str) -> Column:
@@ -76,18 +74,21 @@ def phrase_places(words: str, phrase: str) -> Column:
     return F.transform(F.filter(words, stands), lambda w: w["at"])
 
 
-def licence_words(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``doc_id``, ``row``, ``n_words`` and the text's words of the vocabulary with their places."""
+def licence_words(docs: DataFrame, vocabulary: set[str]) -> DataFrame:
+    """``doc_id``, ``row``, ``n_words`` and the words of notices that the text holds, with their places.
+
+    Texts without any rare word of a notice get none.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.monotonically_increasing_id().alias("row"),
         F.filter(F.split(text, _CUT), lambda w: w != "").alias("words"),
-        text.rlike("(?i)" + "|".join(sorted(vocabulary))).alias("any"),
+        text.rlike("(?i)" + "|".join(sorted(vocabulary - COMMON))).alias("any"),
     )
     small = lambda w: F.translate(w, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     placed = F.transform("words", lambda w, i: F.struct(small(w).alias("word"), i.alias("at")))
-    found = F.filter(placed, lambda w: w["word"].isin(vocabulary))
+    found = F.filter(placed, lambda w: w["word"].isin(sorted(vocabulary)))
     none = F.array().cast("array<struct<word:string,at:int>>")
     return split.select("doc_id", "row", F.size("words").alias("n_words"), F.when(F.col("any"), found).otherwise(none).alias("found"))
 
@@ -105,8 +106,8 @@ def licence_labels(docs: DataFrame, min_share: float = 0.6) -> DataFrame:
     """
     spark = docs.sparkSession
     notices = materialize(postings(spark))
-    vocabulary = sorted({w for _, text, _ in NOTICES for w in text.split()} - COMMON | {w for p in PHRASES for w in p.split()})
-    texts = materialize(licence_words(docs, vocabulary))
+    words = {w for text in (*PHRASES, *(text for _, text, _ in NOTICES)) for w in text.split()}
+    texts = materialize(licence_words(docs, words))
     found = texts.where(F.size("found") > 0).select("row", F.explode("found").alias("w")).select("row", "w.word", "w.at")
 
     # Bounded by the vocabulary of the notices.
@@ -114,7 +115,7 @@ def licence_labels(docs: DataFrame, min_share: float = 0.6) -> DataFrame:
     rarity = materialize(frequency.select("word", F.log(1 + F.lit(texts.count()) / F.col("texts")).alias("rarity")))
     weighed = notices.join(F.broadcast(rarity), "word", "left").withColumn("rarity", F.coalesce("rarity", F.lit(1.0)))
     whole = weighed.groupBy("notice").agg(
-        F.sum("rarity").alias("weight"), F.sum(F.col("key").cast("int")).alias("keys"), F.count("*").alias("n")
+        F.sum("rarity").alias("weight"), F.sum(F.col("key").cast("int")).alias("keys"), F.sum(F.col("rare").cast("int")).alias("n")
     )
     index = weighed.withColumnRenamed("at", "place").join(F.broadcast(whole), "notice")
 
@@ -126,7 +127,7 @@ def licence_labels(docs: DataFrame, min_share: float = 0.6) -> DataFrame:
             F.first("label").alias("label"),
             (F.sum("rarity") / F.first("weight")).alias("share"),
             (F.sum(F.col("key").cast("int")) == F.first("keys")).alias("has_key"),
-            (F.sum(F.col("asked").cast("int")) >= F.least(F.lit(2), F.first("n"))).alias("agreed"),
+            (F.sum((F.col("asked") & F.col("rare")).cast("int")) >= F.least(F.lit(2), F.first("n"))).alias("agreed"),
         )
         .where("has_key AND agreed")
         .where(F.col("share") >= min_share)

@@ -32,7 +32,7 @@ from ledgerline.session import materialize
 BANDS, BAND_SLOTS = 24, 6
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_SLOT = np.uint64(0xD6E8FEB86659FD93)
+_LOW_BITS = np.uint64(0x7FF)
 _LEVEL = np.uint64(0xA0761D6478BD642F)
 
 
@@ -59,10 +59,13 @@ def bag_minhash(keys: np.ndarray, weights: np.ndarray, slots: int = BANDS * BAND
         draw = mix(seed[:, None] + _STEP * np.arange(drawn + 1, drawn + n + 1, dtype=np.uint64))
         uniform = (draw >> np.uint64(11)).astype(np.float64) * 2.0**-53
         times = time[:, None] + np.cumsum(-np.log1p(-uniform), axis=1) / size[:, None]
-        slot = mix(draw ^ _SLOT) % np.uint64(slots)
-        level = first[:, None] + mix(draw ^ _LEVEL) % size[:, None]
-        counts = level < weight[:, None]
-        np.minimum.at(best, slot[counts].astype(np.int64), times[counts])
+        slot = ((draw & _LOW_BITS) % np.uint64(slots)).astype(np.int64)  # bits that the time doesn't use
+        if size.max() > 1:
+            covered = first[:, None] + mix(draw ^ _LEVEL) % size[:, None] < weight[:, None]
+            slot, counted = slot[covered], times[covered]
+        else:
+            slot, counted = slot.ravel(), times.ravel()
+        np.minimum.at(best, slot, counted)
         drawn, time = drawn + n, times[:, -1]
         alive = time < best.max()
         seed, time, size, first, weight = (x[alive] for x in (seed, time, size, first, weight))

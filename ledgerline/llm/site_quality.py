@@ -11,6 +11,7 @@ document's evidence moves the expectation that its site sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +35,9 @@ WEAKEST, STRONGEST = 5.0, 1000.0
 
 
 def _describe(token: str) -> tuple[float, ...]:
-    """Length, all capitals, several signs in a row, no letter or digit, the word's hash."""
-    letters = sum(c.isalnum() for c in token)
-    return len(token), letters > 1 and token.isupper(), len(token) - letters > 1, letters == 0, hash_of(token)
-
-
-def hash_of(token: str) -> float:
-    """A number that tells words apart well enough to see whether neighbours are equal."""
-    value = 0
-    for c in token:
-        value = (value * 31 + ord(c)) % 999_999_937
-    return float(value)
+    """Length, all capitals, several signs, neither letter nor digit, a number that tells words apart."""
+    letters = len(token) if token.isalnum() else sum(map(str.isalnum, token))
+    return len(token), letters > 1 and token.isupper(), len(token) - letters > 1, letters == 0, crc32(token.encode())
 
 
 def text_shape(text: str | None, table: WordTable) -> list[float]:

@@ -41,6 +41,9 @@ SECOND_PERSON = frozenset(
 #: Characters that stand for letters in obfuscated words, and those letters.
 LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 
+#: Signs around words that hide nothing.
+EDGES = ".,;:!?\"'()"
+
 STEM_LENGTHS = (4, 5, 6)
 MAX_TERMS = 1000
 
@@ -107,13 +110,15 @@ def _describe(terms: dict[str, float]):
     def describe(token: str) -> tuple[float, ...]:
         """Weight, hidden weight, word for "you", capitals, punctuation marks, obfuscated."""
         lower = token.lower()
-        found = max((weight(w) for w in WORD.findall(lower)), default=0.0)
-        hidden, obfuscated = 0.0, bool(_HIDDEN.search(lower.rstrip(".!?,")))
+        word = lower.strip(EDGES)
+        hidden, obfuscated, words = 0.0, False, [word]
+        if not word.isalpha():
+            words, obfuscated = WORD.findall(lower), bool(_HIDDEN.search(word))
+        found = max(map(weight, words), default=0.0)
         if obfuscated and not found:
-            plain = lower.rstrip(".!?,").translate(LOOKALIKES)
-            hidden = weight("".join(WORD.findall(plain)))
-        signs = sum(not c.isalnum() for c in token)
-        you = any(w in SECOND_PERSON for w in WORD.findall(lower))
+            hidden = weight("".join(WORD.findall(word.translate(LOOKALIKES))))
+        signs = len(token) - len(word) if word.isalpha() else sum(not c.isalnum() for c in token)
+        you = not SECOND_PERSON.isdisjoint(words)
         return found, hidden, you, token.isupper() and len(token) > 1, signs, obfuscated
 
     return describe

@@ -2,7 +2,8 @@
 
 No single rule decides.  Every rule looks at one measure of a text and says good,
 bad or nothing.  Expectation-maximisation over the whole corpus estimates, without
-labels, how often each rule is right: rules that agree with the others gain weight.
+labels, how many bad texts each rule catches and how many good ones it spares; rules
+that agree with the others gain weight.
 A text is kept when the votes make it more likely good than not.
 
 Everything is built from SQL functions on whole texts.  The estimation runs on
@@ -12,6 +13,7 @@ counts of vote patterns, at most three to the power of the number of rules.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,39 +100,55 @@ def vote(rule: Rule) -> Column:
     return F.expr(f"CASE WHEN {rule.bad} THEN -1 WHEN {rule.good} THEN 1 ELSE 0 END").cast("int").alias(rule.name)
 
 
-def good_probability(accuracy: dict[str, float], prior: float) -> Column:
+@dataclass(frozen=True)
+class Reliability:
+    """How a rule votes, where it votes: its share of bad votes on bad texts, of good votes on good ones."""
+
+    catches: float = 0.6
+    spares: float = 0.95
+
+
+def good_probability(rules: dict[str, Reliability], prior: float) -> Column:
     """Posterior probability that a text is good, given its votes."""
-    odds = F.log(F.lit(prior / (1 - prior)))
-    for name, a in accuracy.items():
-        odds = odds + F.col(name) * F.log(F.lit(a / (1 - a)))
+    odds = F.lit(log(prior / (1 - prior)))
+    for name, r in rules.items():
+        good, bad = log(r.spares / (1 - r.catches)), log((1 - r.spares) / r.catches)
+        odds = odds + F.when(F.col(name) > 0, good).when(F.col(name) < 0, bad).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
-def estimate_accuracies(patterns: DataFrame, names: list[str], rounds: int = 30) -> tuple[dict[str, float], float]:
-    """How often each rule is right when it votes, and the share of good texts, by EM.
+def estimate_reliability(patterns: DataFrame, names: list[str], rounds: int = 30) -> tuple[dict[str, Reliability], float]:
+    """How reliable each rule is, and the share of good texts, by EM.
 
     ``patterns`` has a row per combination of votes and its number of texts, ``n``.
-    Rules start at 0.8 and stay between 0.6 and 0.99, and the share between 0.1 and
-    0.95, so that votes never turn against their meaning, even in a corpus without
-    bad texts; ten imagined votes at 0.8 steady rules that seldom vote.
+    Rules are steadied by ten imagined votes of each kind and kept within bounds in
+    which a bad vote always speaks against a text, even in a corpus without bad texts.
     """
-    accuracy, prior = dict.fromkeys(names, 0.8), 0.8
+    rules, prior = {c: Reliability() for c in names}, 0.8
     for _ in range(rounds):
-        p, n = F.col("p"), F.col("n")
-        right = lambda c: F.when(F.col(c) > 0, p).otherwise(1 - p) * F.abs(c) * n
-        row = patterns.withColumn("p", good_probability(accuracy, prior)).agg(
-            F.sum(p * n).alias("_good"),
-            F.sum(n).alias("_all"),
-            *(F.struct(F.sum(right(c)).alias("right"), F.sum(F.abs(c) * n).alias("votes")).alias(c) for c in names),
-        ).first()
+        good, bad = F.col("p") * F.col("n"), (1 - F.col("p")) * F.col("n")
+        sums = [
+            F.array(
+                F.sum(F.when(F.col(c) < 0, bad).otherwise(0.0)),
+                F.sum(F.when(F.col(c) != 0, bad).otherwise(0.0)),
+                F.sum(F.when(F.col(c) > 0, good).otherwise(0.0)),
+                F.sum(F.when(F.col(c) != 0, good).otherwise(0.0)),
+            ).alias(c)
+            for c in names
+        ]
+        row = patterns.withColumn("p", good_probability(rules, prior)).agg(F.sum(good).alias("_good"), F.sum("n").alias("_all"), *sums).first()
         if not row["_all"]:
             break
-        new = {c: min(0.99, max(0.6, (row[c]["right"] + 8) / (row[c]["votes"] + 10))) for c in names}
-        moved = max(abs(new[c] - accuracy[c]) for c in names)
-        accuracy, prior = new, min(0.95, max(0.1, row["_good"] / row["_all"]))
-        if moved < 1e-4:
+        new = {}
+        for c in names:
+            caught, on_bad, spared, on_good = row[c]
+            catches, spares = (caught + 6) / (on_bad + 10), (spared + 9.5) / (on_good + 10)
+            new[c] = Reliability(min(0.99, max(0.3, catches)), min(0.995, max(0.8, spares)))
+        moved = max(abs(new[c].catches - rules[c].catches) + abs(new[c].spares - rules[c].spares) for c in names)
+        rules, prior = new, min(0.95, max(0.1, row["_good"] / row["_all"]))
+        if moved < 1e-3:
             break
-    return accuracy, prior
+    return rules, prior
 
 
 def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -144,8 +162,8 @@ def quality_verdicts(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFr
     names = [r.name for r in rules]
     measured = materialize(text_measures(docs)).select("*", *map(vote, rules))
     patterns = materialize(measured.groupBy(*names).agg(F.count("*").alias("n")))
-    accuracy, prior = estimate_accuracies(patterns, names)
+    reliability, prior = estimate_reliability(patterns, names)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return measured.withColumns({"base_failed": failed, "good": good_probability(accuracy, prior)}).withColumn(
+    return measured.withColumns({"base_failed": failed, "good": good_probability(reliability, prior)}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("good") >= 0.5)
     )
