@@ -10,7 +10,7 @@ TOTAL_TYPE = "decimal(22,2)"
 NET_TYPE = "decimal(23,2)"
 
 # An amount: optional sign, digits, optionally a point and more digits.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Amounts must stay below 10^10 in magnitude to fit decimal(12,2).
 AMOUNT_LIMIT = 10**10

@@ -10,9 +10,12 @@ by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import year_month
 from ledgerline.operators import ingest, quality, reports, star
 from ledgerline.operators import requests as requests_op
 from ledgerline.plans import dashboard, warehouse
@@ -37,8 +40,8 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ledger_files(spark, tables_dir)
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ledger_extract(_raw(spark, tables_dir), _files(spark, tables_dir))
+def _clean(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ingest.LEDGER_FIELDS) -> DataFrame:
+    return ingest.ledger_extract(_raw(spark, tables_dir), _files(spark, tables_dir), columns)
 
 
 def _clean_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +61,8 @@ def build_star(spark: SparkSession, tables_dir: str) -> star.StarSchema:
 
 
 def report_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts with category names and types for reports that show no ids."""
-    return star.ledger_facts(_clean(spark, tables_dir), read_category_master(spark, tables_dir))
+    """Facts with category names and types for reports that show neither ids nor descriptions."""
+    return star.ledger_facts(_clean(spark, tables_dir, ("date", "category", "amount", "type")), read_category_master(spark, tables_dir))
 
 
 def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per transaction type."""
-    return ingest.type_counts(_clean(spark, tables_dir))
+    return ingest.type_counts(_clean(spark, tables_dir, ("type",)))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,17 +137,17 @@ def month_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean category classified income or expense by the master."""
-    return star.category_classification(_clean(spark, tables_dir), read_category_master(spark, tables_dir))
+    return star.category_classification(_clean(spark, tables_dir, ("category",)), read_category_master(spark, tables_dir))
 
 
 def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category dimension: names numbered 1..K in code-point order."""
-    return star.dim_category(_clean(spark, tables_dir), read_category_master(spark, tables_dir))
+    return star.dim_category(_clean(spark, tables_dir, ("category",)), read_category_master(spark, tables_dir))
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date dimension of distinct clean dates with calendar attributes."""
-    return star.dim_date(_clean(spark, tables_dir))
+    return star.dim_date(_clean(spark, tables_dir, ("date",)))
 
 
 def transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,12 +172,12 @@ def expense_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean category names missing from the master, with row counts and case matches."""
-    return quality.unknown_categories(_clean(spark, tables_dir), read_category_master(spark, tables_dir))
+    return quality.unknown_categories(_clean(spark, tables_dir, ("category",)), read_category_master(spark, tables_dir))
 
 
 def category_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category names that differ only in case."""
-    return quality.category_case_variants(_clean(spark, tables_dir))
+    return quality.category_case_variants(_clean(spark, tables_dir, ("category",)))
 
 
 def sign_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,13 +442,17 @@ def incremental_after(spark: SparkSession, tables_dir: str, cutoff) -> DataFrame
 def refresh_stored_summary(spark: SparkSession, tables_dir: str, store: str, cutoff) -> DataFrame:
     """Refresh a stored monthly summary with the files received at or after ``cutoff``.
 
-    Only the new files are ingested; their monthly partials are added to the
-    stored totals of the months they touch, and just those months are stored
-    as a new version.  Returns the refreshed months.
+    The months that the new files touch are computed anew from all their lines,
+    so repeating a refresh changes nothing, and just those months are stored as
+    a new version.  Returns the refreshed months.
     """
     raw, files = _raw(spark, tables_dir), _files(spark, tables_dir)
-    new = ingest.clean_ledger_with_arrival(raw, files.filter(F.col("received_at") >= F.lit(cutoff)))
-    touched = materialize(warehouse.refresh_months(warehouse.read_monthly_summary(spark, store), clean_as_facts(new)))
+    later = files.filter(F.col("received_at") >= F.lit(cutoff))
+    new = ingest.ledger_extract(raw.join(later.select("src_file"), "src_file", "left_semi"), later, ("date",))
+    months = new.select(year_month("date").alias("month")).distinct()  # bounded by the calendar
+    facts = clean_as_facts(_clean(spark, tables_dir, ("date", "amount", "type")))
+    touched = facts.withColumn("month", year_month("date_id")).join(months, "month", "left_semi").drop("month")
+    touched = materialize(reports.monthly_summary(touched))
     warehouse.write_monthly_summary(touched, store)
     return touched
 

@@ -15,6 +15,8 @@ when the measured side is small and otherwise splits a skewed file partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from ledgerline.schemas import REQUIRED_COLUMNS, UNKNOWN_CATEGORY, VALID_TYPES
 
 LINE_KEY = ["src_file", "src_line"]
 RAW_FIELDS = ["date", "description", "category", "amount", "type", "note"]
+LEDGER_FIELDS = ("date", "description", "category", "amount", "type")
+CHECKED_FIELDS = ("date", "amount", "type")
 
 
 # ---------------------------------------------------------------------------
@@ -72,9 +76,11 @@ def header_check(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
+def distinct_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(src_file, src_line)``: repeated deliveries are exact copies.
 
+    Only the key and ``columns`` (by default all) are read and shuffled.
+
     Because copies are whole-row equal, ``distinct`` gives the same rows as
     dropping duplicates by key, and it plans as a hash aggregate (dropping by
     key would need ``first`` over strings, a sort-based aggregate).  Its
@@ -82,6 +88,8 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     line delivered millions of times sends one row per map task.
     """
     keyed = raw.filter(F.col("src_file").isNotNull() & F.col("src_line").isNotNull())
+    if columns is not None:
+        keyed = keyed.select(*LINE_KEY, *columns)
     return keyed.distinct()
 
 
@@ -130,7 +138,7 @@ def file_acceptance(raw: DataFrame, files: DataFrame) -> DataFrame:
 
     Columns: src_file, lines, bad_lines, missing_columns, accepted.
     """
-    return acceptance_of(checked_lines(raw), files)
+    return acceptance_of(with_line_checks(distinct_lines(raw, CHECKED_FIELDS)), files)
 
 
 def acceptance_of(checked: DataFrame, files: DataFrame) -> DataFrame:
@@ -171,7 +179,7 @@ def file_verdicts(raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
+def accepted_lines(raw: DataFrame, files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct raw lines of accepted files, with the file's ``received_at``.
 
     The verdicts come from ``file_verdicts``, so only the lines themselves
@@ -179,7 +187,7 @@ def accepted_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     """
     verdict = file_verdicts(raw, files).filter("accepted").select("src_file")
     arrivals = files.select("src_file", "received_at").join(verdict, "src_file", "left_semi")
-    return distinct_lines(raw).join(arrivals, "src_file", "inner")
+    return distinct_lines(raw, columns).join(arrivals, "src_file", "inner")
 
 
 def accepted_from(checked: DataFrame, files: DataFrame) -> DataFrame:
@@ -194,25 +202,22 @@ def accepted_from(checked: DataFrame, files: DataFrame) -> DataFrame:
     return checked.join(arrivals, "src_file", "inner")
 
 
-def clean_columns() -> list[Column]:
-    """Typed, trimmed ledger columns computed from raw text."""
+def clean_columns(columns: Sequence[str] = LEDGER_FIELDS) -> list[Column]:
+    """Typed, trimmed ledger columns computed from raw text, after the line's key."""
     category = unicode_trim(F.col("category"))
-    return [
-        F.col("src_file"),
-        F.col("src_line"),
-        parse_statement_date(F.col("date")).alias("date"),
-        unicode_trim(F.col("description")).alias("description"),
-        F.when(F.coalesce(category, F.lit("")) == F.lit(""), F.lit(UNKNOWN_CATEGORY))
-        .otherwise(category)
-        .alias("category"),
-        parse_amount(F.col("amount")).alias("amount"),
-        norm_token(F.col("type")).alias("type"),
-    ]
+    clean = {
+        "date": parse_statement_date(F.col("date")),
+        "description": unicode_trim(F.col("description")),
+        "category": F.when(F.coalesce(category, F.lit("")) == F.lit(""), F.lit(UNKNOWN_CATEGORY)).otherwise(category),
+        "amount": parse_amount(F.col("amount")),
+        "type": norm_token(F.col("type")),
+    }
+    return [*map(F.col, LINE_KEY), *(clean[c].alias(c) for c in columns)]
 
 
 def clean_ledger_with_arrival(raw: DataFrame, files: DataFrame) -> DataFrame:
     """The clean ledger plus ``received_at``, which orders transactions."""
-    return accepted_lines(raw, files).select(*clean_columns(), "received_at")
+    return accepted_lines(raw, files, LEDGER_FIELDS).select(*clean_columns(), "received_at")
 
 
 def clean_from(checked: DataFrame, files: DataFrame) -> DataFrame:
@@ -220,12 +225,14 @@ def clean_from(checked: DataFrame, files: DataFrame) -> DataFrame:
     return accepted_from(checked, files).select(*clean_columns(), "received_at")
 
 
-def ledger_extract(raw: DataFrame, files: DataFrame) -> DataFrame:
+def ledger_extract(raw: DataFrame, files: DataFrame, columns: Sequence[str] = LEDGER_FIELDS) -> DataFrame:
     """The clean typed ledger: one row per distinct line of accepted files.
 
+    ``columns`` names the fields a caller needs; the others are never read.
+
     Columns: src_file, src_line, date, description, category, amount, type.
     """
-    return accepted_lines(raw, files).select(*clean_columns())
+    return accepted_lines(raw, files, columns).select(*clean_columns(columns))
 
 
 def rejected_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
@@ -260,7 +267,7 @@ def _quarantine(joined: DataFrame) -> DataFrame:
 
 def row_violations(raw: DataFrame) -> DataFrame:
     """One row per distinct line and failing field, with the field's raw text."""
-    checked = with_line_checks(distinct_lines(raw))
+    checked = with_line_checks(distinct_lines(raw, CHECKED_FIELDS))
     fails = F.filter(
         F.array(
             F.when(F.col("date_bad"), F.struct(F.lit("date").alias("field"), F.col("date").alias("value"))),

@@ -348,8 +348,9 @@ def spending_trend(named: DataFrame, rise: float = 0.25) -> DataFrame:
     """Per category and month with debits: spending against the previous three months.
 
     ``prev3_avg`` averages the category's debit totals over the three
-    calendar months before (a month without debits counts as zero, null
-    totals are skipped); ``rising`` flags a month whose total exceeds that
+    calendar months before, or as many of them as the ledger covers (a month
+    without debits counts as zero, null totals are skipped); it is null in the
+    ledger's first month.  ``rising`` flags a month whose total exceeds that
     average by more than ``rise`` (a share, 0.25 = 25%).  The range window
     runs over one category's monthly rows, bounded by the number of months.
     """
@@ -358,9 +359,11 @@ def spending_trend(named: DataFrame, rise: float = 0.25) -> DataFrame:
     )
     w = Window.partitionBy("category_name").orderBy("_m").rangeBetween(-3, -1)
     prev = F.coalesce(F.sum("total_spent").over(w), F.lit(0))
-    avg3 = (prev / F.lit(3)).cast("decimal(24,4)")
+    began = named.agg(F.min("date_id").alias("_began"))  # one row
+    months = F.least(F.lit(3), F.col("_m") - F.year("_began") * 12 - F.month("_began"))
+    avg3 = F.when(months > 0, prev / months).cast("decimal(24,4)")
     return (
-        monthly.select(
+        monthly.crossJoin(F.broadcast(began)).select(
             "category_name",
             "month",
             "total_spent",

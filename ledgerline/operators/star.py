@@ -98,8 +98,8 @@ def fact_transactions(numbered: DataFrame, dim_cat: DataFrame) -> DataFrame:
 def ledger_facts(clean: DataFrame, master: DataFrame) -> DataFrame:
     """Clean rows as the reports read facts, without positional ids.
 
-    Each fact carries its clean row's date, description, unsigned amount and
-    type, and its category's name and classification, so totals, shares and
+    Each fact carries its clean row's date, description (where ``clean`` has it),
+    unsigned amount and type, and its category's name and classification, so totals, shares and
     percentiles computed from these rows equal those computed from the stored
     fact table joined to its category dimension.  Reports that do not show
     ids skip the numbering and the dimension build altogether.  The master is
@@ -110,7 +110,7 @@ def ledger_facts(clean: DataFrame, master: DataFrame) -> DataFrame:
         F.col("date").alias("date_id"),
         F.col("category").alias("category_name"),
         F.coalesce("category_type", F.lit("expense")).alias("category_type"),
-        "description",
+        *(["description"] if "description" in clean.columns else []),
         F.abs("amount").cast("decimal(12,2)").alias("amount"),
         F.col("type").alias("transaction_type"),
     )

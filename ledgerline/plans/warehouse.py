@@ -36,11 +36,12 @@ from ledgerline.session import materialize, scratch_scope
 
 TABLES = ("dim_category", "dim_date", "fact_transactions")
 QUARANTINE = "rejected_lines"
+LOADED = "loaded_files"
 MARKER = "_LOAD_COMPLETE"
 
 
 class AppendRejected(ValueError):
-    """Raised when appended facts would repeat an existing transaction id."""
+    """Raised when an append would repeat a loaded file or an existing transaction id."""
 
 
 def _fs(spark: SparkSession, path: str):
@@ -66,7 +67,7 @@ class WarehouseVersion:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             (
                 df.withColumn("ym", year_month("date_id"))
-                .repartitionByRange(n, "date_id")
+                .repartitionByRange(n, "date_id", "transaction_id")  # one busy date may fill several files
                 .sortWithinPartitions("date_id")
                 .write.mode("errorifexists")
                 .partitionBy("ym")
@@ -159,13 +160,13 @@ class Warehouse:
         return self.spark.sql(query, args=args or None)
 
 
-def _publish(wh: Warehouse, s: star.StarSchema, rejected: DataFrame | None) -> None:
+def _publish(wh: Warehouse, s: star.StarSchema, rejected: DataFrame, loaded: DataFrame) -> None:
     quality.assert_constraints(quality.constraint_checks(s.dim_category, s.dim_date, s.fact_transactions))
     version = wh.new_version()
     for name, df in s.tables().items():
         version.write(name, df)
-    if rejected is not None:
-        version.write(QUARANTINE, rejected)
+    version.write(QUARANTINE, rejected)
+    version.write(LOADED, loaded.select("src_file"))
     version.commit()
 
 
@@ -181,7 +182,8 @@ def load_warehouse(
     with scratch_scope(wh.spark, "load"):
         checked = materialize(ingest.checked_lines(raw))
         s = star.star_schema(ingest.clean_from(checked, files), master, materialized=True)
-        _publish(wh, s, ingest.rejected_from(checked, files))
+        loaded = ingest.acceptance_of(checked, files).filter("accepted")
+        _publish(wh, s, ingest.rejected_from(checked, files), loaded)
     wh.register_views()
     return wh.row_counts()
 
@@ -199,9 +201,17 @@ def append_files(
     category and date dimensions are rebuilt over old and new rows, and old
     facts are re-keyed to the rebuilt category ids.  ``first_id`` overrides
     where numbering continues (by default one past the stored maximum).  An
-    append whose ids already exist is rejected before anything is written.
+    append whose ids already exist, or of a file that is already loaded, is
+    rejected before anything is written.  Only lines of the new files are read
+    into the ledger; their quarantined lines join the stored ones, and those of
+    a file that is accepted this time leave them.
     """
     with scratch_scope(wh.spark, "append"):
+        loaded = wh.table(LOADED)
+        if not new_files.join(loaded, "src_file", "left_semi").isEmpty():
+            raise AppendRejected("a file of this append is already loaded")
+        raw = raw.join(new_files.select("src_file"), "src_file", "left_semi")
+        accepted = materialize(ingest.file_verdicts(raw, new_files).filter("accepted").select("src_file"))
         old_fact = wh.table("fact_transactions")
         old_cat = wh.table("dim_category")
         old_date = wh.table("dim_date")
@@ -235,7 +245,9 @@ def append_files(
         )
         new_fact = star.fact_transactions(numbered, cats)
         s = star.StarSchema(cats, dates, old_rekeyed.unionByName(new_fact))
-        _publish(wh, s, None)
+        rejected = wh.table(QUARANTINE).join(new_files.select("src_file"), "src_file", "left_anti")
+        rejected = rejected.unionByName(ingest.rejected_lines(raw, new_files))
+        _publish(wh, s, rejected, loaded.unionByName(accepted))
     wh.register_views()
     return wh.table("fact_transactions")
 

@@ -399,9 +399,11 @@ SPENDING_TREND_SQL = f"""WITH {_STAR},
 m AS (SELECT category_name, strftime(date_id, '%Y-%m') AS month, sum(amount) AS total_spent,
         year(min(date_id)) * 12 + month(min(date_id)) AS mi
       FROM named WHERE transaction_type = 'debit' GROUP BY 1, 2),
+b AS (SELECT year(min(date_id)) * 12 + month(min(date_id)) AS first_month FROM named),
 a AS (SELECT m.*, CAST(coalesce((SELECT sum(p.total_spent) FROM m p
-        WHERE p.category_name = m.category_name AND p.mi BETWEEN m.mi - 3 AND m.mi - 1), 0) / 3 AS DECIMAL(24,4)) AS prev3_avg
-      FROM m)
+        WHERE p.category_name = m.category_name AND p.mi BETWEEN m.mi - 3 AND m.mi - 1), 0)
+        / nullif(least(3, m.mi - first_month), 0) AS DECIMAL(24,4)) AS prev3_avg
+      FROM m, b)
 SELECT category_name, month, total_spent, prev3_avg,
   coalesce(prev3_avg > 0 AND total_spent > prev3_avg * 1.25, false) AS rising
 FROM a ORDER BY category_name, month"""

@@ -24,6 +24,11 @@ def test_no_python_evaluation(spark, name):
         assert marker not in plan
 
 
+def test_unused_text_is_neither_read_nor_shuffled(spark):
+    plan = executed_plan(jobs.kpi_summary(spark, tables_dir("sf0.001")))
+    assert "type#" in plan and "description#" not in plan and "note#" not in plan
+
+
 def test_dimension_joins_are_broadcast(spark):
     plan = executed_plan(jobs.fact_with_category_names(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan

@@ -66,7 +66,7 @@ def test_failed_checks_change_nothing(spark, inputs, tmp_path):
     # Made-up broken dimension: a repeated category id.
     broken = star.StarSchema(good.dim_category.unionByName(good.dim_category.limit(1)), good.dim_date, good.fact_transactions)
     with pytest.raises(quality.ConstraintViolation, match="dim_category.duplicate_key"):
-        wh_mod._publish(wh, broken, None)
+        wh_mod._publish(wh, broken, ingest.rejected_lines(raw, files), files)
     assert wh.versions() == versions
     assert snapshot(wh) == before
 
@@ -105,6 +105,28 @@ def test_append_rejects_existing_ids(spark, inputs, tmp_path):
     assert wh.versions() == versions
 
 
+def test_a_second_refresh_changes_nothing(spark, inputs, tmp_path):
+    d, _, files, _ = inputs
+    store, cutoff = str(tmp_path / "summary"), jobs.arrival_midpoint(files)
+    wh_mod.write_monthly_summary(jobs.monthly_summary(spark, d), store)
+    whole = sorted(map(tuple, wh_mod.read_monthly_summary(spark, store).collect()))
+    for _ in range(2):
+        assert jobs.refresh_stored_summary(spark, d, store, cutoff).count() > 0
+        assert sorted(map(tuple, wh_mod.read_monthly_summary(spark, store).collect())) == whole
+
+
+def test_append_refuses_loaded_files_and_keeps_the_quarantine(spark, inputs, tmp_path):
+    _, raw, files, master = inputs
+    wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
+    before = F.col("received_at") < F.lit(jobs.arrival_midpoint(files))
+    wh_mod.load_warehouse(wh, raw, files.filter(before), master)
+    n = wh_mod.append_files(wh, raw, files.filter(~before), master).count()
+    assert wh.table("rejected_lines").count() == ingest.rejected_lines(raw, files).count() > 0
+    with pytest.raises(wh_mod.AppendRejected):
+        wh_mod.append_files(wh, raw, files.filter(~before), master)
+    assert wh.table("fact_transactions").count() == n
+
+
 def test_incremental_refresh_law(spark, inputs):
     d, raw, files, _ = inputs
     cutoff = jobs.arrival_midpoint(files)
