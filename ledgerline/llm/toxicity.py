@@ -29,7 +29,7 @@ from ledgerline.llm.words import WORD, WordTable
 from ledgerline.session import materialize
 
 FEATURES = (
-    "log_hits", "hit_density", "top_weight", "log_hidden_hits",
+    "log_hits", "total_weight", "hit_density", "top_weight", "log_hidden_hits",
     "second_person", "nearness", "capitals", "punctuation", "obfuscated", "log_words",
 )
 
@@ -44,7 +44,7 @@ LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7
 #: Signs around words that hide nothing.
 EDGES = ".,;:!?\"'()"
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 MAX_TERMS = 1000
 
 _HIDDEN = re.compile(r"[^\W\d_][\d@$*!#_.\-]+[^\W\d_]")
@@ -96,7 +96,7 @@ def learn_terms(labelled: DataFrame, min_evidence: float = 12.0) -> dict[str, fl
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .select("term", gain.alias("evidence"), odds.alias("weight"))
         .where(F.col("evidence") >= min_evidence)
-        .where("weight >= 2.5")
+        .where("weight >= 2.0")
         .orderBy(F.desc("evidence"), "term")
         .limit(MAX_TERMS)
     )
@@ -139,7 +139,7 @@ def _features(terms: dict[str, float]):
             gaps = np.minimum(abs(you[after] - hits), abs(you[np.maximum(after - 1, 0)] - hits))
             nearness = 1.0 / (1.0 + float(gaps.min()))
         return [
-            float(np.log1p(len(hits))), len(hits) / n, float(weights.max()), float(np.log1p(sums[1])),
+            float(np.log1p(len(hits))), float(weights.sum()), len(hits) / n, float(weights.max()), float(np.log1p(sums[1])),
             sums[2] / n, nearness, sums[3] / n, float(rows[:, 4].sum()) / n, sums[5] / n, float(np.log1p(n)),
         ]
 

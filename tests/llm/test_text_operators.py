@@ -243,7 +243,7 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and 0 <= r.score <= 1 for r in scores)
     found = Counter((r.toxic, r.predicted) for r in scores)
     assert found[0, 1] <= 0.01 * (found[0, 0] + found[0, 1])
-    assert found[1, 1] >= 0.85 * (found[1, 0] + found[1, 1])
+    assert found[1, 1] >= 0.85 * (found[1, 0] + found[1, 1]), found
 
 
 def test_site_quality_on_held_out_documents(spark):
