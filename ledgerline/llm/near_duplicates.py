@@ -45,6 +45,8 @@ def bag_minhash(keys: np.ndarray, weights: np.ndarray, slots: int = BANDS * BAND
     counts if the key's weight covers the level.  A process is followed only as
     long as its points could still be the first of a slot.
     """
+    if slots > int(_LOW_BITS) + 1:
+        raise ValueError(f"a signature has at most {int(_LOW_BITS) + 1} slots")
     ranges = np.zeros(len(weights), np.int64) + np.ceil(np.log2(weights)).astype(np.int64) + 1
     key = np.repeat(np.arange(len(keys)), ranges)
     order = np.arange(len(key)) - np.repeat(np.cumsum(ranges) - ranges, ranges)

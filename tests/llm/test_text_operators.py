@@ -89,7 +89,7 @@ def test_signature_agreement_is_the_weighted_similarity():
     rng = np.random.default_rng(3)
     keys, a = rng.integers(1, 1 << 62, 200).astype(np.uint64), rng.integers(1, 40, 200)
     b = np.maximum(1, a - rng.integers(0, 15, 200))
-    agree = (near_duplicates.bag_minhash(keys, a, 4096) == near_duplicates.bag_minhash(keys, b, 4096)).mean()
+    agree = (near_duplicates.bag_minhash(keys, a, 2048) == near_duplicates.bag_minhash(keys, b, 2048)).mean()
     assert agree == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.04)
 
 
