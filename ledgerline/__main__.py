@@ -1,6 +1,7 @@
 """Command line: run a load, a report job or SQL over a warehouse.
 
     python -m ledgerline load   --tables DIR --warehouse DIR
+    python -m ledgerline load   --csv DIR [--multiline] --warehouse DIR
     python -m ledgerline report NAME --tables DIR [--out DIR]
     python -m ledgerline sql    "SELECT ..." --warehouse DIR [--out DIR]
 
@@ -36,7 +37,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m ledgerline")
     sub = parser.add_subparsers(dest="command", required=True)
     load = sub.add_parser("load", help="full refresh of a warehouse from statement tables")
-    load.add_argument("--tables", required=True)
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of statement tables")
+    source.add_argument("--csv", help="folder of statement CSV files")
+    load.add_argument("--multiline", action="store_true", help="CSV cells may hold line breaks")
     load.add_argument("--warehouse", required=True)
     report = sub.add_parser("report", help="run one report job")
     report.add_argument("name", choices=_report_names())
@@ -50,7 +54,11 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "load":
-        jobs.load_into(spark, args.tables, args.warehouse).show(truncate=False)
+        if args.csv:
+            counts = jobs.load_csv_folder(spark, args.csv, args.warehouse, args.multiline)
+        else:
+            counts = jobs.load_into(spark, args.tables, args.warehouse)
+        counts.show(truncate=False)
         return
     if args.command == "report":
         df = getattr(jobs, args.name)(spark, args.tables)

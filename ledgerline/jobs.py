@@ -19,8 +19,10 @@ from ledgerline.functions.dates import year_month
 from ledgerline.operators import ingest, quality, reports, star
 from ledgerline.operators import requests as requests_op
 from ledgerline.plans import dashboard, warehouse
-from ledgerline.session import materialize, scratch_path
+from ledgerline.session import materialize, scratch_path, scratch_scope
+from ledgerline.sources.statement_csv import read_statements
 from ledgerline.sources.tables import (
+    default_category_master,
     read_category_master,
     read_ledger_files,
     read_ledger_raw,
@@ -374,6 +376,16 @@ def load_into(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     )
 
 
+def load_csv_folder(spark: SparkSession, csv_dir: str, root: str, multiline: bool = False) -> DataFrame:
+    """Full refresh of the warehouse under ``root`` from a folder of statement CSV files.
+
+    Uses the built-in categories.  Cells may hold line breaks if ``multiline`` is set.
+    """
+    with scratch_scope(spark, "statements"):
+        raw, files = read_statements(spark, csv_dir, multiline)
+        return warehouse.load_warehouse(warehouse.Warehouse(spark, root), raw, files, default_category_master(spark))
+
+
 def run_pipeline(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
     """Extract, model and load into ``root``, then return the three published views."""
     load_into(spark, tables_dir, root)

@@ -4,8 +4,9 @@ Statement lines arrive as a stream in which every file's lines come together
 and a line may be delivered again later.  The ingest query handles each
 micro-batch with ``foreachBatch``:
 
-1. drop repeated deliveries inside the batch, and lines of files already
-   decided in earlier batches (those are redeliveries);
+1. drop repeated deliveries: copies inside the batch, and lines that earlier
+   batches stored.  A new line of a file that is already decided comes too late
+   for its file's verdict; it is kept, as delivered, in ``late_lines``;
 2. validate the batch's files whole (header and every line), exactly as the
    batch load does;
 3. write the batch's acceptance rows, clean rows and quarantined lines into a
@@ -45,6 +46,7 @@ from ledgerline.schemas import CLEAN_LEDGER, RAW_LEDGER
 ACCEPTANCE = "acceptance"
 LEDGER = "ledger"
 REJECTED = "rejected"
+LATE = "late_lines"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,15 +94,21 @@ def _earlier(spark: SparkSession, root: str, table: str, batch_id: int) -> DataF
 def ingest_batch(batch: DataFrame, batch_id: int, files: DataFrame, out_root: str) -> None:
     """Validate and store one micro-batch of statement lines."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(ingest.LINE_KEY)
+    delivered = batch.dropDuplicates(ingest.LINE_KEY).persist()
     decided = _earlier(spark, out_root, ACCEPTANCE, batch_id)
-    if decided is not None:
-        lines = lines.join(decided.select("src_file"), "src_file", "left_anti")
-    lines = lines.persist()
     staging = f"{out_root.rstrip('/')}/_staging"
     try:
+        lines, outputs = delivered, {}
+        if decided is not None:
+            lines = delivered.join(decided.select("src_file"), "src_file", "left_anti")
+            late = delivered.join(decided.select("src_file"), "src_file", "left_semi")
+            for table in (LEDGER, REJECTED, LATE):
+                stored = _earlier(spark, out_root, table, batch_id)
+                if stored is not None:
+                    late = late.join(stored.select(*ingest.LINE_KEY), ingest.LINE_KEY, "left_anti")
+            outputs[LATE] = late
         batch_files = files.join(lines.select("src_file").distinct(), "src_file", "left_semi")
-        outputs = {
+        outputs |= {
             ACCEPTANCE: ingest.file_acceptance(lines, batch_files),
             LEDGER: ingest.ledger_extract(lines, batch_files),
             REJECTED: ingest.rejected_lines(lines, batch_files),
@@ -108,7 +116,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, files: DataFrame, out_root: st
         for table, df in outputs.items():
             publish(df, _batch_path(out_root, table, batch_id), staging)
     finally:
-        lines.unpersist()
+        delivered.unpersist()
 
 
 def start_ledger_ingest(

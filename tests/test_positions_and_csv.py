@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerline.operators.positions import number_rows
-from ledgerline.sources.statement_csv import read_statement_csv
+from ledgerline.sources.statement_csv import read_statement_csv, read_statements
 
 
 def test_number_rows_matches_sorted_positions(spark):
@@ -56,6 +56,27 @@ def test_csv_line_numbers_survive_file_splits(spark, tmp_path):
         2, "2024-02-01", " a, b ", "Café", None, "credit", "n")
 
 
+def test_csv_quoted_headers_blank_lines_and_surplus_cells(spark, tmp_path):
+    # Made-up statement: an unquoted comma on line 4 gives one cell too many; commas at the end hold nothing.
+    _write(tmp_path, "s.csv", '"Date","Amount","Type","Category","Description"\n'
+           '2024-01-01,-1,debit,Food,"Tea, ""large"""\n\n2024-01-02,-2,debit,Food,Tea, large\n2024-01-03,-3,debit,Food,Tea,,\n')
+    rows, files = read_statements(spark, str(tmp_path))
+    got = {r.src_line: (r.date, r.amount, r.description) for r in rows.collect()}
+    assert got == {
+        2: ("2024-01-01", "-1", 'Tea, "large"'),
+        4: (None, None, "2024-01-02,-2,debit,Food,Tea, large"),
+        5: ("2024-01-03", "-3", "Tea"),
+    }
+    assert [(r.src_file, r.header) for r in files.collect()] == [("s.csv", "date,amount,type,category,description")]
+
+
+def test_csv_cells_with_line_breaks(spark, tmp_path):
+    # Made-up statement with a description on two lines.
+    _write(tmp_path, "s.csv", 'date,amount,type,category,description\r\n2024-01-01,-1,debit,Food,"Tea\r\nand cake"\r\n2024-01-02,-2,debit,Food,5" pipe\r\n')
+    got = sorted((r.src_line, r.description, r.amount) for r in read_statement_csv(spark, str(tmp_path), multiline=True).collect())
+    assert got == [(2, "Tea\nand cake", "-1"), (3, '5" pipe', "-2")]
+
+
 def test_csv_missing_path_fails(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_statement_csv(spark, str(tmp_path / "does-not-exist")).collect()

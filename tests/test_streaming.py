@@ -68,6 +68,19 @@ def test_redelivery_in_a_later_batch_adds_nothing(spark, tmp_path):
     assert acc.count() == 3 and acc.filter(~F.col("accepted")).select("src_file").first()[0] == "c.csv"
 
 
+def test_new_line_of_a_decided_file_is_kept_apart(spark, tmp_path):
+    raw, files = _frames(spark)
+    out = str(tmp_path / "out")
+    st.ingest_batch(raw, 0, files, out)
+    # A made-up line that its statement lacked in the first delivery.
+    new = ("a.csv", 4, "2024-01-04", "More", "Food", "-3", "debit", None)
+    for batch_id in (1, 2):
+        st.ingest_batch(spark.createDataFrame([LINES[0], LINES[3], new], RAW_LEDGER), batch_id, files, out)
+    late = spark.read.parquet(f"{out}/{st.LATE}").drop("batch_id")
+    assert [tuple(r) for r in late.collect()] == [new]
+    assert st.clean_ledger(spark, out).count() == 3
+
+
 def test_stream_stop_and_restart_equals_batch(spark, tmp_path):
     raw, files = _frames(spark)
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
