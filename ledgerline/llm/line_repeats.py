@@ -52,9 +52,17 @@ def filled(lines: list[str]) -> list[int]:
     return [i for i, line in enumerate(lines) if not line.isspace()]
 
 
+def _first_places(windows: np.ndarray) -> np.ndarray:
+    """For each window of a text, the place where the text first has it."""
+    if len(set(windows.tolist())) == len(windows):
+        return np.arange(len(windows))
+    _, first, which = np.unique(windows, return_index=True, return_inverse=True)
+    return first[which]
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, places, windows = [], [], []
+        docs, places, firsts, windows = [], [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             lines = [line.strip() for line in split_lines(text)]
             lines = [line for line in lines if line]
@@ -70,10 +78,11 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(size >= WINDOW_CHARS)
             docs.append(np.full(len(at), doc))
             places.append(at)
+            firsts.append(_first_places(window)[at])
             windows.append(window[at].view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (windows, docs, places)],
-            ["line_window", "doc_id", "place"],
+            [pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (windows, docs, places, firsts)],
+            ["line_window", "doc_id", "place", "first_place"],
         )
 
 
@@ -97,16 +106,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``lo`` and ``hi``: the lines (from 0, blank ones not counted) of each later occurrence."""
     windows = materialize(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .mapInArrow(_windows, "line_window bigint, doc_id bigint, place bigint")
+        .mapInArrow(_windows, "line_window bigint, doc_id bigint, place bigint, first_place bigint")
     )
     firsts = (
-        windows.groupBy("line_window")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
-        .where("n > 1")
+        windows.groupBy("line_window").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1")
     )
-    later = windows.join(firsts, "line_window").where("struct(doc_id, place) > first")
+    later = windows.join(firsts, "line_window").where("doc_id > first_doc OR place > first_place")
     # Where a window overlaps its own first occurrence, the lines of that one stay.
-    own = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.place") + WINDOW).otherwise(0)
+    own = F.when(F.col("doc_id") == F.col("first_doc"), F.col("first_place") + WINDOW).otherwise(0)
     return later.select("doc_id", F.greatest("place", own).alias("lo"), (F.col("place") + WINDOW).alias("hi"))
 
 
