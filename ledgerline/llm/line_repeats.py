@@ -3,8 +3,8 @@
 Every run of three consecutive lines is hashed.  Of windows that occur more than
 once in the corpus, the first occurrence (by doc_id, then position) stays and the
 lines that later occurrences cover are removed; overlapping windows merge, so a
-copied passage goes as a whole.  A single common line, such as a greeting or a
-licence notice between different neighbours, stays.
+copied passage goes as a whole, however short its lines are.  A single common line,
+such as a greeting or a licence notice between different neighbours, stays.
 
 A passage may also be one long line, so lines of more than ``LINE_WORDS`` words
 count as several: they are cut after sentences, and sentences every ``LINE_WORDS``
@@ -27,8 +27,8 @@ from ledgerline.session import materialize
 
 WINDOW = 3
 LINE_WORDS = 16
-#: Three very short sentences can meet by chance; a window needs this many characters of text.
-WINDOW_CHARS = 40
+#: A few very short lines can meet by chance; a repeated passage has this many characters of text.
+PASSAGE_CHARS = 40
 
 _LINE = re.compile(r"[^\n]*\n|[^\n]+")
 _SENTENCE = re.compile(r"\S.*?[.!?]+(?:\s+|$)|\S.*$|\s+", re.S)
@@ -70,22 +70,30 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if doc is None or n < 1:
                 continue
             hashes = np.fromiter((xxhash.xxh3_64_intdigest(x.encode()) for x in lines), np.uint64, len(lines))
-            chars = np.fromiter(map(len, lines), np.int64, len(lines))
-            window, size = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+            window = np.zeros(n, np.uint64)
             for k in range(WINDOW):
                 window = mix(window * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n])
-                size += chars[k : k + n]
-            at = np.flatnonzero(size >= WINDOW_CHARS)
-            docs.append(np.full(len(at), doc))
-            places.append(at)
-            firsts.append(_first_places(window)[at])
-            windows.append(window[at].view(np.int64))
+            docs.append(np.full(n, doc))
+            places.append(np.arange(n))
+            firsts.append(_first_places(window))
+            windows.append(window.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64()) for x in (windows, docs, places, firsts)],
             ["line_window", "doc_id", "place", "first_place"],
         )
 
 
+def passages(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping spans of lines merged, in order."""
+    merged: list[tuple[int, int]] = []
+    for lo, hi in sorted(spans):
+        if merged and lo < merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(hi, merged[-1][1]))
+        else:
+            merged.append((lo, hi))
+    return merged
+
+
 def _without(lines_of: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in lines_of:
         texts, removed = [], []
@@ -94,7 +102,9 @@ def _without(lines_of: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if spans:
                 lines = split_lines(text)
                 places = filled(lines)
-                gone = {places[i] for span in spans for i in range(span["lo"], span["hi"])}
+                for lo, hi in passages([(span["lo"], span["hi"]) for span in spans]):
+                    if sum(len(lines[i].strip()) for i in places[lo:hi]) >= PASSAGE_CHARS:
+                        gone.update(places[lo:hi])
                 text = "".join(line for i, line in enumerate(lines) if i not in gone)
             texts.append(text)
             removed.append(len(gone))

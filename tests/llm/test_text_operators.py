@@ -135,6 +135,14 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
     assert got[texts.index("the " * 3000)].text == "the " * 56  # three pieces of a repeating line and its end
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    menu = "\n".join(WORDS[:60])
+    texts = [f"First page\n{menu}\nfirst end", f"Second page\n{menu}\nsecond end", "One\na\nb\nc\nmore", "Two\na\nb\nc\nother"]
+    got = {r.doc_id: r for r in line_repeats.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert (got[1].text, got[1].n_removed) == ("Second page\nsecond end", 60)
+    assert all(got[i].text == texts[i] for i in (0, 2, 3))  # three letters in a row are no passage
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     texts = [*ODD_TEXTS, *(sentence(random.Random(i), 40) + ".\n" for i in range(30))]
     docs = frame(spark, texts).repartition(5)
