@@ -143,6 +143,23 @@ def test_repeated_passages_of_short_lines_go(spark):
     assert all(got[i].text == texts[i] for i in (0, 2, 3))  # three letters in a row are no passage
 
 
+def test_repeated_passages_inside_long_lines_go_wherever_they_start(spark):
+    rng = random.Random(6)
+    spoken = sentence(rng, 300)
+    hindi = " ".join(sentence(rng, 7) + "।" for _ in range(20))
+    chinese = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400))
+    texts = [f"{sentence(rng, 20)} {spoken} {sentence(rng, 20)}", hindi, chinese]
+    for n in range(1, 17):
+        texts.append(f"{sentence(rng, 20 + n)} {spoken} {sentence(rng, 20)}")
+    texts += [f"{sentence(rng, 5)} {hindi}", f"{chr(0x7000) * 3}{chinese}", *ODD_TEXTS]
+    assert ["".join(lines) for lines in line_repeats.split_lines(texts)] == [text or "" for text in texts]
+    got = {r.doc_id: r.text for r in line_repeats.remove_repeated_lines(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(3)] == texts[:3]
+    for i in range(3, 19):
+        assert len(got[i].split()) < len(texts[i].split()) - 250
+    assert len(got[19].split()) <= 12 and len(got[20]) < 50
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     texts = [*ODD_TEXTS, *(sentence(random.Random(i), 40) + ".\n" for i in range(30))]
     docs = frame(spark, texts).repartition(5)
