@@ -1,10 +1,10 @@
 """Finding licence notices in texts with a positional index of rare licence words.
 
-Every notice template lists its words with their places.  A text is looked up by
-the rarest licence words it holds: each one that stands in a template suggests
-where that template would begin in the text.  Where several words agree on a
-beginning, the notice is there; it counts if the words of its key phrase are all
-in place.  Plain phrases such as "mit license" are found besides, wherever their
+Every notice template lists its words with their places.  Each licence word of a
+text that stands in a template suggests where that template would begin in the
+text.  Where several of a notice's own rare words agree on a beginning, the notice
+is there, whatever other notices the text holds; it counts if the words of its key
+phrase are all in place.  Plain phrases such as "mit license" are found besides, wherever their
 words stand next to each other.
 
 Everything is built from SQL functions and joins on whole texts.
@@ -12,7 +12,7 @@ Everything is built from SQL functions and joins on whole texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
@@ -38,9 +38,6 @@ NOTICES = (
 #: Words of notices that are too common in any text to look a notice up by.
 COMMON = frozenset("a all and any are by form forms free in is of or person source subject terms the this to under use with without work 0 2 3 4".split())
 
-#: A text is looked up by this many of its rarest licence words.
-LOOKED_UP = 12
-
 _CUT = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 
 
@@ -119,15 +116,13 @@ def licence_labels(docs: DataFrame, min_share: float = 0.6) -> DataFrame:
     )
     index = weighed.withColumnRenamed("at", "place").join(F.broadcast(whole), "notice")
 
-    by_rarity = Window.partitionBy("row").orderBy(F.desc("rarity"), "word")
-    looked_up = found.join(F.broadcast(rarity), "word").withColumn("asked", F.dense_rank().over(by_rarity) <= LOOKED_UP)
-    placed = looked_up.drop("rarity").join(F.broadcast(index), "word").groupBy("row", "notice", (F.col("at") - F.col("place")).alias("start"))
+    placed = found.join(F.broadcast(index), "word").groupBy("row", "notice", (F.col("at") - F.col("place")).alias("start"))
     matches = (
         placed.agg(
             F.first("label").alias("label"),
             (F.sum("rarity") / F.first("weight")).alias("share"),
             (F.sum(F.col("key").cast("int")) == F.first("keys")).alias("has_key"),
-            (F.sum((F.col("asked") & F.col("rare")).cast("int")) >= F.least(F.lit(2), F.first("n"))).alias("agreed"),
+            (F.sum(F.col("rare").cast("int")) >= F.least(F.lit(2), F.first("n"))).alias("agreed"),
         )
         .where("has_key AND agreed")
         .where(F.col("share") >= min_share)

@@ -257,6 +257,13 @@ def test_licences(spark):
     assert all(got[i].labels == "" and got[i].score == 0 for i in range(4, len(texts)))
 
 
+def test_every_notice_of_a_text_is_reported(spark):
+    mit, bsd = (next(text for label, text, _ in licenses.NOTICES if label == x and "permi" in text) for x in ("mit", "bsd"))
+    texts = [f"{mit}. {bsd}. All rights reserved.", *(["All rights reserved."] * 30)]
+    got = {r.doc_id: r.labels for r in licenses.licence_labels(frame(spark, texts)).collect()}
+    assert got[0] == "all-rights-reserved,bsd,mit" and got[1] == "all-rights-reserved"
+
+
 def held_out(column):
     return F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1
 
