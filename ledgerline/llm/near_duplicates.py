@@ -124,11 +124,10 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
+    """One row per document: ``doc_id`` and ``class_id``.
 
     ``class_id`` is the smallest doc_id among the documents that a chain of near
-    duplicates joins; a document without any has its own.  ``n_links`` counts the
-    verified links of the document's text with other texts.  Texts without a word
+    duplicates joins; a document without any has its own.  Texts without a word
     (null, empty, punctuation only) are nobody's duplicates.  Repeated rows give
     repeated results; a null doc_id has a class of null.  Other columns are ignored.
     """
@@ -152,19 +151,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = links.unionByName(materialize(similar_pairs(rest, texts, threshold)))
     joined = connected_components(links.select("a", "b"))
 
-    degree = (
-        links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("n_links"))
-    )
     classes = (
         texts_of.drop("bands")
         .join(joined.withColumnRenamed("node", "rep"), "rep", "left")
-        .join(degree, "rep", "left")
-        .select("words_key", F.coalesce("component", "rep").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("words_key", F.coalesce("component", "rep").alias("class_id"))
     )
     return (
         sketches.drop("bands")
         .join(classes, "words_key", "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     )
 
 

@@ -42,7 +42,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate class of every document and the number of its links."""
+    """The near-duplicate class of every document."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 

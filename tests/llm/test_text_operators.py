@@ -82,7 +82,8 @@ def test_near_duplicate_classes_match_all_pairs(spark):
 
 
 def test_near_duplicates_of_an_empty_table(spark):
-    assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
+    classes = near_duplicates.near_duplicates(frame(spark, []))
+    assert classes.columns == ["doc_id", "class_id"] and classes.count() == 0
 
 
 def test_signature_agreement_is_the_weighted_similarity():
