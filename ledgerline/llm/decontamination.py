@@ -5,7 +5,7 @@ have 64-bit SimHash fingerprints of their word pairs; an index over four 16-bit
 blocks finds every window within the Hamming radius of an item, since two
 fingerprints at most ``RADIUS`` bits apart differ by at most a quarter of that in
 one of the blocks.  The five-word shingles of each candidate then decide, weighted
-by how rare they are among the items, so that phrases which many items share
+by how rare they are among all items, so that phrases which many items share
 count little.
 
 Documents stay where they are read: items are a stated query set, sent to the
@@ -16,14 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import SHINGLE_WORDS, hash_table, mix, shingles, word_hashes
+from ledgerline.session import materialize
 
 RADIUS = 15
 #: Items held in a task's memory at once; a larger benchmark is searched block by block.
@@ -80,34 +82,39 @@ class ItemGroup:
 
 
 class ItemIndex:
-    """The items of one pass: their shingles with weights, grouped by size."""
+    """The items of one pass: their shingles with weights, grouped by size.
 
-    def __init__(self, texts: list[str | None]):
+    ``common`` lists, for each item, its shingles that other items have too and how
+    many items have them; a shingle weighs 1 over that number.
+    """
+
+    def __init__(self, texts: list[str], common: list[dict[int, int]]):
         table = hash_table()
         hashes = [word_hashes(t, table) for t in texts]
         self.length = [len(h) for h in hashes]
         self.bags = [np.unique(shingles(h), return_counts=True) for h in hashes]
         keys = np.concatenate([np.zeros(0, np.uint64), *(b[0] for b in self.bags)])
-        self.known, self.n_items = np.unique(keys, return_counts=True)
+        self.known = np.unique(keys)
+        self.weights = [
+            1.0 / np.array([shared.get(k, 1) for k in bag[0].view(np.int64).tolist()])
+            for bag, shared in zip(self.bags, common, strict=True)
+        ]
         sizes: dict[int, list] = {}
         for i, h in enumerate(hashes):
             if len(h) >= SHINGLE_WORDS:
                 sizes.setdefault(round(np.log(len(h)) / np.log(1.15)), []).append((i, h))
         self.groups = [ItemGroup(round(1.15**n), items) for n, items in sorted(sizes.items())]
 
-    def weights(self, keys: np.ndarray) -> np.ndarray:
-        """1 over the number of items that have the shingle; 1 for shingles of documents only."""
-        at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
-        return np.where(self.known[at] == keys, 1.0 / self.n_items[at], 1.0)
-
     def similarity(self, item: int, words: np.ndarray) -> tuple[float, int, int]:
         """Weighted Jaccard similarity of an item and the stretch of ``words`` with most of it.
 
-        Returns the similarity, the stretch's first word and its number of words.
+        Shingles that only the stretch has weigh as much as those of the item that they
+        replace do on average.  Returns the similarity, the stretch's first word and its
+        number of words.
         """
         if len(words) < SHINGLE_WORDS:
             return 0.0, 0, 0
-        keys, counts = self.bags[item]
+        (keys, counts), weights = self.bags[item], self.weights[item]
         own = shingles(words)
         hits = np.flatnonzero(np.isin(own, keys))
         if not len(hits):
@@ -118,9 +125,11 @@ class ItemIndex:
         first, last = int(hits[start]), int(hits[ends[start] - 1])
         seen, times = np.unique(own[first : last + 1], return_counts=True)
         _, i, j = np.intersect1d(keys, seen, assume_unique=True, return_indices=True)
-        shared = (np.minimum(counts[i], times[j]) * self.weights(keys[i])).sum()
-        total = (counts * self.weights(keys)).sum() + (times * self.weights(seen)).sum() - shared
-        return float(shared / total), first, last + SHINGLE_WORDS - first
+        both = np.minimum(counts[i], times[j])
+        shared, whole = (both * weights[i]).sum(), (counts * weights).sum()
+        missing, added = counts.sum() - both.sum(), times.sum() - both.sum()
+        each = (whole - shared) / missing if missing else whole / counts.sum()
+        return float(shared / (whole + added * each)), first, last + SHINGLE_WORDS - first
 
     def search(self, texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[float, int, int]]:
         """For each text and item found in it: similarity, first word and number of words."""
@@ -166,20 +175,57 @@ def window_bounds(ends: np.ndarray, size: int, step: int) -> tuple[np.ndarray, n
     return start, np.minimum(start + size, end)
 
 
-def _finder(ids: list, texts: list[str | None], threshold: float):
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = hash_table()
+    for batch in batches:
+        rows = []
+        for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            words = word_hashes(text, table)
+            if len(words) >= SHINGLE_WORDS:
+                rows.append((item, text, xxhash.xxh3_128_digest(words.tobytes()), np.unique(shingles(words)).view(np.int64)))
+        columns = list(zip(*rows, strict=True)) or [()] * 4
+        kinds = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["item_id", "text", "words_key", "shingles"]
+        )
+
+
+def distinct_items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items: ``ids``, ``text`` and ``common``.
+
+    Items with the same words are one, with all their ids.  ``common`` holds the
+    shingles that other items have too and the number of items that have them.
+    """
+    described = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").mapInArrow(
+        _described, "item_id bigint, text string, words_key binary, shingles array<bigint>"
+    )
+    items = materialize(
+        described.groupBy("words_key").agg(
+            F.collect_set(F.struct("item_id")).alias("ids"), F.any_value("text").alias("text"), F.any_value("shingles").alias("shingles")
+        )
+    )
+    held = items.select("words_key", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    common = held.join(counts, "shingle").groupBy("words_key").agg(F.collect_list(F.struct("shingle", "n")).alias("common"))
+    return items.join(common, "words_key", "left").select("ids", "text", "common")
+
+
+def _finder(items: list, threshold: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, table = ItemIndex(texts), hash_table()
+        ids = [x for x, _, _ in items]
+        index = ItemIndex([text for _, text, _ in items], [common for _, _, common in items])
+        table = hash_table()
         overlap = 2 * max(index.length, default=0)
         held: list[tuple[object, int, np.ndarray]] = []
 
         def found() -> pa.RecordBatch:
-            rows: dict[tuple[int, int], tuple] = {}
+            rows = []
             hits = index.search([words for _, _, words in held]) if held and index.groups else {}
             for (t, item), (score, first, n) in hits.items():
                 if score >= threshold:
-                    rows[t, item] = (held[t][0], ids[item], score, held[t][1] + first, n)
+                    rows += [(held[t][0], same, score, held[t][1] + first, n) for same in ids[item]]
             held.clear()
-            columns = list(zip(*rows.values(), strict=True)) or [()] * 5
+            columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], FOUND)
 
@@ -208,20 +254,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     the document from 0; a repeated item is reported once, at its best match.  Case and
     punctuation don't matter.  Items of fewer than
     five words have no shingle that tells them from common phrases and are never
-    found; null and empty texts match nothing.  Repeated documents or items count
-    once.  Other columns of either table are ignored.
+    found; null and empty texts match nothing.  Repeated documents count once; items
+    with the same words count as one and are all reported.  Other columns of either
+    table are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").toLocalIterator()
-    matches, ids, texts = [], [], []
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"
-    for item, text in chain(items, [(None, None)]):
-        ids.append(item)
-        texts.append(text)
-        if len(ids) == ITEMS_PER_PASS:
-            matches.append(docs.mapInArrow(_finder(ids, texts, threshold), schema))
-            ids, texts = [], []
-    matches.append(docs.mapInArrow(_finder(ids, texts, threshold), schema))
+    items = ((
+        [x.item_id for x in r.ids], r.text, {x.shingle: x.n for x in r.common or ()}
+    ) for r in distinct_items(benchmark).toLocalIterator())
+    blocks = [list(block) for block in batched(items, ITEMS_PER_PASS)] or [[]]
+    matches = [docs.mapInArrow(_finder(block, threshold), schema) for block in blocks]
     found = reduce(DataFrame.unionByName, matches)
     # A document longer than one piece can meet an item where two pieces overlap.
     return found.groupBy("doc_id", "item_id").agg(

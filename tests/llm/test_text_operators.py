@@ -115,6 +115,24 @@ def test_benchmark_items_are_found_with_small_changes_and_only_there(spark):
     assert decontamination.benchmark_matches(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("per_pass", [20_000, 2])
+def test_changed_copies_of_repeated_items_are_found(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", per_pass)
+    rng = random.Random(12)
+    item, intro = sentence(rng, 60), sentence(rng, 40)
+    items = [item, item.upper(), *(f"{intro} {sentence(rng, 20)}" for _ in range(4))]
+
+    def changed(text, at):
+        words = text.split()
+        return " ".join([*words[:at], "changed", *words[at + 1 :]])
+
+    texts = [f"{sentence(rng, 20)} {changed(item, 30)} {sentence(rng, 20)}", changed(items[3], 20)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    found = decontamination.benchmark_matches(frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (0, 1), (1, 3)}
+    assert all(r.similarity == pytest.approx(51 / 61) for r in found if r.doc_id == 0)
+
+
 def test_repeated_passages_go_and_everything_else_stays(spark):
     rng = random.Random(2)
     lines = [sentence(rng, 8) + "." for _ in range(30)]
