@@ -8,22 +8,23 @@ one of the blocks.  The five-word shingles of each candidate then decide, weight
 by how rare they are among all items, so that phrases which many items share
 count little.
 
-Documents stay where they are read: items are a stated query set, sent to the
-tasks in blocks of bounded size.
+Documents stay where they are read: items are stored in blocks of bounded size,
+which the tasks read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.token_files import open_store
 from ledgerline.llm.words import SHINGLE_WORDS, hash_table, mix, shingles, word_hashes
 from ledgerline.session import materialize
 
@@ -190,8 +191,8 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def distinct_items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items: ``ids``, ``text`` and ``common``.
+def item_blocks(benchmark: DataFrame) -> list[str]:
+    """Store the distinct items in Parquet files of about ``ITEMS_PER_PASS`` at most; returns the files.
 
     Items with the same words are one, with all their ids.  ``common`` holds the
     shingles that other items have too and the number of items that have them.
@@ -207,13 +208,16 @@ def distinct_items(benchmark: DataFrame) -> DataFrame:
     held = items.select("words_key", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     common = held.join(counts, "shingle").groupBy("words_key").agg(F.collect_list(F.struct("shingle", "n")).alias("common"))
-    return items.join(common, "words_key", "left").select("ids", "text", "common")
+    blocks = items.join(common, "words_key", "left").select("ids", "text", "common")
+    return sorted(materialize(blocks.repartition(max(1, -(-items.count() // ITEMS_PER_PASS)))).inputFiles())
 
 
-def _finder(items: list, threshold: float):
+def _finder(block: str, threshold: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = [x for x, _, _ in items]
-        index = ItemIndex([text for _, text, _ in items], [common for _, _, common in items])
+        store, path = open_store(block)
+        with store.open_input_file(path) as file:
+            ids, texts, common = (c.to_pylist() for c in pq.read_table(file, columns=["ids", "text", "common"]).columns)
+        index = ItemIndex(texts, [{x["shingle"]: x["n"] for x in shared or ()} for shared in common])
         table = hash_table()
         overlap = 2 * max(index.length, default=0)
         held: list[tuple[object, int, np.ndarray]] = []
@@ -223,7 +227,7 @@ def _finder(items: list, threshold: float):
             hits = index.search([words for _, _, words in held]) if held and index.groups else {}
             for (t, item), (score, first, n) in hits.items():
                 if score >= threshold:
-                    rows += [(held[t][0], same, score, held[t][1] + first, n) for same in ids[item]]
+                    rows += [(held[t][0], same["item_id"], score, held[t][1] + first, n) for same in ids[item]]
             held.clear()
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
@@ -260,11 +264,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"
-    items = ((
-        [x.item_id for x in r.ids], r.text, {x.shingle: x.n for x in r.common or ()}
-    ) for r in distinct_items(benchmark).toLocalIterator())
-    blocks = [list(block) for block in batched(items, ITEMS_PER_PASS)] or [[]]
-    matches = [docs.mapInArrow(_finder(block, threshold), schema) for block in blocks]
+    matches = [docs.mapInArrow(_finder(block, threshold), schema) for block in item_blocks(benchmark)]
     found = reduce(DataFrame.unionByName, matches)
     # A document longer than one piece can meet an item where two pieces overlap.
     return found.groupBy("doc_id", "item_id").agg(
