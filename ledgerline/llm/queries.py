@@ -7,20 +7,24 @@ Tokenizer files are found in the folder that the environment variable
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     decontamination,
+    gray_index,
     licenses,
     line_repeats,
+    merkle,
     near_duplicates,
     site_quality,
     token_files,
     token_lengths,
     toxicity,
     weak_rules,
+    whitening,
     word_bpe,
 )
 from ledgerline.session import scratch_path
@@ -107,3 +111,59 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that every document names, by plain phrases and by notices."""
     return licenses.licence_labels(read_table(spark, tables_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest document linked to it."""
+    found = gray_index.simhash_components(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether each still matches it after some texts lost their capitals.
+
+    The changed copy is made for the audit: documents whose checksum of the doc_id is
+    divisible by 5 have A-Z in lower case.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = documents.select(
+        "doc_id",
+        "source",
+        merkle.leaf_hash([*fields, F.col("text")]).alias("leaf"),
+        F.when(picked, merkle.leaf_hash([*fields, changed])).alias("changed_leaf"),
+    )
+    proved = merkle.merkle_manifest(rows)
+    folded = merkle.fold(F.coalesce("changed_leaf", "leaf"), F.col("steps"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(merkle.siblings(F.col("steps")).cast("binary"), 256).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first eight principal components, scaled to variance 1.
+
+    Entries are taken in steps of 1/1024 above -100000, so that all sums are exact.
+    """
+    table = read_table(spark, tables_dir, "embeddings").withColumn("vector", F.col("embedding").cast("array<double>"))
+    steps = F.transform("vector", lambda c: F.floor(c * 1024) + 100_000)
+    vectors = table.where(whitening.finite(F.col("vector"))).select("vec_id", steps.alias("vector"))
+    fitted = whitening.fit_whitening(vectors, components=8)
+    sums = F.array(*[F.lit(int(s)) for s in fitted.sums]).cast("array<bigint>")
+    apart = F.zip_with("vector", sums, lambda x, s: x * F.lit(fitted.n).cast("bigint") - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: total + d * d)
+    shares = [float(v / fitted.total_variance) if fitted.total_variance else None for v in fitted.variances]
+    explained = F.element_at(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("component")) if shares else F.lit(None)
+    return whitening.whiten(vectors.withColumn("deviation", deviation), fitted).select(
+        "vec_id",
+        "component",
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        explained.cast("double").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
