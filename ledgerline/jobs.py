@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import year_month
-from ledgerline.operators import ingest, quality, reports, star
+from ledgerline.operators import ingest, merchants, quality, reports, star
 from ledgerline.operators import requests as requests_op
+from ledgerline.operators.positions import running_total
 from ledgerline.plans import dashboard, warehouse
-from ledgerline.session import materialize, scratch_path, scratch_scope
+from ledgerline.session import materialize, report_errors, scratch_path, scratch_scope
 from ledgerline.sources.statement_csv import read_statements
 from ledgerline.sources.tables import (
     default_category_master,
@@ -50,16 +51,16 @@ def _clean_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.clean_ledger_with_arrival(_raw(spark, tables_dir), _files(spark, tables_dir))
 
 
-def _stored_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows with arrival times, derived from statement lines checked once into a stored copy."""
-    checked = materialize(ingest.checked_lines(_raw(spark, tables_dir)))
-    return ingest.clean_from(checked, _files(spark, tables_dir))
+def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows with their transaction ids."""
+    raw = _raw(spark, tables_dir)
+    blocks = materialize(ingest.line_blocks(raw))
+    return ingest.numbered_ledger(raw, blocks, ingest.block_verdicts(blocks, _files(spark, tables_dir)))
 
 
 def build_star(spark: SparkSession, tables_dir: str) -> star.StarSchema:
     """The three warehouse tables built from the folder's statements and master."""
-    clean = _stored_clean(spark, tables_dir)
-    return star.star_schema(clean, read_category_master(spark, tables_dir), materialized=True)
+    return star.star_schema(_numbered(spark, tables_dir), read_category_master(spark, tables_dir))
 
 
 def report_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions 1..N of clean rows in source order."""
-    return star.transaction_ids(_stored_clean(spark, tables_dir))
+    return _numbered(spark, tables_dir).select("src_file", "src_line", "transaction_id")
 
 
 def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,8 +299,10 @@ def _request_inputs(spark: SparkSession, tables_dir: str):
 
 def request_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's resolved date range and whether it is valid."""
-    _, bounds, reqs = _request_report_inputs(spark, tables_dir)
-    return requests_op.request_ranges(reqs, bounds)
+    bounds = requests_op.collect_bounds(_clean(spark, tables_dir, ("date",)).withColumnRenamed("date", "date_id"))
+    ranges = requests_op.request_ranges(read_report_requests(spark, tables_dir), bounds)
+    report_errors(requests_op.request_errors(ranges), "requests whose start is after their end")
+    return ranges
 
 
 def request_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,14 +379,59 @@ def load_into(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     )
 
 
-def load_csv_folder(spark: SparkSession, csv_dir: str, root: str, multiline: bool = False) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, csv_dir: str, root: str, multiline: bool = False, master: DataFrame | None = None
+) -> DataFrame:
     """Full refresh of the warehouse under ``root`` from a folder of statement CSV files.
 
-    Uses the built-in categories.  Cells may hold line breaks if ``multiline`` is set.
+    Uses the built-in categories unless ``master`` is given.  Cells may hold line breaks
+    if ``multiline`` is set.
     """
     with scratch_scope(spark, "statements"):
         raw, files = read_statements(spark, csv_dir, multiline)
-        return warehouse.load_warehouse(warehouse.Warehouse(spark, root), raw, files, default_category_master(spark))
+        master = default_category_master(spark) if master is None else master
+        return warehouse.load_warehouse(warehouse.Warehouse(spark, root), materialize(raw), materialize(files), master)
+
+
+def summary_values(wh: warehouse.Warehouse) -> DataFrame:
+    """All values of the three published summary views, one per row: view_name, item, metric, value.
+
+    ``item`` is the month or the category name, or All for the KPIs.
+    """
+    items = {"vw_kpi_summary": F.lit("All"), "vw_monthly_summary": F.col("month"), "vw_spending_by_category": F.col("category_name")}
+    wh.register_views()
+    found = None
+    for view, item in items.items():
+        table = wh.spark.table(view)
+        metrics = [c for c in table.columns if c not in ("month", "category_name")]
+        values = F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("decimal(23,2)").alias("value")) for c in metrics]))
+        rows = table.select(F.lit(view).alias("view_name"), item.alias("item"), values)
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> warehouse.Warehouse:
+    """A warehouse in a fresh folder under the checkpoint folder, loaded from the folder's statements."""
+    root = scratch_path(spark, "warehouse")
+    load_into(spark, tables_dir, root)
+    return warehouse.Warehouse(spark, root)
+
+
+def request_previous_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's KPIs and those of the equally long period before, from the stored daily totals."""
+    ctx = loaded_warehouse(spark, tables_dir).request_context()
+    reqs = read_report_requests(spark, tables_dir)
+    errors = requests_op.request_errors(requests_op.request_ranges(reqs, ctx.bounds))
+    report_errors(errors, "requests whose start is after their end")
+    return requests_op.request_previous_period(ctx, reqs)
+
+
+def statement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every delivered line of each file is stored or quarantined, after a full load."""
+    wh = loaded_warehouse(spark, tables_dir)
+    found = materialize(warehouse.reconcile(wh, _raw(spark, tables_dir), _files(spark, tables_dir)))
+    report_errors(found.filter("NOT balanced"), "statement files that do not balance")
+    return found
 
 
 def run_pipeline(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
@@ -499,3 +547,42 @@ def category_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spending_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category spending against its previous three months, flagging rises over 25%."""
     return reports.spending_trend(report_facts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Merchants and balances
+# ---------------------------------------------------------------------------
+
+
+def merchant_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total debit spending per merchant, payment references left out."""
+    return merchants.merchant_spending(_clean(spark, tables_dir, ("date", "description", "amount", "type")))
+
+
+def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that come once a month, with how long each has run."""
+    return merchants.recurring_payments(_clean(spark, tables_dir, ("date", "description", "amount", "type")))
+
+
+def category_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for every row without one, from the same merchant's other rows."""
+    return merchants.category_suggestions(_clean(spark, tables_dir, ("description", "category")))
+
+
+def duplicate_charge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debits that bank statements or payment app exports list again on nearby days."""
+    fields = ("date", "description", "amount", "type")
+    wallet = read_ledger_raw(spark, tables_dir, "wallet_raw"), read_ledger_files(spark, tables_dir, "wallet_files")
+    both = _clean(spark, tables_dir, fields).unionByName(ingest.ledger_extract(*wallet, fields))
+    return merchants.charges_in_other_files(materialize(both))
+
+
+def running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The balance after every transaction, by date and then transaction id."""
+    amount = F.abs("amount").cast("decimal(12,2)")
+    changes = _numbered(spark, tables_dir).select(
+        "transaction_id", F.col("date").alias("date_id"), F.when(F.col("type") == "credit", amount).otherwise(-amount).cast("decimal(12,2)").alias("change")
+    )
+    order = ["date_id", "transaction_id"]
+    balances = running_total(changes, order, "change", "balance")
+    return balances.select(*order[::-1], "change", F.col("balance").cast("decimal(23,2)")).orderBy(*order)

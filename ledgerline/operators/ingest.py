@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -27,6 +27,7 @@ from ledgerline.functions import (
     parse_statement_date,
     unicode_trim,
 )
+from ledgerline.operators.positions import running_total
 from ledgerline.schemas import REQUIRED_COLUMNS, UNKNOWN_CATEGORY, VALID_TYPES
 
 LINE_KEY = ["src_file", "src_line"]
@@ -179,6 +180,58 @@ def file_verdicts(raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def line_blocks(raw: DataFrame) -> DataFrame:
+    """Deliveries, distinct lines and faults per file and block of 32,768 line numbers.
+
+    Line numbers are marked in a bitmap, so repeated deliveries count once without
+    shuffling the lines, and a file of any size is counted by many tasks.
+
+    Columns: src_file, block, deliveries, lines, bad.
+    """
+    keyed = raw.filter(F.col("src_file").isNotNull() & F.col("src_line").isNotNull())
+    return with_line_checks(keyed).groupBy("src_file", F.bitmap_bucket_number("src_line").alias("block")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("src_line"))).alias("lines"),
+        F.max(_any_bad()).alias("bad"),
+    )
+
+
+def block_verdicts(blocks: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file: arrival, missing header columns and whether it is accepted, from its line blocks."""
+    failing = blocks.groupBy("src_file").agg(F.max("bad").alias("_bad"))
+    heads = files.select("src_file", "received_at", missing_required(header_names(F.col("header"))).alias("missing_columns"))
+    passes = (F.size("missing_columns") == 0) & ~F.coalesce(F.col("_bad"), F.lit(False))
+    return heads.join(failing, "src_file", "left").select("src_file", "received_at", "missing_columns", passes.alias("accepted"))
+
+
+def numbered_ledger(raw: DataFrame, blocks: DataFrame, verdicts: DataFrame, after: int = 0) -> DataFrame:
+    """The clean ledger with ``transaction_id``, counted on from ``after`` in source order.
+
+    Files are ordered by arrival and name, lines by number.  Every block of an accepted
+    file has a range of ids that starts where the blocks before it end; a line's id is
+    its place within its block.  So no sort over all lines is needed, and a line gets
+    the same id whenever a task runs again.  ``no_category`` and ``no_note`` tell which
+    cells were missing.
+    """
+    accepted = blocks.join(verdicts.filter("accepted").select("src_file", "received_at"), "src_file")
+    ranges = running_total(accepted, ["received_at", "src_file", "block"], "lines", "_last")
+    ranges = ranges.select("src_file", "block", (F.col("_last") - F.col("lines") + F.lit(after)).alias("_before"))
+    cells = raw.withColumns({"no_category": F.col("category").isNull(), "no_note": F.col("note").isNull()})
+    lines = distinct_lines(cells, (*LEDGER_FIELDS, "no_category", "no_note"))
+    place = F.row_number().over(Window.partitionBy("src_file", "block").orderBy("src_line"))
+    return (
+        lines.withColumn("block", F.bitmap_bucket_number("src_line"))
+        .join(ranges, ["src_file", "block"])
+        .select(*clean_columns(), "no_category", "no_note", (F.col("_before") + place).cast("bigint").alias("transaction_id"))
+    )
+
+
+def quarantined_lines(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Lines of files that ``verdicts`` reject, as ``rejected_lines`` gives them."""
+    rejected = verdicts.filter(~F.col("accepted")).select("src_file", "missing_columns")
+    return _quarantine(checked_lines(raw.join(rejected.select("src_file"), "src_file", "left_semi")).join(rejected, "src_file"))
+
+
 def accepted_lines(raw: DataFrame, files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct raw lines of accepted files, with the file's ``received_at``.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
 
+_PART = "__ll_part"
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -68,3 +69,25 @@ def number_rows(
         )
         .drop("__ll_part", "__ll_offset", "__ll_pos")
     )
+
+
+def running_total(df: DataFrame, order: list[Column | str], value: str, total: str, partitions: int | None = None) -> DataFrame:
+    """Return ``df`` with ``total``, the sum of ``value`` over this row and all before it in ``order``.
+
+    Nulls count as 0.  A global window would send every row to one task.  Here each
+    range partition adds up its own rows and then adds the sums of the partitions
+    before it (one row per partition).  ``order`` should be unique per row.
+    """
+    keys = [F.col(c) if isinstance(c, str) else c for c in order]
+    n = _partitions(df, partitions)
+    tagged = materialize(df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
+    added = F.coalesce(F.col(value), F.lit(0))
+    sums = tagged.groupBy(_PART).agg(F.sum(added).alias("__ll_sum"))
+    before = F.sum("__ll_sum").over(Window.orderBy(_PART)) - F.col("__ll_sum")
+    own = F.sum(added).over(Window.partitionBy(_PART).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        tagged.withColumn(total, own)
+        .join(F.broadcast(sums.select(_PART, before.alias("__ll_before"))), _PART)
+        .withColumn(total, F.col(total) + F.col("__ll_before"))
+        .drop(_PART, "__ll_before")
+    )

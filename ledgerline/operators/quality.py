@@ -105,6 +105,43 @@ def constraint_checks(dim_cat: DataFrame, dim_dt: DataFrame, fact: DataFrame) ->
     return out
 
 
+def load_checks(dim_cat: DataFrame, dim_dt: DataFrame, totals: DataFrame, facts: DataFrame) -> DataFrame:
+    """Key, not-null and reference checks of a load, with one pass over the stored facts.
+
+    ``totals`` has the number of facts (``txns``) per date and category name, which
+    shows every key the facts refer to.  Transaction ids are marked in bitmaps of
+    32,768 ids, so that repeated ones are counted without shuffling the ids.
+
+    Columns: table_name, check_name, violations.
+    """
+    named = totals.groupBy("date_id", "category_name").agg(F.sum("txns").alias("txns"))
+    ids = facts.groupBy(F.bitmap_bucket_number("transaction_id").alias("_block")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("transaction_id"))).alias("_ids"),
+    )
+    n = F.coalesce(F.sum("txns"), F.lit(0)).cast("bigint").alias("v")
+    repeated = F.coalesce(F.sum(F.when(F.col("_block").isNull(), F.lit(0)).otherwise(F.col("_n") - F.col("_ids"))), F.lit(0))
+    missing = F.coalesce(F.sum(F.when(F.col("_block").isNull(), F.col("_n"))), F.lit(0))
+    found = ids.agg(repeated.cast("bigint").alias("repeated"), missing.cast("bigint").alias("missing"))
+    fact_keys = F.inline(F.array(*[
+        F.struct(F.lit("fact_transactions").alias("table_name"), F.lit(check).alias("check_name"), F.col(c).alias("violations"))
+        for check, c in (("duplicate_key", "repeated"), ("null_key", "missing"))
+    ]))
+    parts = [
+        ("dim_category", "duplicate_key", _duplicate_rows(dim_cat, "category_id")),
+        ("dim_category", "duplicate_name", _duplicate_rows(dim_cat, "category_name")),
+        ("dim_category", "null_value", _count_where(dim_cat, F.greatest(*[F.col(c).isNull() for c in dim_cat.columns]))),
+        ("dim_date", "duplicate_key", _duplicate_rows(dim_dt, "date_id")),
+        ("dim_date", "null_key", _count_where(dim_dt, F.col("date_id").isNull())),
+        ("fact_transactions", "unknown_date", named.join(dim_dt, "date_id", "left_anti").agg(n)),
+        ("fact_transactions", "unknown_category", named.join(dim_cat, "category_name", "left_anti").agg(n)),
+    ]
+    out = found.select(fact_keys)
+    for table, check, df in parts:
+        out = out.unionByName(df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.col("v").alias("violations")))
+    return out
+
+
 class ConstraintViolation(ValueError):
     """Raised when a warehouse table would break a key, not-null or reference rule."""
 

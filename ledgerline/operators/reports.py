@@ -21,6 +21,7 @@ from ledgerline.functions import (
     display_date,
     month_label,
     net,
+    resum,
     signed_currency_text,
     total_expenses,
     total_income,
@@ -43,6 +44,30 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def kpis_of_totals(totals: DataFrame) -> DataFrame:
+    """``kpi_summary`` from daily totals (``requests.daily_partials``)."""
+    return totals.agg(
+        resum("income").alias("total_income"), resum("expenses").alias("total_expenses"), F.sum("txns").alias("txns")
+    ).select(
+        "total_income",
+        "total_expenses",
+        net("total_income", "total_expenses").alias("net_savings"),
+        F.coalesce("txns", F.lit(0)).cast("bigint").alias("total_transactions"),
+    )
+
+
+def months_of_totals(totals: DataFrame) -> DataFrame:
+    """``monthly_summary`` from daily totals."""
+    months = totals.groupBy(year_month("date_id").alias("month"))
+    sums = months.agg(resum("income").alias("total_income"), resum("expenses").alias("total_expenses"))
+    return sums.withColumn("net_savings", net("total_income", "total_expenses")).orderBy("month")
+
+
+def spending_of_totals(totals: DataFrame) -> DataFrame:
+    """``spending_by_category`` from daily totals."""
+    return _spend_order(totals.filter("debits > 0").groupBy("category_name").agg(resum("spent").alias("total_spent")))
+
+
 def monthly_totals(fact: DataFrame) -> DataFrame:
     """Income and expenses per ``yyyy-MM`` month (unordered)."""
     return fact.groupBy(year_month("date_id").alias("month")).agg(

@@ -83,6 +83,17 @@ def daily_partials(facts: DataFrame) -> DataFrame:
     )
 
 
+def named_totals(facts: DataFrame) -> DataFrame:
+    """Daily partials of stored facts per category name, without its type."""
+    return daily_partials(facts.withColumn("category_type", F.lit(None).cast("string"))).drop("category_type")
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Daily partials of several loads added up."""
+    sums = [F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in ("income", "expenses", "txns", "spent", "debits")]
+    return totals.groupBy("date_id", "category_name").agg(*sums)
+
+
 @dataclass
 class RequestContext:
     """Materialized daily partials of the facts and the facts' date bounds."""
@@ -184,24 +195,82 @@ def _segment_totals(ctx: RequestContext, valid: DataFrame) -> DataFrame:
     return from_months.unionByName(from_days)
 
 
+def running_days(ctx: RequestContext) -> DataFrame:
+    """Totals of all facts up to and including each day, from the day before the first fact to the last.
+
+    The totals of any range are the difference of two such rows.  Every calendar day has
+    a row, so that ranges may start and end on days without facts.  ``n_income`` and
+    ``n_expenses`` count the days whose total isn't null: a sum is null without any.
+    The window runs over days, whose number the calendar bounds.
+    """
+    span = ctx.partials.agg(F.date_sub(F.min("date_id"), 1).alias("lo"), F.max("date_id").alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date_id"))
+    daily = ctx.partials.groupBy("date_id").agg(*_resummed())
+    upto = Window.orderBy("date_id").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(daily, "date_id", "left").select(
+        "date_id",
+        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).cast(TOTAL_TYPE).alias(c) for c in ("income", "expenses")],
+        *[F.count(c).over(upto).alias(f"n_{c}") for c in ("income", "expenses")],
+        F.coalesce(F.sum("txns").over(upto), F.lit(0)).cast("bigint").alias("txns"),
+    )
+
+
+def with_range_totals(ranges: DataFrame, ctx: RequestContext, days: DataFrame, start: str, end: str, prefix: str = "") -> DataFrame:
+    """``ranges`` with income, expenses, savings and txns between two of its dates: two lookups each."""
+    b = ctx.bounds
+    before_all = b.mn - dt.timedelta(days=1) if b.mn else None
+
+    def lookup(side: str) -> DataFrame:
+        return _bounded(days.select(*[F.col(c).alias(f"_{side}_{c}") for c in days.columns]), b.days + 1)
+
+    def within(day: Column) -> Column:
+        return F.greatest(F.least(day, _lit_date(b.mx)), _lit_date(before_all))
+
+    found = ranges.join(lookup("to"), within(F.col(end)) == F.col("_to_date_id"), "left").join(
+        lookup("from"), within(F.date_sub(start, 1)) == F.col("_from_date_id"), "left"
+    )
+
+    def difference(c: str) -> Column:
+        return F.col(f"_to_{c}") - F.col(f"_from_{c}")
+
+    sums = {f"{prefix}{c}": F.when(difference(f"n_{c}") > 0, difference(c)).cast(TOTAL_TYPE) for c in ("income", "expenses")}
+    return (
+        found.withColumns(sums | {f"{prefix}txns": F.coalesce(difference("txns"), F.lit(0)).cast("bigint")})
+        .withColumn(f"{prefix}savings", net(f"{prefix}income", f"{prefix}expenses"))
+        .select(*ranges.columns, *[prefix + c for c in ("income", "expenses", "savings", "txns")])
+    )
+
+
 def request_kpis(ctx: RequestContext, requests: DataFrame) -> DataFrame:
     """Income, expenses, savings, count and flags for each valid request's range."""
-    valid = _valid_requests(requests, ctx.bounds)
-    per_request = _segment_totals(ctx, valid).groupBy("request_id").agg(*_resummed())
+    valid = _resolved(requests, ctx.bounds).filter("valid").select("request_id", "start_date", "end_date")
     return (
-        valid.select("request_id")
-        .join(per_request, "request_id", "left")
-        .select(
-            "request_id",
-            F.col("income").cast(TOTAL_TYPE).alias("income"),
-            F.col("expenses").cast(TOTAL_TYPE).alias("expenses"),
-            net("income", "expenses").alias("savings"),
-            F.coalesce(F.col("txns"), F.lit(0)).cast("bigint").alias("txns"),
-        )
+        with_range_totals(valid, ctx, running_days(ctx), "start_date", "end_date")
+        .drop("start_date", "end_date")
         .select("*", *flag_columns("income", "savings", "txns"))
     )
 
 
+def request_previous_period(ctx: RequestContext, requests: DataFrame) -> DataFrame:
+    """Each valid request's KPIs beside those of the equally long period just before its range."""
+    valid = _resolved(requests, ctx.bounds).filter("valid").select(
+        "request_id",
+        "start_date",
+        "end_date",
+        F.expr("date_sub(start_date, datediff(end_date, start_date) + 1)").alias("prev_start"),
+        F.date_sub("start_date", 1).alias("prev_end"),
+    )
+    days = materialize(running_days(ctx))
+    both = with_range_totals(valid, ctx, days, "start_date", "end_date")
+    both = with_range_totals(both, ctx, days, "prev_start", "prev_end", "prev_")
+
+    def change(c: str) -> Column:
+        rise = (F.col(c) - F.col(f"prev_{c}")).cast("double") * 100
+        return F.when(F.col(f"prev_{c}") != 0, rise / F.col(f"prev_{c}").cast("double")).alias(f"{c}_change_pct")
+
+    return both.drop("start_date", "end_date", "prev_start", "prev_end").select("*", change("income"), change("expenses"))
+
+
 def request_kpi_display(kpis: DataFrame) -> DataFrame:
     """KPI card text for requests with facts in range."""
     return kpis.filter(F.col("txns") > 0).select(

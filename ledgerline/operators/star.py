@@ -7,13 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import month_name, weekday_name
+from ledgerline.functions import month_name, weekday_name, year_month
 from ledgerline.operators.joins import broadcast_limit, checked_broadcast
 from ledgerline.operators.positions import number_rows
 from ledgerline.session import materialize
 
-FACT_COLUMNS = ["transaction_id", "date_id", "category_id", "description", "amount", "transaction_type"]
-
 
 def category_classification(clean: DataFrame, master: DataFrame) -> DataFrame:
     """Each distinct clean category with the master's type, or expense when unlisted.
@@ -116,6 +114,23 @@ def ledger_facts(clean: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def stored_facts(numbered: DataFrame) -> DataFrame:
+    """Numbered clean rows as the warehouse stores them; columns it doesn't store stay for counting."""
+    return numbered.select(
+        "transaction_id",
+        F.col("date").alias("date_id"),
+        F.col("category").alias("category_name"),
+        "description",
+        F.abs("amount").cast("decimal(12,2)").alias("amount"),
+        F.col("type").alias("transaction_type"),
+        "src_file",
+        "src_line",
+        year_month("date").alias("ym"),
+        "no_category",
+        "no_note",
+    )
+
+
 def fact_with_category_names(fact: DataFrame, dim_cat: DataFrame) -> DataFrame:
     """Facts with their category's name and type, the join every category report reads."""
     return fact.join(checked_broadcast(dim_cat), "category_id", "inner").select(
@@ -145,17 +160,15 @@ class StarSchema:
         }
 
 
-def star_schema(clean_with_arrival: DataFrame, master: DataFrame, materialized: bool = False) -> StarSchema:
+def star_schema(clean: DataFrame, master: DataFrame, materialized: bool = False) -> StarSchema:
     """Build all three tables over one materialized clean ledger.
 
     The clean ledger is written to the checkpoint folder once, so statement
-    lines are parsed and validated only once; the range sampling of the
-    numbering, both dimensions and the facts all read that copy.  Pass
-    ``materialized=True`` when the input is already a cheap read of stored
-    rows (such as clean rows derived from materialized checked lines).
+    lines are parsed and validated only once; both dimensions and the facts read that
+    copy.  Rows are numbered unless they have a ``transaction_id`` already.  Pass
+    ``materialized=True`` when the input is already a cheap read of stored rows.
     """
-    clean = clean_with_arrival if materialized else materialize(clean_with_arrival)
+    clean = clean if materialized else materialize(clean)
+    numbered = clean if "transaction_id" in clean.columns else number_transactions(clean)
     cats = dim_category(clean, master)
-    dates = dim_date(clean)
-    facts = fact_transactions(number_transactions(clean), cats)
-    return StarSchema(cats, dates, facts)
+    return StarSchema(cats, dim_date(clean), fact_transactions(numbered, cats))

@@ -1,44 +1,49 @@
 """Warehouse storage: full refresh, append and SQL over the loaded tables.
 
-The warehouse is a folder of load versions.  Each load writes
-``dim_category``, ``dim_date``, ``fact_transactions`` (partitioned by month,
-sorted by date within files) and the quarantined ``rejected_lines`` into a new
-version folder, then writes a completion marker.  Readers always open the
-newest completed version, so:
-
-* a load stopped part way leaves an unmarked folder that nobody reads, and a
-  rerun publishes a complete new version (no mix of old and new rows);
-* checks run before anything is written, so a failing load changes nothing;
-* an append can rewrite facts (category ids are positional and shift when a
-  new name sorts before old ones) while readers keep the previous version.
-
-Older versions are left in place for the operator to remove; loads never
-delete anything.  All file access goes through Hadoop's FileSystem API, so the
-root may be on any storage Spark can write.
+The warehouse is a folder of versions.  A load writes its facts, once, into a folder of
+its own under ``facts``, checks them there, writes the dimensions, daily totals and the
+quarantined ``rejected_lines`` of its version, and then publishes the version with a
+completion marker.  Readers open the newest published version, so a load that fails a check or is stopped part way
+is never read, and running it again publishes a complete version.
+
+Stored facts name their category and the statement line they come from.  The positional
+``category_id`` is looked up when facts are read, so an append writes new facts only: its
+version lists the versions whose facts it goes on using (``fact_versions``).
+
+Loads never delete anything.  Older versions may be removed, and the facts of those that
+the newest one doesn't list.
+All file access goes through Hadoop's FileSystem API, so the root may be on any storage
+Spark can write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ledgerline.functions import year_month
-from ledgerline.operators import ingest, quality, reports, star
+from ledgerline.functions import CREDIT, DEBIT, TOTAL_TYPE, expense_term, income_term
+from ledgerline.operators import ingest, quality, reports, requests, star
+from ledgerline.operators.filters import filter_date_range
 from ledgerline.operators.joins import checked_broadcast
-from ledgerline.operators.positions import number_rows
-from ledgerline.schemas import WAREHOUSE_SCHEMAS
+from ledgerline.schemas import STORED_FACTS, WAREHOUSE_SCHEMAS
 from ledgerline.session import materialize, scratch_scope
 
 TABLES = ("dim_category", "dim_date", "fact_transactions")
+FACTS = "facts"
+FACT_VERSIONS = "fact_versions"
+DAILY_TOTALS = "daily_totals"
+LOAD_COUNTS = "load_counts"
 QUARANTINE = "rejected_lines"
 LOADED = "loaded_files"
 MARKER = "_LOAD_COMPLETE"
 
+log = logging.getLogger(__name__)
+
 
 class AppendRejected(ValueError):
     """Raised when an append would repeat a loaded file or an existing transaction id."""
@@ -54,6 +59,12 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _read_facts(spark: SparkSession, root: str, versions: list[str]) -> DataFrame:
+    folder = _join(root, FACTS)
+    paths = [_join(folder, f"load={v}") for v in versions]
+    return spark.read.schema(STORED_FACTS).option("basePath", folder).parquet(*paths)
+
+
 @dataclass
 class WarehouseVersion:
     """One load being written; invisible to readers until ``commit``."""
@@ -61,20 +72,18 @@ class WarehouseVersion:
     spark: SparkSession
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
     def write(self, name: str, df: DataFrame) -> None:
-        out = _join(self.path, name)
-        if name == "fact_transactions":
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (
-                df.withColumn("ym", year_month("date_id"))
-                .repartitionByRange(n, "date_id", "transaction_id")  # one busy date may fill several files
-                .sortWithinPartitions("date_id")
-                .write.mode("errorifexists")
-                .partitionBy("ym")
-                .parquet(out)
-            )
-        else:
-            df.write.mode("errorifexists").parquet(out)
+        df.write.mode("errorifexists").parquet(_join(self.path, name))
+
+    def write_facts(self, facts: DataFrame) -> DataFrame:
+        """Store facts by month and read them back."""
+        root = self.path.rsplit("/", 1)[0]
+        facts.write.mode("errorifexists").partitionBy("ym").parquet(_join(root, FACTS, f"load={self.name}"))
+        return _read_facts(self.spark, root, [self.name])
 
     def commit(self) -> None:
         p, fs = _fs(self.spark, _join(self.path, MARKER))
@@ -101,9 +110,12 @@ class Warehouse:
                     done.append(name)
         return sorted(done)
 
-    def current(self) -> str | None:
-        v = self.versions()
-        return v[-1] if v else None
+    def current(self) -> str:
+        """The newest completed version."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"no completed load under {self.root}")
+        return versions[-1]
 
     def new_version(self) -> WarehouseVersion:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -111,48 +123,51 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Read a table of the newest completed load."""
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"no completed load under {self.root}")
-        path = _join(self.root, version, name)
-        if name in WAREHOUSE_SCHEMAS:
-            return self._read_known(path, name).select(*[f.name for f in WAREHOUSE_SCHEMAS[name].fields])
-        return self.spark.read.parquet(path)
-
-    def _read_known(self, path: str, name: str) -> DataFrame:
-        """Read a warehouse table with its declared schema, so an empty table reads as empty."""
-        schema = WAREHOUSE_SCHEMAS[name]
         if name == "fact_transactions":
-            schema = T.StructType([*schema.fields, T.StructField("ym", T.StringType())])
-        return self.spark.read.schema(schema).parquet(path)
+            return self._with_category_ids(self.facts()).select(WAREHOUSE_SCHEMAS[name].names)
+        reader = self.spark.read.schema(WAREHOUSE_SCHEMAS[name]) if name in WAREHOUSE_SCHEMAS else self.spark.read
+        return reader.parquet(_join(self.root, self.current(), name))
+
+    def fact_versions(self) -> list[str]:
+        """The versions whose facts make up the newest one."""
+        return [r["version"] for r in self.table(FACT_VERSIONS).collect()]  # one row per load since the last refresh
+
+    def facts(self) -> DataFrame:
+        """Stored facts with their category's name, their statement line and month (``ym``)."""
+        return _read_facts(self.spark, self.root, self.fact_versions())
+
+    def _with_category_ids(self, facts: DataFrame) -> DataFrame:
+        return facts.join(checked_broadcast(self.table("dim_category").select("category_id", "category_name")), "category_name", "left")
 
     def facts_between(self, start, end) -> DataFrame:
         """Facts of a date range, read with month-partition pruning (``ym`` kept)."""
-        from ledgerline.operators.filters import filter_date_range
+        found = filter_date_range(self.facts(), start, end)
+        return self._with_category_ids(found).select(*WAREHOUSE_SCHEMAS["fact_transactions"].names, "ym")
 
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"no completed load under {self.root}")
-        return filter_date_range(self._read_known(_join(self.root, version, "fact_transactions"), "fact_transactions"), start, end)
+    def request_context(self) -> requests.RequestContext:
+        """What the request reports need, from the stored daily totals alone."""
+        types = checked_broadcast(self.table("dim_category").select("category_name", "category_type"))
+        totals = self.table(DAILY_TOTALS)
+        return requests.RequestContext(totals.join(types, "category_name"), requests.collect_bounds(totals))
 
     def row_counts(self) -> DataFrame:
         """Rows held by each table of the newest load."""
-        parts = [self.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(t).alias("table_name"), F.col("row_count").cast("bigint")) for t in TABLES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        counted = [self.table(t).agg(F.count(F.lit(1)).alias("n")) for t in ("dim_category", "dim_date")]
+        counted.append(self.table(DAILY_TOTALS).agg(F.coalesce(F.sum("txns"), F.lit(0)).alias("n")))
+        parts = [df.select(F.lit(t).alias("table_name"), F.col("n").cast("bigint").alias("row_count")) for t, df in zip(TABLES, counted, strict=True)]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     def register_views(self) -> None:
-        """Publish the three tables and the three report views as temporary views."""
+        """Publish the three tables and the three report views as temporary views.
+
+        The report views add up the stored daily totals instead of reading facts.
+        """
         for t in TABLES:
             self.table(t).createOrReplaceTempView(t)
-        fact = self.table("fact_transactions")
-        named = star.fact_with_category_names(fact, self.table("dim_category"))
-        reports.kpi_summary(fact).createOrReplaceTempView("vw_kpi_summary")
-        reports.monthly_summary(fact).createOrReplaceTempView("vw_monthly_summary")
-        reports.spending_by_category(named).createOrReplaceTempView("vw_spending_by_category")
+        totals = self.table(DAILY_TOTALS)
+        reports.kpis_of_totals(totals).createOrReplaceTempView("vw_kpi_summary")
+        reports.months_of_totals(totals).createOrReplaceTempView("vw_monthly_summary")
+        reports.spending_of_totals(totals).createOrReplaceTempView("vw_spending_by_category")
 
     def sql(self, query: str, **args) -> DataFrame:
         """Run caller-supplied Spark SQL over the tables and views; values bind as named args."""
@@ -160,30 +175,65 @@ class Warehouse:
         return self.spark.sql(query, args=args or None)
 
 
-def _publish(wh: Warehouse, s: star.StarSchema, rejected: DataFrame, loaded: DataFrame) -> None:
-    quality.assert_constraints(quality.constraint_checks(s.dim_category, s.dim_date, s.fact_transactions))
-    version = wh.new_version()
-    for name, df in s.tables().items():
-        version.write(name, df)
-    version.write(QUARANTINE, rejected)
-    version.write(LOADED, loaded.select("src_file"))
+def _count_columns() -> dict[str, Column]:
+    """What is counted while facts are written: rows per type, missing cells and money."""
+    missing = {"description": F.col("description").isNull(), "amount": F.col("amount").isNull()}
+    missing |= {"category": F.col("no_category"), "note": F.col("no_note")}
+    zero = F.lit(0).cast("decimal(22,2)")
+    return {
+        "rows": F.count(F.lit(1)),
+        **{f"{t} rows": F.count_if(F.col("transaction_type") == t) for t in (CREDIT, DEBIT)},
+        **{f"rows without {c}": F.count_if(cond) for c, cond in missing.items()},
+        "income": F.coalesce(F.sum(income_term()), zero),
+        "expenses": F.coalesce(F.sum(expense_term()), zero),
+    }
+
+
+def _load_facts(version: WarehouseVersion, raw: DataFrame, files: DataFrame, after: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Write the facts of accepted files into ``version``; the facts as stored and the verdicts.
+
+    The rebalance hint gathers each month and lets adaptive execution split a busy one.
+    Rows are counted in the task that writes them, after the last shuffle, so a task
+    that runs again after a lost executor doesn't count twice.
+    """
+    blocks = materialize(ingest.line_blocks(raw))
+    verdicts = materialize(ingest.block_verdicts(blocks, files))
+    clean = ingest.numbered_ledger(raw, blocks, verdicts, after)
+    observed = Observation()
+    facts = star.stored_facts(clean).hint("rebalance", "ym").sortWithinPartitions("ym", "date_id")
+    facts = facts.observe(observed, *[c.alias(name) for name, c in _count_columns().items()])
+    stored = version.write_facts(facts.select(STORED_FACTS.names))
+    counts = [(name, str(observed.get[name] or 0)) for name in _count_columns()]
+    log.info("loaded %s", ", ".join(f"{name}: {value}" for name, value in counts))
+    version.write(LOAD_COUNTS, version.spark.createDataFrame(counts, "measure string, value string"))
+    return stored, verdicts
+
+
+def _publish(version: WarehouseVersion, new: DataFrame, totals: DataFrame, master: DataFrame, fact_versions: list[str]) -> None:
+    """Build the dimensions over ``totals``, check them and the ``new`` facts, and publish the version."""
+    version.write(DAILY_TOTALS, totals)
+    totals = version.spark.read.schema(totals.schema).parquet(_join(version.path, DAILY_TOTALS))
+    cats = materialize(star.dim_category(totals.select(F.col("category_name").alias("category")), master))
+    dates = materialize(star.dim_date(totals.select(F.col("date_id").alias("date"))))
+    quality.assert_constraints(quality.load_checks(cats, dates, totals, new))
+    version.write("dim_category", cats)
+    version.write("dim_date", dates)
+    version.write(FACT_VERSIONS, version.spark.createDataFrame([(v,) for v in fact_versions], "version string"))
     version.commit()
 
 
-def load_warehouse(
-    wh: Warehouse, raw: DataFrame, files: DataFrame, master: DataFrame
-) -> DataFrame:
-    """Full refresh from statements: validate, model, check, write, publish views.
+def load_warehouse(wh: Warehouse, raw: DataFrame, files: DataFrame, master: DataFrame) -> DataFrame:
+    """Full refresh from statements: validate, write, check, publish.
 
-    Statement lines are scanned, deduplicated and checked once; the verdicts,
-    the clean ledger and the quarantine all read that stored copy.  Returns
-    the row count of each written table.
+    Statement lines are read three times (verdicts, facts, quarantine) and stored facts
+    twice (daily totals, checks).  Returns the row count of each table.
     """
     with scratch_scope(wh.spark, "load"):
-        checked = materialize(ingest.checked_lines(raw))
-        s = star.star_schema(ingest.clean_from(checked, files), master, materialized=True)
-        loaded = ingest.acceptance_of(checked, files).filter("accepted")
-        _publish(wh, s, ingest.rejected_from(checked, files), loaded)
+        version = wh.new_version()
+        facts, verdicts = _load_facts(version, raw, files)
+        version.write(QUARANTINE, ingest.quarantined_lines(raw, verdicts))
+        version.write(LOADED, verdicts.filter("accepted").select("src_file"))
+        _publish(version, facts, requests.named_totals(facts), master, [version.name])
     wh.register_views()
     return wh.row_counts()
 
@@ -194,64 +244,62 @@ def append_files(
     new_files: DataFrame,
     master: DataFrame,
     first_id: int | None = None,
+    skip_loaded: bool = False,
 ) -> DataFrame:
     """Append accepted lines of ``new_files`` to the loaded warehouse.
 
-    New facts take ids after the current maximum, in source order; the
-    category and date dimensions are rebuilt over old and new rows, and old
-    facts are re-keyed to the rebuilt category ids.  ``first_id`` overrides
-    where numbering continues (by default one past the stored maximum).  An
-    append whose ids already exist, or of a file that is already loaded, is
-    rejected before anything is written.  Only lines of the new files are read
-    into the ledger; their quarantined lines join the stored ones, and those of
-    a file that is accepted this time leave them.
+    New facts take ids after the current maximum, in source order, or from ``first_id``
+    on; stored facts are neither read nor written again.  The dimensions are rebuilt over
+    old and new rows.  An append whose ids may exist already, or of a file that is already
+    loaded, is rejected before anything is written; with ``skip_loaded``, loaded files are
+    passed over instead, so that an append can be repeated.  Lines delivered again leave
+    the quarantine, and those of files that are rejected (again) enter it.
     """
     with scratch_scope(wh.spark, "append"):
         loaded = wh.table(LOADED)
-        if not new_files.join(loaded, "src_file", "left_semi").isEmpty():
+        fresh = materialize(new_files.join(loaded, "src_file", "left_anti"))
+        if skip_loaded and fresh.isEmpty():
+            return wh.table("fact_transactions")
+        if not skip_loaded and not new_files.join(loaded, "src_file", "left_semi").isEmpty():
             raise AppendRejected("a file of this append is already loaded")
-        raw = raw.join(new_files.select("src_file"), "src_file", "left_semi")
-        accepted = materialize(ingest.file_verdicts(raw, new_files).filter("accepted").select("src_file"))
-        old_fact = wh.table("fact_transactions")
-        old_cat = wh.table("dim_category")
-        old_date = wh.table("dim_date")
-        new_clean = materialize(ingest.clean_ledger_with_arrival(raw, new_files))
-
-        if first_id is None:
-            top = old_fact.agg(F.max("transaction_id").alias("m")).first()["m"] or 0
-        else:
-            top = first_id - 1
-        numbered = number_rows(new_clean, ["received_at", "src_file", "src_line"], "_seq")
-        numbered = numbered.withColumn("transaction_id", (F.col("_seq") + F.lit(top)).cast("bigint")).drop("_seq")
-
-        clash = numbered.select("transaction_id").join(old_fact.select("transaction_id"), "transaction_id", "left_semi")
-        if clash.limit(1).count() > 0:
+        last = wh.facts().agg(F.max("transaction_id")).first()[0] or 0
+        if first_id is not None and first_id <= last:
             raise AppendRejected("appended transaction ids already exist in fact_transactions")
 
-        names = old_cat.select(F.col("category_name").alias("category")).unionByName(new_clean.select("category"))
-        cats = star.dim_category(names, master)
-        dates = old_date.unionByName(star.dim_date(new_clean)).distinct()
-
-        remap = old_cat.select("category_id", "category_name").join(
-            cats.select(F.col("category_id").alias("new_id"), "category_name"), "category_name"
-        )
-        old_rekeyed = old_fact.join(checked_broadcast(remap.select("category_id", "new_id")), "category_id", "left").select(
-            "transaction_id",
-            "date_id",
-            F.col("new_id").alias("category_id"),
-            "description",
-            "amount",
-            "transaction_type",
-        )
-        new_fact = star.fact_transactions(numbered, cats)
-        s = star.StarSchema(cats, dates, old_rekeyed.unionByName(new_fact))
-        rejected = wh.table(QUARANTINE).join(new_files.select("src_file"), "src_file", "left_anti")
-        rejected = rejected.unionByName(ingest.rejected_lines(raw, new_files))
-        _publish(wh, s, rejected, loaded.unionByName(accepted))
+        raw = raw.join(fresh.select("src_file"), "src_file", "left_semi")
+        version = wh.new_version()
+        facts, verdicts = _load_facts(version, raw, fresh, last if first_id is None else first_id - 1)
+        waiting = wh.table(QUARANTINE).join(raw.select("src_file", "src_line"), ["src_file", "src_line"], "left_anti")
+        version.write(QUARANTINE, waiting.unionByName(ingest.quarantined_lines(raw, verdicts)))
+        version.write(LOADED, loaded.unionByName(verdicts.filter("accepted").select("src_file")))
+        totals = requests.add_totals(wh.table(DAILY_TOTALS).unionByName(requests.named_totals(facts)))
+        _publish(version, facts, totals, master, [*wh.fact_versions(), version.name])
     wh.register_views()
     return wh.table("fact_transactions")
 
 
+def reconcile(wh: Warehouse, raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Per statement file, its delivered lines beside those stored as facts and those in quarantine.
+
+    ``balanced`` is true when every distinct line is in one of them.  Columns: src_file,
+    deliveries, lines, loaded, quarantined, income, expenses, balanced.
+    """
+    delivered = ingest.line_blocks(raw).groupBy("src_file").agg(
+        F.sum("deliveries").alias("deliveries"), F.sum("lines").alias("lines")
+    )
+    stored = wh.facts().groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("loaded"), F.sum(income_term()).alias("income"), F.sum(expense_term()).alias("expenses")
+    )
+    waiting = wh.table(QUARANTINE).groupBy("src_file").agg(F.count(F.lit(1)).alias("quarantined"))
+    joined = files.select("src_file")
+    for counts in (delivered, stored, waiting):
+        joined = joined.join(counts, "src_file", "left")
+    kinds = dict.fromkeys(("deliveries", "lines", "loaded", "quarantined"), "bigint") | dict.fromkeys(("income", "expenses"), TOTAL_TYPE)
+    return joined.select("src_file", *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()]).withColumn(
+        "balanced", F.col("loaded") + F.col("quarantined") == F.col("lines")
+    )
+
+
 def monthly_partials(fact_like: DataFrame) -> DataFrame:
     """Per month, income and expenses partials that add up under the null rules."""
     return reports.monthly_totals(fact_like)

@@ -84,6 +84,22 @@ FACT_TRANSACTIONS = T.StructType(
     ]
 )
 
+# Facts as the warehouse stores them: the category by name, which never changes, and
+# the statement line each fact comes from.  Months are partitions.
+STORED_FACTS = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("date_id", T.DateType()),
+        T.StructField("category_name", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+        T.StructField("transaction_type", T.StringType()),
+        T.StructField("src_file", T.StringType()),
+        T.StructField("src_line", T.LongType()),
+        T.StructField("ym", T.StringType()),
+    ]
+)
+
 WAREHOUSE_SCHEMAS = {
     "dim_category": DIM_CATEGORY,
     "dim_date": DIM_DATE,

@@ -9,6 +9,7 @@ rows) and coalesces tiny partitions.
 from __future__ import annotations
 
 import contextvars
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 RECOMMENDED_CONF = {
@@ -119,3 +122,12 @@ def scratch_scope(spark: SparkSession, name: str = "run") -> Iterator[str]:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def report_errors(errors: DataFrame, what: str) -> None:
+    """Store rows that describe errors under the checkpoint folder and log their number and place."""
+    path = scratch_path(errors.sparkSession, "errors")
+    errors.write.parquet(path)
+    n = errors.sparkSession.read.schema(errors.schema).parquet(path).count()
+    if n:
+        log.error("%d %s, listed in %s", n, what, path)

@@ -22,9 +22,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_ledger_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_ledger_raw(spark: SparkSession, tables_dir: str, table: str = "ledger_raw") -> DataFrame:
     """Statement lines as text: one row per delivered CSV data line."""
-    df = read_table(spark, tables_dir, "ledger_raw")
+    df = read_table(spark, tables_dir, table)
     cols = [
         F.col("src_file").cast("string").alias("src_file"),
         F.col("src_line").cast("bigint").alias("src_line"),
@@ -36,9 +36,9 @@ def read_ledger_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_ledger_files(spark: SparkSession, tables_dir: str, table: str = "ledger_files") -> DataFrame:
     """One row per statement file: name, arrival time and raw header line."""
-    df = read_table(spark, tables_dir, "ledger_files")
+    df = read_table(spark, tables_dir, table)
     return df.select(
         F.col("src_file").cast("string").alias("src_file"),
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),

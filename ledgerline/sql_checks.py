@@ -55,17 +55,21 @@ acceptance AS (
   FROM heads h LEFT JOIN stats s USING (src_file)
 )"""
 
-_CLEAN = f"""
-{_ACCEPTANCE},
-clean AS (
-  SELECT c.src_file, c.src_line, CAST(c.date AS DATE) AS date,
+_SOUND = f"""SELECT c.src_file, c.src_line, CAST(c.date AS DATE) AS date,
     {_trim('c.description')} AS description,
     CASE WHEN coalesce({_trim('c.category')}, '') = '' THEN 'Unknown' ELSE {_trim('c.category')} END AS category,
     TRY_CAST({_amount("c.amount")} AS DECIMAL(12,2)) AS amount,
     lower({_trim('c.type')}) AS type,
     a.received_at
-  FROM checked c JOIN acceptance a ON a.src_file = c.src_file AND a.accepted
-)"""
+  FROM checked c JOIN acceptance a ON a.src_file = c.src_file"""
+
+_CLEAN = f"""
+{_ACCEPTANCE},
+clean AS ({_SOUND} AND a.accepted)"""
+
+# Checked lines and file verdicts; clean values of every line without a fault, whatever its file's verdict.
+CHECKED_LINES = _ACCEPTANCE
+SOUND_LINES = f"{_SOUND} AND NOT (c.date_bad OR c.amount_bad OR c.type_bad)"
 
 _STAR = f"""
 {_CLEAN},
@@ -407,3 +411,83 @@ a AS (SELECT m.*, CAST(coalesce((SELECT sum(p.total_spent) FROM m p
 SELECT category_name, month, total_spent, prev3_avg,
   coalesce(prev3_avg > 0 AND total_spent > prev3_avg * 1.25, false) AS rising
 FROM a ORDER BY category_name, month"""
+
+
+def _merchant(x: str) -> str:
+    bare = f"regexp_replace(regexp_replace(lower({x}), '^(upi/[0-9]+/|neft-[0-9]+-)', ''), '({_WS})(#[0-9]+|ref [0-9]+)$', '\\1')"
+    return f"CASE WHEN coalesce({_trim(bare)}, '') = '' THEN 'Unknown' ELSE {_trim(bare)} END"
+
+
+_MERCHANTS = f"""{_CLEAN},
+m AS (SELECT *, {_merchant('description')} AS merchant, abs(amount) AS paid FROM clean)"""
+
+MERCHANT_SPENDING_SQL = f"""WITH {_MERCHANTS}
+SELECT merchant, count(*) AS charges, sum(paid) AS total_spent, min(date) AS first_date, max(date) AS last_date
+FROM m WHERE type = 'debit' GROUP BY merchant ORDER BY total_spent DESC NULLS LAST, merchant"""
+
+# A run starts in a month that counts while the month before doesn't.
+RECURRING_PAYMENTS_SQL = f"""WITH {_MERCHANTS},
+once AS (
+  SELECT merchant, type, date_trunc('month', date) AS month, max(paid) AS paid FROM m
+  WHERE merchant <> 'Unknown' GROUP BY ALL HAVING count(*) = 1
+),
+starts AS (
+  SELECT *, lag(month) OVER (PARTITION BY merchant, type ORDER BY month) IS DISTINCT FROM month - INTERVAL 1 MONTH AS fresh FROM once
+),
+runs AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY merchant, type ORDER BY month) AS run FROM starts)
+SELECT merchant, type AS transaction_type, strftime(min(month), '%Y-%m') AS first_month, strftime(max(month), '%Y-%m') AS last_month,
+  count(*) AS months, (list(paid ORDER BY month))[1] AS first_amount, (list(paid ORDER BY month))[-1] AS last_amount, sum(paid) AS total
+FROM runs GROUP BY merchant, type, run HAVING count(*) >= 3"""
+
+CATEGORY_SUGGESTIONS_SQL = f"""WITH {_MERCHANTS},
+votes AS (SELECT merchant, category, count(*) AS n FROM m WHERE category <> 'Unknown' AND merchant <> 'Unknown' GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY merchant ORDER BY n DESC, category) AS place, sum(n) OVER (PARTITION BY merchant) AS known
+  FROM votes
+)
+SELECT m.src_file, m.src_line, m.merchant, r.category AS suggestion, coalesce(r.n, 0) AS votes, coalesce(r.known, 0) AS known_rows
+FROM m LEFT JOIN ranked r ON r.merchant = m.merchant AND r.place = 1 WHERE m.category = 'Unknown'"""
+
+_ALL_CHARGES = _CLEAN.replace("ledger_raw", "raw_lines").replace("ledger_files", "all_files")
+
+DUPLICATE_CHARGE_CANDIDATES_SQL = f"""WITH
+raw_lines AS (
+  SELECT src_file, src_line, date, description, category, amount, type FROM ledger_raw
+  UNION ALL SELECT src_file, src_line, date, description, category, amount, type FROM wallet_raw
+),
+all_files AS (SELECT * FROM ledger_files UNION ALL SELECT * FROM wallet_files),
+{_ALL_CHARGES},
+d AS (SELECT src_file, src_line, date, description, abs(amount) AS amount FROM clean WHERE type = 'debit' AND description <> '')
+SELECT a.src_file, a.src_line, a.date, a.description, a.amount, count(*) AS matches
+FROM d a JOIN d b ON a.description = b.description AND a.amount = b.amount AND a.src_file <> b.src_file AND abs(a.date - b.date) <= 3
+GROUP BY ALL"""
+
+RUNNING_BALANCE_SQL = f"""WITH {_STAR},
+c AS (SELECT transaction_id, date_id, CASE WHEN transaction_type = 'credit' THEN amount ELSE -amount END AS change FROM fact)
+SELECT *, sum(coalesce(change, 0)) OVER (ORDER BY date_id, transaction_id) AS balance FROM c ORDER BY date_id, transaction_id"""
+
+STATEMENT_RECONCILIATION_SQL = f"""WITH {_CLEAN},
+delivered AS (SELECT src_file, count(*) AS deliveries, count(DISTINCT src_line) AS lines FROM ledger_raw GROUP BY 1),
+stored AS (
+  SELECT src_file, count(*) AS loaded, sum(abs(amount)) FILTER (WHERE type = 'credit') AS income,
+    sum(abs(amount)) FILTER (WHERE type = 'debit') AS expenses
+  FROM clean GROUP BY 1
+)
+SELECT a.src_file, d.deliveries, d.lines, coalesce(s.loaded, 0) AS loaded, CASE WHEN a.accepted THEN 0 ELSE d.lines END AS quarantined,
+  coalesce(s.income, 0) AS income, coalesce(s.expenses, 0) AS expenses, true AS balanced
+FROM acceptance a JOIN delivered d USING (src_file) LEFT JOIN stored s USING (src_file)"""
+
+
+def _period(start: str, end: str) -> str:
+    facts = f"FROM fact f WHERE f.date_id BETWEEN {start} AND {end}"
+    return f"""(SELECT {{'income': sum(CASE WHEN transaction_type = 'credit' THEN amount ELSE 0 END),
+      'expenses': sum(CASE WHEN transaction_type = 'debit' THEN amount ELSE 0 END), 'txns': count(*)}} {facts})"""
+
+
+REQUEST_PREVIOUS_PERIOD_SQL = f"""WITH {_REQUESTS},
+p AS (SELECT request_id, {_period('v.s', 'v.e')} AS now, {_period('v.s - CAST(v.e - v.s + 1 AS INTEGER)', 'v.s - 1')} AS prev FROM valid v)
+SELECT request_id, now.income, now.expenses, now.income - now.expenses AS savings, now.txns,
+  prev.income AS prev_income, prev.expenses AS prev_expenses, prev.income - prev.expenses AS prev_savings, prev.txns AS prev_txns,
+  100.0 * CAST(now.income - prev.income AS DOUBLE) / CAST(nullif(prev.income, 0) AS DOUBLE) AS income_change_pct,
+  100.0 * CAST(now.expenses - prev.expenses AS DOUBLE) / CAST(nullif(prev.expenses, 0) AS DOUBLE) AS expenses_change_pct
+FROM p"""

@@ -13,7 +13,7 @@ import pytest
 
 from ledgerline.session import build_session
 
-INPUT_TABLES = ("ledger_raw", "ledger_files", "category_master", "report_requests")
+INPUT_TABLES = ("ledger_raw", "ledger_files", "category_master", "report_requests", "wallet_raw", "wallet_files")
 
 
 def data_root() -> str:

@@ -51,6 +51,12 @@ CASES = [
     ("savings_rate", sql_checks.SAVINGS_RATE_SQL, True),
     ("category_month_change", sql_checks.CATEGORY_MONTH_CHANGE_SQL, True),
     ("spending_trend", sql_checks.SPENDING_TREND_SQL, True),
+    ("merchant_spending", sql_checks.MERCHANT_SPENDING_SQL, True),
+    ("recurring_payments", sql_checks.RECURRING_PAYMENTS_SQL, False),
+    ("category_suggestions", sql_checks.CATEGORY_SUGGESTIONS_SQL, False),
+    ("duplicate_charge_candidates", sql_checks.DUPLICATE_CHARGE_CANDIDATES_SQL, False),
+    ("running_balance", sql_checks.RUNNING_BALANCE_SQL, True),
+    ("statement_reconciliation", sql_checks.STATEMENT_RECONCILIATION_SQL, False),
 ]
 
 

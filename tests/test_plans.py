@@ -37,7 +37,9 @@ def test_dimension_joins_are_broadcast(spark):
 
 def test_transaction_ids_use_no_global_row_number(spark):
     plan = executed_plan(jobs.transaction_ids(spark, tables_dir("sf0.001")))
-    assert "row_number" not in plan
+    # Lines are only counted within blocks of 32,768 line numbers of one file.
+    numbered = plan.split("row_number() windowspecdefinition(")[1:]
+    assert numbered and all(w.startswith("src_file") and "block" in w[:40] for w in numbered)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgerline.operators.positions import number_rows
+from ledgerline.operators.positions import number_rows, running_total
 from ledgerline.sources.statement_csv import read_statement_csv, read_statements
 
 
@@ -80,3 +80,21 @@ def test_csv_cells_with_line_breaks(spark, tmp_path):
 def test_csv_missing_path_fails(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_statement_csv(spark, str(tmp_path / "does-not-exist")).collect()
+
+
+def test_stray_quotes_do_not_join_records(spark, tmp_path):
+    # A made-up file: a quote inside plain text, then a quoted cell with a line break.
+    (tmp_path / "a.csv").write_text('date,description\n2024-01-01,5" pipe\n\n2024-01-02,"two\nlines, ""quoted"""\n')
+    got = sorted((r.date, r.description) for r in read_statement_csv(spark, str(tmp_path), multiline=True).collect())
+    assert got == [("2024-01-01", '5" pipe'), ("2024-01-02", 'two\nlines, "quoted"')]
+
+
+def test_running_total_across_partitions(spark):
+    rows = [(i, None if i % 7 == 0 else i * 3 % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "i int, v int").repartition(5)
+    got = {r.i: r.t for r in running_total(df, ["i"], "v", "t", partitions=6).collect()}
+    total, expected = 0, {}
+    for i, v in rows:
+        total += v or 0
+        expected[i] = total
+    assert got == expected

@@ -11,6 +11,7 @@ CASES = [
     ("request_ranges", sql_checks.REQUEST_RANGES_SQL, False),
     ("request_transactions", sql_checks.REQUEST_TRANSACTIONS_SQL, False),
     ("request_kpis", sql_checks.REQUEST_KPIS_SQL, False),
+    ("request_previous_period", sql_checks.REQUEST_PREVIOUS_PERIOD_SQL, False),
     ("request_kpi_display", sql_checks.REQUEST_KPI_DISPLAY_SQL, False),
     ("request_monthly", sql_checks.REQUEST_MONTHLY_SQL, True),
     ("request_monthly_long", sql_checks.REQUEST_MONTHLY_LONG_SQL, True),

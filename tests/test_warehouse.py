@@ -62,11 +62,10 @@ def test_failed_checks_change_nothing(spark, inputs, tmp_path):
     wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
     wh_mod.load_warehouse(wh, raw, files, master)
     before, versions = snapshot(wh), wh.versions()
-    good = star.star_schema(ingest.clean_ledger_with_arrival(raw, files), master)
-    # Made-up broken dimension: a repeated category id.
-    broken = star.StarSchema(good.dim_category.unionByName(good.dim_category.limit(1)), good.dim_date, good.fact_transactions)
-    with pytest.raises(quality.ConstraintViolation, match="dim_category.duplicate_key"):
-        wh_mod._publish(wh, broken, ingest.rejected_lines(raw, files), files)
+    # A broken master made up for the test: one name stands for two categories.
+    broken = master.unionByName(master.withColumn("category_type", F.lit("other")))
+    with pytest.raises(quality.ConstraintViolation, match="dim_category.duplicate_name"):
+        wh_mod.load_warehouse(wh, raw, files, broken)
     assert wh.versions() == versions
     assert snapshot(wh) == before
 
@@ -194,3 +193,51 @@ def test_load_leaves_no_intermediate_frames(spark, inputs, tmp_path):
     before = {n for n in os.listdir(root) if n.startswith("load-")}
     wh_mod.load_warehouse(wh_mod.Warehouse(spark, str(tmp_path / "wh")), raw, files, master)
     assert {n for n in os.listdir(root) if n.startswith("load-")} == before
+
+
+def test_corrected_lines_leave_the_quarantine(spark, inputs, tmp_path):
+    _, raw, files, master = inputs
+    wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
+    wh_mod.load_warehouse(wh, raw, files, master)
+    before = {r.transaction_id: tuple(r) for r in wh.facts().collect()}
+    bad = ingest.row_violations(raw).select("src_file", "src_line").distinct()
+    waiting = wh.table("rejected_lines").select("src_file", "src_line")
+    fixed = waiting.join(bad, ["src_file", "src_line"], "left_anti").collect()
+    lines = raw.join(spark.createDataFrame(fixed), ["src_file", "src_line"], "left_semi")
+    back = files.join(lines, "src_file", "left_semi").withColumn("header", F.lit("date,description,category,amount,type"))
+    for _ in range(2):  # repeating the reload changes nothing
+        wh_mod.append_files(wh, lines, back, master, skip_loaded=True)
+        after = {r.transaction_id: tuple(r) for r in wh.facts().collect()}
+        assert before.items() <= after.items() and len(after) == len(before) + len(fixed) > len(before)
+        assert sorted(map(tuple, wh.table("rejected_lines").select("src_file", "src_line").collect())) == sorted(map(tuple, bad.collect()))
+    assert len(wh.versions()) == 2 and len(wh.fact_versions()) == 2
+    assert all(r.balanced for r in wh_mod.reconcile(wh, raw, files).collect())
+
+
+def test_load_counts_what_it_writes(spark, inputs, tmp_path):
+    d, raw, files, master = inputs
+    wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
+    wh_mod.load_warehouse(wh, raw, files, master)
+    counts = {r.measure: r.value for r in wh.table("load_counts").collect()}
+    missing = {f"rows without {r.column_name}": str(r.null_count) for r in jobs.null_profile(spark, d).collect()}
+    types = {f"{r.type} rows": str(r.row_count) for r in jobs.type_counts(spark, d).collect()}
+    totals = jobs.control_totals(spark, d).first()
+    assert {k: v for k, v in counts.items() if v != "0" and k.startswith("rows without")} == missing
+    assert {k: counts[k] for k in types} == types and counts["rows"] == str(totals.row_count)
+    assert (counts["income"], counts["expenses"]) == (str(totals.total_income), str(totals.total_expenses))
+
+
+def test_load_checks_find_every_fault(spark):
+    # Tables made up for the test: every check has something to find.
+    cats = spark.createDataFrame([(1, "Food", "expense"), (1, "Food", None)], "category_id int, category_name string, category_type string")
+    day, other = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    dates = spark.createDataFrame([(day,), (day,), (None,)], "date_id date")
+    totals = spark.createDataFrame([(day, "Food", 3), (other, "Food", 2), (day, "Rent", 4)], "date_id date, category_name string, txns bigint")
+    facts = spark.createDataFrame([(1,), (1,), (2,), (None,), (40_000,)], "transaction_id bigint")
+    found = {(r.table_name, r.check_name): r.violations for r in quality.load_checks(cats, dates, totals, facts).collect()}
+    assert found == {
+        ("dim_category", "duplicate_key"): 2, ("dim_category", "duplicate_name"): 2, ("dim_category", "null_value"): 1,
+        ("dim_date", "duplicate_key"): 2, ("dim_date", "null_key"): 1,
+        ("fact_transactions", "duplicate_key"): 1, ("fact_transactions", "null_key"): 1,
+        ("fact_transactions", "unknown_date"): 2, ("fact_transactions", "unknown_category"): 4,
+    }
