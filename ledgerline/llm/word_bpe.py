@@ -5,18 +5,19 @@ needs each distinct word encoded only once:
 
 1. Documents are packed in blocks: the block's distinct words, and per document the
    numbers of its words in order.
-2. The words of all blocks are grouped; each distinct word is encoded once and its
-   ids go back to the blocks that hold it.
+2. A hash deals the words to buckets.  Each bucket gathers its words from all blocks,
+   encodes every distinct one once and sends the ids back to the blocks.
 3. Each block puts the ids together by word number, and decodes them by looking up
-   the piece of every id.
+   the piece of every id, a few documents at a time.
 
 Texts never travel: a word crosses the network once per block, however often the
-block repeats it.
+block repeats it, and words, numbers and ids travel compressed.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -38,7 +39,21 @@ BLOCK_WORDS = 3_000_000
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
 
-BLOCKS = "block bigint, doc_ids array<bigint>, n_words array<bigint>, places binary, words array<string>"
+#: Words after which a task hands on the documents it has put together.
+OUTPUT_WORDS = 200_000
+
+BLOCKS = "block bigint, doc_ids array<bigint>, n_words array<bigint>, places binary, dealt binary, words array<binary>"
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress unsigned 32-bit numbers; most are small, so equal bytes of all numbers are put together."""
+    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes())
+
+
+def _spread(squeezed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def load_tokenizer(tokenizer_file: str) -> Tokenizer:
@@ -63,22 +78,28 @@ class _Numbers(dict):
         return n
 
 
-def _pack(block_words: int):
+def _pack(block_words: int, n_buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n_blocks = TaskContext.get().partitionId(), 0
         docs, sizes, places, words = [], [], array("I"), _Numbers()
 
         def block() -> pa.RecordBatch:
-            row = [[(part << 32) + n_blocks], [docs], [sizes], [zstandard.compress(places.tobytes())], [list(words)]]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.string())]
-            names = ["block", "doc_ids", "n_words", "places", "words"]
+            written = [w.encode() for w in words]
+            dealt = np.fromiter((zlib.crc32(w) % n_buckets for w in written), np.uint32, len(written))
+            by_bucket = [[] for _ in range(n_buckets)]
+            for bucket, word in zip(dealt.tolist(), written, strict=True):
+                by_bucket[bucket].append(word)
+            packed = [zstandard.compress(b"\n".join(w)) if w else None for w in by_bucket]  # words hold no line break
+            row = [[(part << 32) + n_blocks], [docs], [sizes], [_squeeze(np.array(places, np.uint32))], [_squeeze(dealt)], [packed]]
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.binary())]
+            names = ["block", "doc_ids", "n_words", "places", "dealt", "words"]
             return pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(row, kinds, strict=True)], names)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = split_words(text)
+            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
+                own = split_words(text.as_py())
                 places.extend(map(words.__getitem__, own))
-                docs.append(doc)
+                docs.append(doc.as_py())
                 sizes.append(len(own))
                 if len(places) >= block_words:
                     yield block()
@@ -91,44 +112,71 @@ def _pack(block_words: int):
 
 
 def _encode_words(tokenizer_file: str):
+    """Per block and bucket, the number of ids of each word and the ids themselves."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
+        known: dict[bytes, array] = {}  # the distinct words of this task's buckets
         for batch in batches:
-            words = batch.column("word").dictionary_encode()  # sorted, so equal words meet in a batch
-            found = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-            ids = pa.array([array("I", x.ids).tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), ids.take(words.indices)], ["block", "place", "ids"]
-            )
+            sizes, ids = [], []
+            for packed in batch.column("words"):
+                words = zstandard.decompress(packed.as_py()).split(b"\n")
+                new = [w for w in words if w not in known]
+                found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+                known.update(zip(new, (array("I", x.ids) for x in found), strict=True))
+                own = [known[w] for w in words]
+                sizes.append(_squeeze(np.fromiter(map(len, own), np.uint32, len(own))))
+                ids.append(_squeeze(np.frombuffer(b"".join(own), np.uint32)))
+            columns = [batch.column("block"), batch.column("bucket"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "sizes", "ids"])
 
     return encode
 
 
 def _put_together(pieces: list[str]):
-    def documents(blocks: pa.Table, words: pa.Table) -> pa.Table:
+    """Rows come by block: first the ids of its words, bucket by bucket, then the block itself."""
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces, pa.string())
-        place = words["place"].to_numpy()
-        packed = words["ids"].combine_chunks()
-        n = np.zeros(len(place), np.int64)
-        n[place] = pc.binary_length(packed).to_numpy(zero_copy_only=False) // 4
-        start = np.zeros(len(place), np.int64)
-        known = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
-        start[place] = np.cumsum(n[place]) - n[place]
-        out = []
-        for row in blocks.to_pylist():
-            at = np.frombuffer(zstandard.decompress(row["places"]), "<u4")
-            tokens = np.concatenate([[0], np.cumsum(n[at])])
-            ids = known[np.repeat(start[at] - tokens[:-1], n[at]) + np.arange(tokens[-1])].astype(np.int32)
-            ends = pa.array(tokens[np.cumsum([0, *row["n_words"]])], pa.int32())
-            # The join of ids with their pieces: a lookup by position in the vocabulary.
-            found = pa.ListArray.from_arrays(ends, table.take(pa.array(ids)))
-            columns = [pa.array(row["doc_ids"], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(ids)), pc.binary_join(found, " ")]
-            out.append(pa.table(columns, ["doc_id", "ids", "decoded"]))
-        return pa.concat_tables(out)
+        sizes, ids = [], []
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = {name: batch.column(name)[k] for name in batch.schema.names}
+                if row["places"].is_valid:
+                    yield from _decoded(row, sizes, ids, table)
+                    sizes, ids = [], []
+                else:
+                    sizes.append(_spread(row["sizes"].as_py()))
+                    ids.append(_spread(row["ids"].as_py()))
 
     return documents
 
 
+def _decoded(block: dict, sizes: list[np.ndarray], ids: list[np.ndarray], table: pa.Array) -> Iterator[pa.RecordBatch]:
+    order = np.argsort(_spread(block["dealt"].as_py()), kind="stable")
+    n, start = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    if sizes:
+        n[order] = np.concatenate(sizes)
+        start[order] = np.cumsum(n[order]) - n[order]
+        known = np.concatenate(ids)
+    else:
+        known = np.zeros(0, np.uint32)
+    places, docs = _spread(block["places"].as_py()), block["doc_ids"].values
+    ends = np.cumsum([0, *block["n_words"].as_py()])
+    first = 0
+    while first < len(docs):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + OUTPUT_WORDS)) - 1)
+        at = places[ends[first] : ends[last]]
+        tokens = np.concatenate([[0], np.cumsum(n[at])])
+        found = known[np.repeat(start[at] - tokens[:-1], n[at]) + np.arange(tokens[-1])].astype(np.int32)
+        bounds = pa.array(tokens[ends[first : last + 1] - ends[first]], pa.int32())
+        # The join of ids with their pieces: a lookup by position in the vocabulary.
+        written = pc.binary_join(pa.ListArray.from_arrays(bounds, table.take(pa.array(found))), " ")
+        columns = [docs[first:last], pa.ListArray.from_arrays(bounds, pa.array(found)), written]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+        first = last
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, its token ``ids`` and the text ``decoded`` from them.
 
@@ -142,16 +190,17 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, block_words: int = B
         raise ValueError("the tokenizer has a decoder; only pieces joined by spaces are supported")
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    blocks = materialize(docs.mapInArrow(_pack(block_words), BLOCKS))
+    n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = materialize(docs.mapInArrow(_pack(block_words, n_buckets), BLOCKS))
     words = (
-        blocks.select("block", F.posexplode("words").alias("place", "word"))
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(_encode_words(tokenizer_file), "block bigint, place int, ids binary")
+        blocks.select("block", F.posexplode("words").alias("bucket", "words"))
+        .where("words IS NOT NULL")
+        .repartition("bucket")
+        .mapInArrow(_encode_words(tokenizer_file), "block bigint, bucket int, sizes binary, ids binary")
     )
     return (
-        blocks.drop("words")
-        .groupBy("block")
-        .cogroup(words.groupBy("block"))
-        .applyInArrow(_put_together(pieces), "doc_id bigint, ids array<int>, decoded string")
+        words.unionByName(blocks.drop("words").withColumn("bucket", F.lit(n_buckets)), allowMissingColumns=True)
+        .repartition("block")
+        .sortWithinPartitions("block", "bucket")
+        .mapInArrow(_put_together(pieces), "doc_id bigint, ids array<int>, decoded string")
     )
