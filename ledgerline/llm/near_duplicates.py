@@ -7,10 +7,11 @@ shingle, a Poisson process over the levels its count covers, so that two
 signatures agree in a slot with exactly the probability of that similarity.
 Bands of slots bring candidates together and the shingle bags decide.
 
-Work is kept in proportion to the input: documents with the same words are one
-text from the start; the texts of a bucket are compared with one of them first,
-and only texts of the bucket that this has not already joined are compared
-further, so a group of thousands of copies costs thousands of comparisons.
+Work is kept in proportion to the input.  Documents with the same words are one text
+from the start.  The texts of a bucket are compared with its most central one, which a
+family of copies mostly stems from.  What this leaves apart is compared only where two
+texts share one of their rarest shingles: similar texts always do, while texts of a
+family that differ too much to be duplicates have rare shingles of their own.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ from ledgerline.session import materialize
 #: 24 bands of 6 slots: a pair at similarity 0.8 shares a band with probability 0.9993.
 BANDS, BAND_SLOTS = 24, 6
 
+#: Shingles are ordered by the number of occurrences in their slot of a table of this size.
+RARITY_SLOTS = 1 << 20
+
+#: Partners of a text are grouped by size; sizes of a group differ by this factor.
+SIZE_STEP = 1.03
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BITS = np.uint64(0x7FF)
 _LEVEL = np.uint64(0xA0761D6478BD642F)
@@ -139,15 +146,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands"))
     )
     buckets = texts_of.select("rep", F.explode("bands").alias("bucket"))
-    pivots = buckets.groupBy("bucket").agg(F.min("rep").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(buckets.join(pivots.drop("n"), "bucket"))
-    members = shared.select(F.col("rep").alias("doc_id")).distinct()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(buckets.join(sizes, "bucket"))
+    weights = shared.groupBy("rep").agg(F.sum("n").alias("weight"))
+    central = F.max_by("rep", F.struct("weight", -F.col("rep"))).alias("pivot")
+    pivots = shared.join(weights, "rep").groupBy("bucket").agg(central)
+    members = weights.select(F.col("rep").alias("doc_id"))
     texts = materialize(docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    stars = materialize(shared.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct())
-    links = materialize(similar_pairs(stars, texts, threshold))
-    joined = connected_components(links)
-    rest = _pairs_across(shared.select("bucket", "rep"), joined).join(stars, ["a", "b"], "left_anti")
+    stars = shared.join(pivots, "bucket").where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
+    links = materialize(similar_pairs(materialize(stars.distinct()), texts, threshold))
+    joined = materialize(connected_components(links))
+    apart = _in_mixed_buckets(shared.select("bucket", "rep"), joined).select(F.col("rep").alias("doc_id")).distinct()
+    rest = _pairs_across(_rare_shingles(texts.join(apart, "doc_id", "left_semi"), threshold), joined)
     links = links.unionByName(materialize(similar_pairs(rest, texts, threshold)))
     joined = connected_components(links.select("a", "b"))
 
@@ -163,19 +174,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+def _in_mixed_buckets(buckets: DataFrame, joined: DataFrame) -> DataFrame:
+    """The texts, with their component, of all buckets that hold more than one component."""
+    member = buckets.join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "bucket", "rep", F.coalesce("component", "rep").alias("component")
+    )
+    mixed = member.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+    return materialize(member.join(mixed.select("bucket"), "bucket", "left_semi"))
+
+
 def _pairs_across(buckets: DataFrame, joined: DataFrame) -> DataFrame:
     """Pairs of texts that share a bucket but are not yet in one component, each once.
 
     A text first meets the other components of its bucket, then their members,
     so pairs within a component are never formed.
     """
-    member = buckets.join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "bucket", "rep", F.coalesce("component", "rep").alias("component")
-    )
-    mixed = member.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    member = materialize(member.join(mixed.select("bucket"), "bucket", "left_semi"))
+    member = _in_mixed_buckets(buckets, joined)
     others = member.select("bucket", F.col("component").alias("other")).distinct()
-    return (
+    return materialize(
         member.join(others, "bucket")
         .where("component < other")
         .select("bucket", "other", F.col("rep").alias("x"))
@@ -185,6 +201,66 @@ def _pairs_across(buckets: DataFrame, joined: DataFrame) -> DataFrame:
     )
 
 
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of the texts fall into each slot, per batch."""
+    table = hash_table()
+    for batch in batches:
+        counts = np.zeros(RARITY_SLOTS, np.int64)
+        for text in batch.column(0):
+            keys, n = shingle_bag(word_hashes(text.as_py(), table))
+            np.add.at(counts, (keys % np.uint64(RARITY_SLOTS)).astype(np.int64), n)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["slot", "n"])
+
+
+def rare_keys(bag: tuple[np.ndarray, np.ndarray], counts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two bags share at least one if their similarity reaches the threshold, and their sides.
+
+    Bags of ``n`` and ``m`` shingles that similar share at least ``t (n + m) / (1 + t)``
+    of them, so each has one of those among its rarest, whatever order of rarity both
+    follow.  How many must be looked at depends on the other's size, so every pair of
+    size groups has keys of its own.  Their side is 0 for the smaller bag, 1 for the
+    larger one and 2 within a group; a key on one side only says nothing.
+    """
+    keys, weights = bag
+    n = int(weights.sum())
+    each = np.repeat(keys, weights)
+    copy = np.arange(n) - np.repeat(np.cumsum(weights) - weights, weights)
+    each_key = mix(each + _STEP * copy.astype(np.uint64))
+    order = np.lexsort((each_key, counts[(each % np.uint64(RARITY_SLOTS)).astype(np.int64)]))
+    sizes = np.arange(int(np.ceil(threshold * n - 1e-9)), int(n / threshold + 1e-9) + 1)
+    groups, first = np.unique((np.log(sizes) / np.log(SIZE_STEP)).astype(np.int64), return_index=True)
+    own = int(np.log(n) / np.log(SIZE_STEP))
+    out, sides = [], []
+    for group, size in zip(groups.tolist(), sizes[first].tolist(), strict=True):
+        looked_at = n - int(np.ceil(threshold * (n + size) / (1 + threshold) - 1e-9)) + 1
+        both = mix(np.array([(min(own, group) << 20) + max(own, group)], np.uint64))
+        out.append(mix(each_key[order[:looked_at]] ^ both))
+        sides.append(np.full(len(out[-1]), 2 if group == own else int(own > group), np.int8))
+    return np.concatenate(out).view(np.int64), np.concatenate(sides)
+
+
+def _rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """``bucket`` and ``rep``: the keys of every text's rarest shingles (see ``rare_keys``)."""
+    texts = materialize(texts.select("doc_id", "text"))
+    slots = texts.select("text").mapInArrow(_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    filled = slots.toArrow()  # RARITY_SLOTS rows at most
+    counts[filled["slot"].to_numpy()] = filled["n"].to_numpy()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = hash_table()
+        for batch in batches:
+            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
+                own, sides = rare_keys(shingle_bag(word_hashes(text.as_py(), table)), counts, threshold)
+                columns = [pa.array(own), pa.array(np.full(len(own), doc.as_py())), pa.array(sides)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "rep", "side"])
+
+    found = materialize(texts.mapInArrow(keys, "bucket bigint, rep bigint, side tinyint"))
+    met = found.groupBy("bucket").agg(F.count("*").alias("n"), F.min("side").alias("lo"), F.max("side").alias("hi"))
+    return found.join(met.where("n > 1 AND (lo = 2 OR lo <> hi)").select("bucket"), "bucket", "left_semi").select("bucket", "rep")
+
+
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents without their later near duplicates: the smallest doc_id of a class stays.
 

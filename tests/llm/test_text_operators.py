@@ -26,7 +26,7 @@ from ledgerline.llm import (
     weak_rules,
     word_bpe,
 )
-from ledgerline.llm.words import WORD
+from ledgerline.llm.words import WORD, bag_similarity
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, extra string"
 
@@ -58,6 +58,34 @@ def similarity(a, b):
     return sum((x & y).values()) / max(1, sum((x | y).values()))
 
 
+def test_similar_bags_share_a_rare_key():
+    rng = np.random.default_rng(2)
+    counts = rng.integers(0, 50, near_duplicates.RARITY_SLOTS)
+    for _ in range(400):
+        base = rng.integers(0, 2**60, rng.integers(1, 300)).astype(np.uint64)
+        copy = base[rng.random(len(base)) > rng.uniform(0, 0.15)]
+        copy = np.concatenate([copy, copy[: rng.integers(0, 4)], rng.integers(0, 2**60, rng.integers(0, 1 + len(base) // 15)).astype(np.uint64)])
+        if len(copy):
+            a, b = (np.unique(x, return_counts=True) for x in (base, copy))
+            x, y = (dict(zip(*near_duplicates.rare_keys(bag, counts, 0.8), strict=True)) for bag in (a, b))
+            shared = any(x[k] == 2 or x[k] != y[k] for k in x.keys() & y.keys())
+            assert shared or bag_similarity(a, b) < 0.8
+
+
+def test_families_below_the_threshold_are_not_paired(spark):
+    # Texts of a family that share four fifths of their words, too few for 0.8 similar shingles.
+    rng = random.Random(8)
+    sizes = []
+    for n in (60, 120):
+        common = sentence(rng, 400)
+        texts = [f"{common} " + " ".join(f"own{k}x{i}" for i in range(100)) for k in range(n)]
+        table = frame(spark, texts).select("doc_id", "text")
+        keys = near_duplicates._rare_shingles(table, 0.8)
+        nobody = spark.createDataFrame([], "node bigint, component bigint")
+        sizes.append(near_duplicates._pairs_across(keys, nobody).count())
+    assert sizes == [0, 0]
+
+
 def test_near_duplicate_classes_match_all_pairs(spark):
     rng = random.Random(5)
     texts = list(ODD_TEXTS)
