@@ -133,7 +133,18 @@ class ItemIndex:
         return float(shared / (whole + added * each)), first, last + SHINGLE_WORDS - first
 
     def search(self, texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[float, int, int]]:
-        """For each text and item found in it: similarity, first word and number of words."""
+        """For each text and item found in it: similarity, first word and number of words.
+
+        Few texts share a shingle with any item; only these are searched for windows.
+        """
+        sharing = [t for t, words in enumerate(texts) if len(words) >= SHINGLE_WORDS and self._holds(shingles(words)).any()]
+        found = self._search_windows([texts[t] for t in sharing]) if sharing else {}
+        return {(sharing[t], item): match for (t, item), match in found.items()}
+
+    def _holds(self, keys: np.ndarray) -> np.ndarray:
+        return self.known[np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)] == keys
+
+    def _search_windows(self, texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[float, int, int]]:
         ends = np.cumsum([len(t) for t in texts])
         words = np.concatenate(texts)
         # Running sums may wrap around; their differences over a window are right all the same.
@@ -141,17 +152,15 @@ class ItemIndex:
         np.cumsum(np.ascontiguousarray(word_pair_signs(words).T), axis=1, dtype=np.int16, out=sums[:, 1:])
         # Shingles of items up to each word: a window without any need not be compared.
         known = np.zeros(len(words) + 1, np.int64)
-        if len(words) >= SHINGLE_WORDS:
-            own = shingles(words)
-            at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
-            known[1 : len(own) + 1] = np.cumsum(self.known[at] == own)
-            known[len(own) + 1 :] = known[len(own)]
+        own = shingles(words)
+        known[1 : len(own) + 1] = np.cumsum(self._holds(own))
+        known[len(own) + 1 :] = known[len(own)]
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for group in self.groups:
             start, end = window_bounds(ends, group.size, group.step)
+            shares = known[end] > known[start]
+            start, end = start[shares], end[shares]
             at, items = group.within_radius(fingerprints(sums.take(end - 1, axis=1) - sums.take(start, axis=1)))
-            shares = known[end[at]] > known[start[at]]
-            at, items = at[shares], items[shares]
             text = np.searchsorted(ends, start[at], side="right")
             for w, item, t in zip(at.tolist(), items.tolist(), text.tolist(), strict=True):
                 begin, margin = int(ends[t]) - len(texts[t]), 2 * group.step + 2
