@@ -4,19 +4,22 @@ Such a tokenizer treats every word between white space on its own, so a corpus
 needs each distinct word encoded only once:
 
 1. Documents are packed in blocks: the block's distinct words, and per document the
-   numbers of its words in order.
+   numbers of its words in order.  Each task keeps the numbers in a file of its own in
+   the shared folder, which the task that finishes the block reads again.
 2. A hash deals the words to buckets.  Each bucket gathers its words from all blocks,
    encodes every distinct one once and sends the ids back to the blocks.
 3. Each block puts the ids together by word number, and decodes them by looking up
    the piece of every id, a few documents at a time.
 
-Texts never travel: a word crosses the network once per block, however often the
-block repeats it, and words, numbers and ids travel compressed.
+Neither texts nor numbers are shuffled: a word crosses the network once per block,
+however often the block repeats it, and words and ids travel compressed.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
+import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -30,7 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.session import materialize
+from ledgerline.llm.token_files import open_store
+from ledgerline.session import materialize, scratch_path
 
 #: Words after which a block is closed; a longer document has a block of its own.
 BLOCK_WORDS = 3_000_000
@@ -42,7 +46,7 @@ _WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
 #: Words after which a task hands on the documents it has put together.
 OUTPUT_WORDS = 200_000
 
-BLOCKS = "block bigint, doc_ids array<bigint>, n_words array<bigint>, places binary, dealt binary, words array<binary>"
+BLOCKS = "block bigint, file string, at bigint, length bigint, words array<binary>"
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
@@ -78,8 +82,15 @@ class _Numbers(dict):
         return n
 
 
-def _pack(block_words: int, n_buckets: int):
+def _pack(folder: str, block_words: int, n_buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(folder)
+        store.create_dir(path, recursive=True)
+        name = uuid.uuid4().hex  # a task that runs again writes a new file
+        with store.open_output_stream(f"{path}/{name}", compression=None) as stream:
+            yield from blocks(batches, stream, name)
+
+    def blocks(batches: Iterator[pa.RecordBatch], stream: pa.NativeFile, file: str) -> Iterator[pa.RecordBatch]:
         part, n_blocks = TaskContext.get().partitionId(), 0
         docs, sizes, places, words = [], [], array("I"), _Numbers()
 
@@ -90,9 +101,11 @@ def _pack(block_words: int, n_buckets: int):
             for bucket, word in zip(dealt.tolist(), written, strict=True):
                 by_bucket[bucket].append(word)
             packed = [zstandard.compress(b"\n".join(w)) if w else None for w in by_bucket]  # words hold no line break
-            row = [[(part << 32) + n_blocks], [docs], [sizes], [_squeeze(np.array(places, np.uint32))], [_squeeze(dealt)], [packed]]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.binary())]
-            names = ["block", "doc_ids", "n_words", "places", "dealt", "words"]
+            kept = pickle.dumps((docs, np.array(sizes, np.int64), _squeeze(np.array(places, np.uint32)), _squeeze(dealt)))
+            row = [[(part << 32) + n_blocks], [file], [stream.tell()], [len(kept)], [packed]]
+            stream.write(kept)
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.binary())]
+            names = ["block", "file", "at", "length", "words"]
             return pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(row, kinds, strict=True)], names)
 
         for batch in batches:
@@ -133,17 +146,20 @@ def _encode_words(tokenizer_file: str):
     return encode
 
 
-def _put_together(pieces: list[str]):
+def _put_together(folder: str, pieces: list[str]):
     """Rows come by block: first the ids of its words, bucket by bucket, then the block itself."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(pieces, pa.string())
+        store, path = open_store(folder)
         sizes, ids = [], []
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
-                if row["places"].is_valid:
-                    yield from _decoded(row, sizes, ids, table)
+                if row["file"].is_valid:
+                    with store.open_input_file(f"{path}/{row['file'].as_py()}") as stream:
+                        kept = stream.read_at(row["length"].as_py(), row["at"].as_py())
+                    yield from _decoded(*pickle.loads(kept), sizes, ids, table)
                     sizes, ids = [], []
                 else:
                     sizes.append(_spread(row["sizes"].as_py()))
@@ -152,8 +168,11 @@ def _put_together(pieces: list[str]):
     return documents
 
 
-def _decoded(block: dict, sizes: list[np.ndarray], ids: list[np.ndarray], table: pa.Array) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(_spread(block["dealt"].as_py()), kind="stable")
+def _decoded(
+    docs: list, n_words: np.ndarray, places: bytes, dealt: bytes, sizes: list[np.ndarray], ids: list[np.ndarray], table: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    """The documents of a block; ``sizes`` and ``ids`` hold the ids of its words by bucket."""
+    order = np.argsort(_spread(dealt), kind="stable")
     n, start = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
     if sizes:
         n[order] = np.concatenate(sizes)
@@ -161,18 +180,18 @@ def _decoded(block: dict, sizes: list[np.ndarray], ids: list[np.ndarray], table:
         known = np.concatenate(ids)
     else:
         known = np.zeros(0, np.uint32)
-    places, docs = _spread(block["places"].as_py()), block["doc_ids"].values
-    ends = np.cumsum([0, *block["n_words"].as_py()])
+    numbers, keys = _spread(places), pa.array(docs, pa.int64())
+    ends = np.concatenate([[0], np.cumsum(n_words)])
     first = 0
     while first < len(docs):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + OUTPUT_WORDS)) - 1)
-        at = places[ends[first] : ends[last]]
+        at = numbers[ends[first] : ends[last]]
         tokens = np.concatenate([[0], np.cumsum(n[at])])
         found = known[np.repeat(start[at] - tokens[:-1], n[at]) + np.arange(tokens[-1])].astype(np.int32)
         bounds = pa.array(tokens[ends[first : last + 1] - ends[first]], pa.int32())
         # The join of ids with their pieces: a lookup by position in the vocabulary.
         written = pc.binary_join(pa.ListArray.from_arrays(bounds, table.take(pa.array(found))), " ")
-        columns = [docs[first:last], pa.ListArray.from_arrays(bounds, pa.array(found)), written]
+        columns = [keys[first:last], pa.ListArray.from_arrays(bounds, pa.array(found)), written]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
         first = last
 
@@ -191,16 +210,17 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, block_words: int = B
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = materialize(docs.mapInArrow(_pack(block_words, n_buckets), BLOCKS))
+    folder = scratch_path(docs.sparkSession, "word-places")
+    blocks = materialize(docs.mapInArrow(_pack(folder, block_words, n_buckets), BLOCKS))
     words = (
         blocks.select("block", F.posexplode("words").alias("bucket", "words"))
         .where("words IS NOT NULL")
-        .repartition("bucket")
+        .repartition(n_buckets, "bucket")
         .mapInArrow(_encode_words(tokenizer_file), "block bigint, bucket int, sizes binary, ids binary")
     )
     return (
         words.unionByName(blocks.drop("words").withColumn("bucket", F.lit(n_buckets)), allowMissingColumns=True)
         .repartition("block")
         .sortWithinPartitions("block", "bucket")
-        .mapInArrow(_put_together(pieces), "doc_id bigint, ids array<int>, decoded string")
+        .mapInArrow(_put_together(folder, pieces), "doc_id bigint, ids array<int>, decoded string")
     )
