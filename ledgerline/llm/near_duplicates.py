@@ -36,7 +36,7 @@ BANDS, BAND_SLOTS = 24, 6
 RARITY_SLOTS = 1 << 20
 
 #: Partners of a text are grouped by size; sizes of a group differ by this factor.
-SIZE_STEP = 1.03
+SIZE_STEP = 1.08
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BITS = np.uint64(0x7FF)
