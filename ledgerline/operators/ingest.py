@@ -243,18 +243,6 @@ def accepted_lines(raw: DataFrame, files: DataFrame, columns: Sequence[str] | No
     return distinct_lines(raw, columns).join(arrivals, "src_file", "inner")
 
 
-def accepted_from(checked: DataFrame, files: DataFrame) -> DataFrame:
-    """Accepted lines from already checked lines (see ``checked_lines``).
-
-    Pipelines that need several results from one ingest materialize the
-    checked lines once and derive verdicts, clean rows and quarantine from
-    that copy, so statement lines are scanned and deduplicated only once.
-    """
-    verdict = acceptance_of(checked, files).filter("accepted").select("src_file")
-    arrivals = files.select("src_file", "received_at").join(verdict, "src_file", "left_semi")
-    return checked.join(arrivals, "src_file", "inner")
-
-
 def clean_columns(columns: Sequence[str] = LEDGER_FIELDS) -> list[Column]:
     """Typed, trimmed ledger columns computed from raw text, after the line's key."""
     category = unicode_trim(F.col("category"))
@@ -273,11 +261,6 @@ def clean_ledger_with_arrival(raw: DataFrame, files: DataFrame) -> DataFrame:
     return accepted_lines(raw, files, LEDGER_FIELDS).select(*clean_columns(), "received_at")
 
 
-def clean_from(checked: DataFrame, files: DataFrame) -> DataFrame:
-    """The clean ledger plus ``received_at`` from already checked lines."""
-    return accepted_from(checked, files).select(*clean_columns(), "received_at")
-
-
 def ledger_extract(raw: DataFrame, files: DataFrame, columns: Sequence[str] = LEDGER_FIELDS) -> DataFrame:
     """The clean typed ledger: one row per distinct line of accepted files.
 
@@ -294,12 +277,6 @@ def rejected_lines(raw: DataFrame, files: DataFrame) -> DataFrame:
     return _quarantine(checked_lines(raw).join(rejected, "src_file", "inner"))
 
 
-def rejected_from(checked: DataFrame, files: DataFrame) -> DataFrame:
-    """Quarantined lines from already checked lines."""
-    rejected = acceptance_of(checked, files).filter(~F.col("accepted")).select("src_file", "missing_columns")
-    return _quarantine(checked.join(rejected, "src_file", "inner"))
-
-
 def _quarantine(joined: DataFrame) -> DataFrame:
     """Raw text, faults and the file's missing columns of checked lines of rejected files."""
     return (

@@ -68,11 +68,6 @@ def number_transactions(clean_with_arrival: DataFrame) -> DataFrame:
     )
 
 
-def transaction_ids(clean_with_arrival: DataFrame) -> DataFrame:
-    """``(src_file, src_line, transaction_id)`` for every clean row."""
-    return number_transactions(clean_with_arrival).select("src_file", "src_line", "transaction_id")
-
-
 def fact_transactions(numbered: DataFrame, dim_cat: DataFrame) -> DataFrame:
     """One fact per numbered clean row: keys, unsigned amount, type from the line.
 
