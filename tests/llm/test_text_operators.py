@@ -311,6 +311,30 @@ def test_every_notice_of_a_text_is_reported(spark):
     assert got[0] == "all-rights-reserved,bsd,mit" and got[1] == "all-rights-reserved"
 
 
+def brute_force_labels(text, min_share=0.6):
+    """Labels of every notice compared at every word of the text."""
+    index, words = licenses.NoticeIndex(licenses.NOTICES), re.findall(r"[0-9a-z\u0080-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    labels = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {' '.join(words)} "}
+    for label, notice, weights, (key, size) in zip(index.labels, index.words, index.weights, index.keys, strict=True):
+        for begin in range(-len(notice), len(words)):
+            there = [0 <= begin + i < len(words) and words[begin + i] == w for i, w in enumerate(notice)]
+            if all(there[key : key + size]) and sum(x for x, t in zip(weights, there, strict=True) if t) >= min_share:
+                labels.add(label)
+    return ",".join(sorted(labels))
+
+
+def test_licence_labels_equal_a_comparison_at_every_word(spark):
+    rng = random.Random(21)
+    texts = list(ODD_TEXTS)
+    for _, notice, phrase in licenses.NOTICES:
+        words = notice.split()
+        changed = [w if rng.random() < 0.8 else rng.choice(WORDS) for w in words]
+        texts += [notice, phrase.upper(), " ".join(changed), f"{sentence(rng, 5)} {notice} {' '.join(changed)}\n{phrase}", " ".join(words[1:])]
+    got = {r.doc_id: r.labels for r in licenses.licence_labels(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [brute_force_labels(t) for t in texts]
+    assert all(got[len(ODD_TEXTS) + 5 * i] for i in range(len(licenses.NOTICES)))
+
+
 def held_out(column):
     return F.crc32(F.col(column).cast("string").cast("binary")) % 3 == 1
 
