@@ -147,9 +147,10 @@ class ItemIndex:
     def _search_windows(self, texts: list[np.ndarray]) -> dict[tuple[int, int], tuple[float, int, int]]:
         ends = np.cumsum([len(t) for t in texts])
         words = np.concatenate(texts)
-        # Running sums may wrap around; their differences over a window are right all the same.
-        sums = np.zeros((64, len(words)), np.int16)
-        np.cumsum(np.ascontiguousarray(word_pair_signs(words).T), axis=1, dtype=np.int16, out=sums[:, 1:])
+        # Running sums may wrap around; their differences over a window that the type can count are right all the same.
+        kind = np.int16 if self.groups[-1].size < 1 << 15 else np.int32
+        sums = np.zeros((64, len(words)), kind)
+        np.cumsum(np.ascontiguousarray(word_pair_signs(words).T), axis=1, dtype=kind, out=sums[:, 1:])
         # Shingles of items up to each word: a window without any need not be compared.
         known = np.zeros(len(words) + 1, np.int64)
         own = shingles(words)

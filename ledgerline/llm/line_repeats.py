@@ -175,9 +175,10 @@ def passages(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _without(lines_of: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the repeated lines that the last column lists."""
     for batch in lines_of:
         texts, removed = [], []
-        all_texts, repeats = batch.column("text").to_pylist(), batch.column("repeats").to_pylist()
+        all_texts, repeats = batch.column("text").to_pylist(), batch.columns[-1].to_pylist()
         split = split_lines([text for text, spans in zip(all_texts, repeats, strict=True) if spans])
         for text, spans in zip(all_texts, repeats, strict=True):
             gone: set[int] = set()
@@ -191,7 +192,7 @@ def _without(lines_of: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(text)
             removed.append(len(gone))
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-        yield batch.set_column(batch.schema.get_field_index("repeats"), "n_removed", pa.array(removed, pa.int64()))
+        yield batch.set_column(batch.num_columns - 1, "n_removed", pa.array(removed, pa.int64()))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -200,8 +201,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
         .mapInArrow(_windows, "line_window bigint, doc_id bigint, place bigint, first_place bigint")
     )
-    firsts = (
-        windows.groupBy("line_window").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1")
+    # Stored, so that the join can split a window of many copies, or need not shuffle windows at all.
+    firsts = materialize(
+        windows.groupBy("line_window").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1").drop("n")
     )
     later = windows.join(firsts, "line_window").where("doc_id > first_doc OR place > first_place")
     # Where a window overlaps its own first occurrence, the lines of that one stay.
@@ -216,7 +218,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     texts stay null and rows without a doc_id are neither searched nor changed; of
     repeated rows, each is cleaned in the same way.
     """
-    repeats = repeated_windows(docs).groupBy("doc_id").agg(F.collect_set(F.struct("lo", "hi")).alias("repeats"))
-    joined = docs.drop("n_removed", "repeats").join(repeats, "doc_id", "left").select(*[c for c in docs.columns if c not in ("n_removed", "repeats")], "repeats")
-    schema = joined.drop("repeats").withColumn("n_removed", F.lit(0).cast("bigint")).schema
+    docs = docs.drop("n_removed")
+    repeats = "repeats" + "_" * max(map(len, docs.columns))  # a name that no column has
+    found = repeated_windows(docs).groupBy("doc_id").agg(F.collect_set(F.struct("lo", "hi")).alias(repeats))
+    joined = docs.join(found, "doc_id", "left").select(*(F.col(f"`{c}`") for c in docs.columns), repeats)
+    schema = joined.drop(repeats).withColumn("n_removed", F.lit(0).cast("bigint")).schema
     return joined.mapInArrow(_without, schema)

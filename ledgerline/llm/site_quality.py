@@ -122,13 +122,23 @@ def quality_scores(
     total = paths.agg(F.sum("good") / F.sum("n")).first()[0]
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     hosts = hosts.withColumn("all", F.lit(total if total is not None else base))
-    pull = strength(hosts, "all")
-    hosts = hosts.select(F.col("host").alias("h"), ((F.col("good") + pull * F.col("all")) / (F.col("n") + pull)).alias("host_score"))
+    host_pull = strength(hosts, "all")
+    hosts = hosts.select(
+        F.col("host").alias("h"),
+        F.col("n").alias("host_n"),
+        F.col("good").alias("host_good"),
+        "all",
+        ((F.col("good") + host_pull * F.col("all")) / (F.col("n") + host_pull)).alias("host_score"),
+    )
     paths = materialize(paths.join(hosts, F.col("host").eqNullSafe(F.col("h"))).drop("h"))
-    pull = strength(paths, "host_score")
-    site = (F.col("good") + pull * F.col("host_score")) / (F.col("n") + pull)
-    paths = paths.select(F.col("host").alias("h"), F.col("path").alias("p"), site.alias("site_score"))
+    path_pull = strength(paths, "host_score")
+    paths = paths.withColumnsRenamed({"host": "h", "path": "p"})
     joined = scored.join(paths, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")))
+    # What the site's other documents say: a document's own score counts once, as its text's.
+    own = F.col("text_score")
+    host_score = (F.col("host_good") - own + host_pull * F.col("all")) / (F.col("host_n") - 1 + host_pull)
+    site_score = (F.col("good") - own + path_pull * host_score) / (F.col("n") - 1 + path_pull)
+    joined = joined.select("doc_id", "text_score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), site_score)).alias("site_score"))
     odds = log_odds(F.col("text_score")) - log_odds(F.lit(base)) + log_odds(F.col("site_score"))
     return joined.select("doc_id", "text_score", "site_score", (1 / (1 + F.exp(-odds))).alias("score"))
 

@@ -161,6 +161,13 @@ def test_changed_copies_of_repeated_items_are_found(spark, monkeypatch, per_pass
     assert all(r.similarity == pytest.approx(51 / 61) for r in found if r.doc_id == 0)
 
 
+def test_benchmark_items_of_one_word_many_times_are_found(spark):
+    item = "word " * 40_000
+    benchmark = spark.createDataFrame([(1, item), (2, sentence(random.Random(3), 60))], "item_id bigint, text string")
+    found = decontamination.benchmark_matches(frame(spark, [item, sentence(random.Random(4), 60)]), benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(0, 1)]
+
+
 def test_repeated_passages_go_and_everything_else_stays(spark):
     rng = random.Random(2)
     lines = [sentence(rng, 8) + "." for _ in range(30)]
@@ -182,6 +189,13 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
     assert got[texts.index("the " * 3000)].text == "the " * 56  # three pieces of a repeating line and its end
 
 
+def test_line_removal_keeps_columns_of_any_name(spark):
+    docs = frame(spark, ["a\n" * 3, None]).withColumn("repeats", F.lit(7)).withColumn("n_removed", F.lit("old"))
+    got = line_repeats.remove_repeated_lines(docs)
+    assert got.columns == [*[c for c in docs.columns if c != "n_removed"], "n_removed"]
+    assert [(r.repeats, r.n_removed) for r in got.collect()] == [(7, 0)] * 2
+
+
 def test_repeated_passages_of_short_lines_go(spark):
     menu = "\n".join(WORDS[:60])
     texts = [f"First page\n{menu}\nfirst end", f"Second page\n{menu}\nsecond end", "One\na\nb\nc\nmore", "Two\na\nb\nc\nother"]
@@ -359,6 +373,17 @@ def test_site_quality_on_held_out_documents(spark):
     assert found[0, True] <= 0.1 * (found[0, True] + found[0, False])
 
 
+def test_a_document_has_no_say_in_the_record_of_its_own_site(spark):
+    rng = random.Random(12)
+    docs = frame(spark, [sentence(rng, 40) if i % 2 else "$$ XX " * 30 for i in range(40)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") < 2, F.concat(F.lit("alone"), "doc_id")).otherwise("shared"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    got = {r.doc_id: r for r in site_quality.quality_scores(docs, labels).collect()}
+    mean = sum(r.text_score for r in got.values()) / len(got)
+    assert got[0].text_score < 0.1 < 0.9 < got[1].text_score
+    assert got[0].site_score == pytest.approx(mean) and got[1].site_score == pytest.approx(mean)
+
+
 @pytest.mark.parametrize("operator", [toxicity.toxicity_scores, site_quality.quality_scores])
 def test_classifiers_take_odd_rows_and_no_labels(spark, operator):
     labels = spark.createDataFrame([(1, 1, 0), (2, None, None), (None, 0, 1)], "doc_id bigint, quality int, toxic int")
