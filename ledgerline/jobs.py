@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import year_month
 from ledgerline.operators import ingest, merchants, quality, reports, star
 from ledgerline.operators import requests as requests_op
+from ledgerline.operators.joins import checked_broadcast
 from ledgerline.operators.positions import running_total
-from ledgerline.plans import dashboard, warehouse
+from ledgerline.plans import cleanup, dashboard, warehouse
 from ledgerline.session import materialize, report_errors, scratch_path, scratch_scope
 from ledgerline.sources.statement_csv import read_statements
 from ledgerline.sources.tables import (
@@ -434,6 +435,16 @@ def statement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def category_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse, tidy its categories, and show every fact's category before and after."""
+    wh = loaded_warehouse(spark, tables_dir)
+    loaded = wh.facts().select("transaction_id", F.col("category_name").alias("previous_category"))
+    cleanup.tidy_categories(wh, read_category_master(spark, tables_dir))
+    names = checked_broadcast(wh.table("dim_category").select("category_id", "category_name"))
+    tidied = wh.table("fact_transactions").select("transaction_id", "category_id").join(names, "category_id")
+    return tidied.join(loaded, "transaction_id").select("transaction_id", "category_id", "category_name", "previous_category")
+
+
 def run_pipeline(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
     """Extract, model and load into ``root``, then return the three published views."""
     load_into(spark, tables_dir, root)

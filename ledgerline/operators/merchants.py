@@ -76,13 +76,12 @@ def recurring_payments(clean: DataFrame, least_months: int = 3) -> DataFrame:
     )
 
 
-def category_suggestions(clean: DataFrame) -> DataFrame:
-    """For every row without a category, the one that its merchant's other rows mostly have.
+def usual_categories(named: DataFrame) -> DataFrame:
+    """Each merchant's most frequent category, its number of rows (``votes``) and that of all with one (``known_rows``).
 
     Ties go to the first name in code-point order.  Votes are counted per merchant and
     category first, so a merchant with very many rows costs one small group.
     """
-    named = clean.select("src_file", "src_line", "category", merchant("description").alias("merchant"))
     votes = (
         named.filter((F.col("category") != UNKNOWN_CATEGORY) & (F.col("merchant") != UNKNOWN_MERCHANT))
         .groupBy("merchant", "category")
@@ -91,6 +90,13 @@ def category_suggestions(clean: DataFrame) -> DataFrame:
     best = votes.groupBy("merchant").agg(
         F.min(F.struct((-F.col("n")).alias("fewer"), "category")).alias("first"), F.sum("n").alias("known_rows")
     )
+    return best.select("merchant", "first.category", (-F.col("first.fewer")).alias("votes"), "known_rows")
+
+
+def category_suggestions(clean: DataFrame) -> DataFrame:
+    """For every row without a category, the one that its merchant's other rows mostly have."""
+    named = clean.select("src_file", "src_line", "category", merchant("description").alias("merchant"))
+    best = usual_categories(named).withColumnRenamed("category", "suggestion")
     return (
         named.filter(F.col("category") == UNKNOWN_CATEGORY)
         .join(best, "merchant", "left")
@@ -98,9 +104,8 @@ def category_suggestions(clean: DataFrame) -> DataFrame:
             "src_file",
             "src_line",
             "merchant",
-            F.col("first.category").alias("suggestion"),
-            F.coalesce(-F.col("first.fewer"), F.lit(0)).cast("bigint").alias("votes"),
-            F.coalesce("known_rows", F.lit(0)).cast("bigint").alias("known_rows"),
+            "suggestion",
+            *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("votes", "known_rows")),
         )
     )
 

@@ -278,6 +278,20 @@ def append_files(
     return wh.table("fact_transactions")
 
 
+def replace_facts(wh: Warehouse, facts: DataFrame, master: DataFrame) -> None:
+    """Publish a version that holds ``facts`` instead of the stored ones, with dimensions rebuilt over them.
+
+    Facts keep the ids they come with.  Loaded files, quarantine and load counts stay.
+    """
+    version = wh.new_version()
+    arranged = facts.select(STORED_FACTS.names).hint("rebalance", "ym").sortWithinPartitions("ym", "date_id")
+    stored = version.write_facts(arranged)
+    for name in (QUARANTINE, LOADED, LOAD_COUNTS):
+        version.write(name, wh.table(name))
+    _publish(version, stored, requests.named_totals(stored), master, [version.name])
+    wh.register_views()
+
+
 def reconcile(wh: Warehouse, raw: DataFrame, files: DataFrame) -> DataFrame:
     """Per statement file, its delivered lines beside those stored as facts and those in quarantine.
 

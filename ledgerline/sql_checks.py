@@ -448,6 +448,22 @@ ranked AS (
 SELECT m.src_file, m.src_line, m.merchant, r.category AS suggestion, coalesce(r.n, 0) AS votes, coalesce(r.known, 0) AS known_rows
 FROM m LEFT JOIN ranked r ON r.merchant = m.merchant AND r.place = 1 WHERE m.category = 'Unknown'"""
 
+CATEGORY_CLEANUP_SQL = f"""WITH {_STAR},
+spellings AS (SELECT lower(category_name) AS low, min(category_name) AS spelling FROM category_master GROUP BY 1),
+spelled AS (
+  SELECT transaction_id, category_name AS previous_category, {_merchant('description')} AS merchant,
+    CASE WHEN category_name = 'Unknown' OR category_name IN (SELECT category_name FROM category_master) THEN category_name
+      ELSE coalesce(spelling, category_name) END AS category
+  FROM named LEFT JOIN spellings ON low = lower(category_name)
+),
+votes AS (SELECT merchant, category, count(*) AS n FROM spelled WHERE category <> 'Unknown' AND merchant <> 'Unknown' GROUP BY ALL),
+usual AS (SELECT merchant, category FROM votes QUALIFY row_number() OVER (PARTITION BY merchant ORDER BY n DESC, category) = 1),
+tidied AS (
+  SELECT transaction_id, previous_category, CASE WHEN s.category = 'Unknown' THEN coalesce(u.category, 'Unknown') ELSE s.category END AS category_name
+  FROM spelled s LEFT JOIN usual u USING (merchant)
+)
+SELECT transaction_id, CAST(dense_rank() OVER (ORDER BY category_name) AS INTEGER) AS category_id, category_name, previous_category FROM tidied"""
+
 _ALL_CHARGES = _CLEAN.replace("ledger_raw", "raw_lines").replace("ledger_files", "all_files")
 
 DUPLICATE_CHARGE_CANDIDATES_SQL = f"""WITH

@@ -276,18 +276,16 @@ def answer_requests_batch(batch: DataFrame, batch_id: int, ctx: rq.RequestContex
 
 def start_request_answers(
     requests: DataFrame,
-    fact: DataFrame,
+    ctx: rq.RequestContext,
     out_root: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Answer a stream of report requests against loaded facts.
+    """Answer a stream of report requests from a loaded warehouse.
 
-    ``fact`` holds facts with their category names and types (the fact
-    table joined to its dimension).  The facts are aggregated into daily partials once, before the stream
-    starts; each micro-batch of requests then reads only those partials.
+    ``ctx`` is the warehouse's ``request_context``: its stored daily totals, which is
+    all that a micro-batch of requests reads.
     """
-    ctx = rq.prepare(fact)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answer_requests_batch(batch, batch_id, ctx, out_root)

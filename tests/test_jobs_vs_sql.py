@@ -56,6 +56,7 @@ CASES = [
     ("category_suggestions", sql_checks.CATEGORY_SUGGESTIONS_SQL, False),
     ("duplicate_charge_candidates", sql_checks.DUPLICATE_CHARGE_CANDIDATES_SQL, False),
     ("running_balance", sql_checks.RUNNING_BALANCE_SQL, True),
+    ("category_cleanup", sql_checks.CATEGORY_CLEANUP_SQL, False),
     ("statement_reconciliation", sql_checks.STATEMENT_RECONCILIATION_SQL, False),
 ]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import ingest, quality, reports, star
+from ledgerline.plans import cleanup
 from ledgerline.plans import warehouse as wh_mod
 from ledgerline.sources.tables import read_category_master, read_ledger_files, read_ledger_raw
 
@@ -57,6 +58,22 @@ def test_views_and_sql(spark, inputs, tmp_path):
     assert n == wh.table("fact_transactions").filter("transaction_type = 'debit'").count()
 
 
+def test_tidying_categories_changes_nothing_else_and_nothing_twice(spark, inputs, tmp_path):
+    _, raw, files, master = inputs
+    wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
+    wh_mod.load_warehouse(wh, raw, files, master)
+    others = [c for c in wh.facts().columns if c not in ("category_name", "load")]  # load: the version that wrote a fact
+    before = sorted(map(str, wh.facts().select(others).collect()))
+    cleanup.tidy_categories(wh, master)
+    tidied, versions = snapshot(wh), wh.versions()
+    assert len(versions) == 2 and sorted(map(str, wh.facts().select(others).collect())) == before
+    names = {r.category_name for r in wh.table("dim_category").collect()}
+    known = {r.category_name for r in master.collect()}
+    assert not {n for n in names - known if n.lower() in {k.lower() for k in known}}
+    cleanup.tidy_categories(wh, master)
+    assert (snapshot(wh), wh.versions()) == (tidied, versions)
+
+
 def test_failed_checks_change_nothing(spark, inputs, tmp_path):
     _, raw, files, master = inputs
     wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
