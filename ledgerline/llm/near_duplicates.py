@@ -154,10 +154,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = weights.select(F.col("rep").alias("doc_id"))
     texts = materialize(docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-    stars = shared.join(pivots, "bucket").where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
-    links = materialize(similar_pairs(materialize(stars.distinct()), texts, threshold))
+    stars = materialize(shared.join(pivots, "bucket").where("rep <> pivot").select("bucket", "pivot", "rep"))
+    met = materialize(stars.select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct())
+    links = materialize(similar_pairs(met, texts, threshold))
     joined = materialize(connected_components(links))
-    apart = _in_mixed_buckets(shared.select("bucket", "rep"), joined).select(F.col("rep").alias("doc_id")).distinct()
+    # A pivot has met its whole bucket, so only the bucket's other texts can still be unknown to each other.
+    apart = _in_mixed_buckets(stars.select("bucket", "rep"), joined).select(F.col("rep").alias("doc_id")).distinct()
     rest = _pairs_across(_rare_shingles(texts.join(apart, "doc_id", "left_semi"), threshold), joined)
     links = links.unionByName(materialize(similar_pairs(rest, texts, threshold)))
     joined = connected_components(links.select("a", "b"))
