@@ -121,8 +121,7 @@ def stored_facts(numbered: DataFrame) -> DataFrame:
         "src_file",
         "src_line",
         year_month("date").alias("ym"),
-        "no_category",
-        "no_note",
+        *(c for c in ("no_category", "no_note") if c in numbered.columns),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import ingest, quality, reports, star
-from ledgerline.plans import cleanup
+from ledgerline.plans import cleanup, reissue
 from ledgerline.plans import warehouse as wh_mod
 from ledgerline.sources.tables import read_category_master, read_ledger_files, read_ledger_raw
 
@@ -231,6 +231,29 @@ def test_corrected_lines_leave_the_quarantine(spark, inputs, tmp_path):
     assert all(r.balanced for r in wh_mod.reconcile(wh, raw, files).collect())
 
 
+def test_statements_issued_again_replace_their_lines(spark, tmp_path):
+    # Two statements made up for the test; the first comes back changed, the second with a bad date.
+    header = "date,description,category,amount,type"
+    files = spark.createDataFrame(
+        [("a.csv", dt.datetime(2024, 2, 1), header), ("b.csv", dt.datetime(2024, 3, 1), header)], "src_file string, received_at timestamp_ntz, header string"
+    )
+    schema = "src_file string, src_line bigint, date string, description string, category string, amount string, type string, note string"
+
+    def lines(*rows):
+        return spark.createDataFrame([(f"{f}.csv", n, date, text, cat, "-5", "debit", None) for f, n, date, text, cat in rows], schema)
+
+    master = spark.createDataFrame([("Food", "expense")], "category_name string, category_type string")
+    wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
+    wh_mod.load_warehouse(wh, lines(("a", 2, "2024-01-01", "tea", "Food"), ("a", 3, "2024-01-02", "tea", "Food"), ("a", 4, "2024-01-03", None, None), ("b", 2, "2024-02-01", "rent", "Rent")), files, master)
+    again = lines(("a", 2, "2024-01-01", "tea", "Food"), ("a", 4, "2024-01-04", None, "Gifts"), ("a", 5, "2024-01-05", "new", "Food"), ("b", 2, "2024-02-31", "rent", "Rent"))
+    for _ in range(2):  # repeating it changes nothing
+        reissue.replace_statements(wh, again.union(again), files, master)
+        found = {r.transaction_id: (r.src_file, r.src_line, r.date_id.day, r.category_name) for r in wh.facts().collect()}
+        assert found == {1: ("a.csv", 2, 1, "Food"), 3: ("a.csv", 4, 4, "Gifts"), 4: ("b.csv", 2, 1, "Rent"), 5: ("a.csv", 5, 5, "Food")}
+    assert len(wh.versions()) == 2
+    assert [r.category_name for r in wh.table("dim_category").orderBy("category_id").collect()] == ["Food", "Gifts", "Rent"]
+
+
 def test_load_counts_what_it_writes(spark, inputs, tmp_path):
     d, raw, files, master = inputs
     wh = wh_mod.Warehouse(spark, str(tmp_path / "wh"))
