@@ -47,6 +47,7 @@ ACCEPTANCE = "acceptance"
 LEDGER = "ledger"
 REJECTED = "rejected"
 LATE = "late_lines"
+BATCH_BYTES = 1 << 30
 
 
 def _fs(spark: SparkSession, path: str):
@@ -136,11 +137,15 @@ def start_ledger_ingest(
     return writer.start()
 
 
-def raw_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw statement lines landing as Parquet files, read as a stream."""
+def raw_line_stream(spark: SparkSession, landing: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Raw statement lines landing as Parquet files, read as a stream.
+
+    A micro-batch takes what has arrived, up to ``max_bytes_per_trigger``.  Each batch looks
+    for its late lines among all stored ones, so batches mustn't multiply with the number of files.
+    """
     return (
         spark.readStream.schema(RAW_LEDGER)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(landing)
     )
 

@@ -98,3 +98,14 @@ def test_stream_stop_and_restart_equals_batch(spark, tmp_path):
     months = {r.month: (r.total_income, r.total_expenses) for r in st.monthly_summary_view(st.latest_report(spark, report)).collect()}
     assert set(months) == {"2023-12", "2024-01"}
     assert months["2023-12"][1] == 40
+
+
+def test_a_batch_takes_all_small_files_that_have_arrived(spark, tmp_path):
+    _, files = _frames(spark)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i, name in enumerate(("a.csv", "b.csv", "c.csv")):
+        _land(spark, landing, [x for x in LINES if x[0] == name], f"drop{i}")
+    stream = st.raw_line_stream(spark, landing + "/*")
+    st.run_until_idle(lambda: st.start_ledger_ingest(stream, files, out, str(tmp_path / "checkpoint")))
+    assert os.listdir(tmp_path / "out" / "ledger") == ["batch_id=0"]
+    assert st.clean_ledger(spark, out).count() == 3
