@@ -41,3 +41,23 @@ def test_shuffle_paths_match_sql(no_broadcast, name, sql, ordered):
     broadcasts = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert all("__ll_part" in line for line in broadcasts), broadcasts
     assert_same_rows(actual, sql_rows(d, sql), ordered=ordered)
+
+
+def test_many_request_days_are_not_broadcast(spark):
+    d = tables_dir("sf0.001")
+    spark.conf.set(BROADCAST_ROWS_CONF, "100")
+    try:
+        df = jobs.request_transactions(spark, d)
+        joins = [x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x and "date_id" in x]
+        assert joins and all("SortMergeJoin" in x for x in joins), joins
+        assert_same_rows(df.collect(), sql_rows(d, sql_checks.REQUEST_TRANSACTIONS_SQL))
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+
+
+def test_overview_counts_statements_without_listing_them(spark):
+    d = tables_dir("sf0.001")
+    overview = jobs.dashboard_batch(spark, d)
+    assert "description" not in overview._jdf.queryExecution().optimizedPlan().toString()
+    listed = jobs.request_statement(spark, d).groupBy("request_id").count().collect()
+    assert {r.request_id: r.statement_rows for r in overview.collect() if r.statement_rows} == dict(map(tuple, listed))
