@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.piece_encoder import PieceEncoder
+from ledgerline.llm.piece_encoder import piece_encoder
 from ledgerline.session import materialize
 
 #: Magic numbers of a skippable frame with a seek table, and of the table's end.
@@ -93,14 +93,14 @@ def open_store(folder: str) -> tuple[fs.FileSystem, str]:
 def _write(folder: str, tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
-        encoder, end = PieceEncoder(tokenizer_file), struct.pack("<I", end_id)
+        encoder, end = piece_encoder(tokenizer_file), struct.pack("<I", end_id)
         name, ids, n_tokens = f"{uuid.uuid4().hex}.tokens.zst", [], 0
         store.create_dir(path, recursive=True)
         with store.open_output_stream(f"{path}/{name}", compression=None) as stream:
             frames = FrameWriter(stream)
             for batch in batches:
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    tokens = encoder.encode(text) + end
+                for doc, tokens in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                    tokens += end
                     frames.add(tokens)
                     ids.append(NO_ID if doc is None else doc)
                     n_tokens += len(tokens) // 4

@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.piece_encoder import PieceEncoder
+from ledgerline.llm.piece_encoder import piece_encoder
 
 
 def _lengths(tokenizer_file: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = piece_encoder(tokenizer_file)
         for batch in batches:
-            lengths = [len(encoder.encode(text)) // 4 for text in batch.column(0).to_pylist()]
+            lengths = [len(ids) // 4 for ids in encoder.encode(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
 
     return count
