@@ -6,9 +6,12 @@ Tokenizer files are found in the folder that the environment variable
 
 from __future__ import annotations
 
+import hashlib
 import os
 import string
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,15 +99,24 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _digests(coded: pa.RecordBatch) -> pa.RecordBatch:
+    """Number of ids and digests of ids and decoded text, for the rows of ``word_bpe.encode_and_decode``."""
+    ids = coded.column("ids")
+    listed = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string())), " ")
+    ids_sha, decoded_sha = (
+        pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in texts], pa.string()) for texts in (listed, coded.column("decoded"))
+    )
+    columns = [coded.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()), ids_sha, decoded_sha]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    coded = word_bpe.encode_and_decode(read_table(spark, tables_dir, "documents"), tokenizer_file(WORD_BASED))
-    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    return word_bpe.encode_and_decode(
+        read_table(spark, tables_dir, "documents"),
+        tokenizer_file(WORD_BASED),
+        summary=_digests,
+        schema="doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
     )
 
 

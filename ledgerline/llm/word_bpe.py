@@ -22,7 +22,7 @@ import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,16 @@ from tokenizers import Tokenizer
 from ledgerline.llm.token_files import open_store
 from ledgerline.session import materialize, scratch_path
 
-#: Words after which a block is closed; a longer document has a block of its own.
+#: Words after which a block is closed.
 BLOCK_WORDS = 3_000_000
 
 #: str.split() also cuts at these four separators, which tokenizers take for signs.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
 
+#: Bytes of texts that are split into words at a time.
+SPLIT_BYTES = 2_000_000
+
 #: Words after which a task hands on the documents it has put together.
 OUTPUT_WORDS = 200_000
 
@@ -74,12 +77,26 @@ def split_words(text: str | None) -> list[str]:
     return (text or "").split()
 
 
-class _Numbers(dict):
-    """Numbers words from 0 in the order in which they are first asked for."""
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and how many each text has."""
+    texts = texts.fill_null("")
+    if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():
+        lists = pa.array(map(split_words, texts.to_pylist()), pa.list_(pa.string()))
+    else:
+        lists = pc.utf8_split_whitespace(texts)
+    words, text = lists.flatten(), pc.list_parent_indices(lists)
+    filled = pc.greater(pc.binary_length(words), 0)  # white space at either end splits off an empty word
+    return words.filter(filled), np.bincount(text.filter(filled).to_numpy(), minlength=len(texts))
+
 
-    def __missing__(self, word: str) -> int:
-        self[word] = n = len(self)
-        return n
+def _by_bucket(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, list[bytes | None]]:
+    """The bucket of each word, and the compressed words of every bucket."""
+    dealt = np.fromiter((zlib.crc32(w.as_buffer()) % n_buckets for w in words), np.uint32, len(words))
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(dealt, minlength=n_buckets))])
+    sorted_words = words.take(pa.array(np.argsort(dealt, kind="stable")))
+    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), sorted_words)
+    joined = pc.binary_join(lists, "\n")  # words hold no line break
+    return dealt, [zstandard.compress(w.as_buffer()) if len(w.as_buffer()) else None for w in joined]
 
 
 def _pack(folder: str, block_words: int, n_buckets: int):
@@ -92,16 +109,14 @@ def _pack(folder: str, block_words: int, n_buckets: int):
 
     def blocks(batches: Iterator[pa.RecordBatch], stream: pa.NativeFile, file: str) -> Iterator[pa.RecordBatch]:
         part, n_blocks = TaskContext.get().partitionId(), 0
-        docs, sizes, places, words = [], [], array("I"), _Numbers()
+        docs, sizes, coded = [], [], []
 
         def block() -> pa.RecordBatch:
-            written = [w.encode() for w in words]
-            dealt = np.fromiter((zlib.crc32(w) % n_buckets for w in written), np.uint32, len(written))
-            by_bucket = [[] for _ in range(n_buckets)]
-            for bucket, word in zip(dealt.tolist(), written, strict=True):
-                by_bucket[bucket].append(word)
-            packed = [zstandard.compress(b"\n".join(w)) if w else None for w in by_bucket]  # words hold no line break
-            kept = pickle.dumps((docs, np.array(sizes, np.int64), _squeeze(np.array(places, np.uint32)), _squeeze(dealt)))
+            # Arrow numbers the distinct words of the whole block.
+            words = pa.chunked_array(coded).unify_dictionaries()
+            places = np.concatenate([c.indices.to_numpy() for c in words.chunks])
+            dealt, packed = _by_bucket(words.chunk(0).dictionary, n_buckets)
+            kept = pickle.dumps((docs, np.concatenate(sizes), _squeeze(places), _squeeze(dealt)))
             row = [[(part << 32) + n_blocks], [file], [stream.tell()], [len(kept)], [packed]]
             stream.write(kept)
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.binary())]
@@ -109,17 +124,26 @@ def _pack(folder: str, block_words: int, n_buckets: int):
             return pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(row, kinds, strict=True)], names)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
-                own = split_words(text.as_py())
-                places.extend(map(words.__getitem__, own))
-                docs.append(doc.as_py())
-                sizes.append(len(own))
-                if len(places) >= block_words:
+            # A word takes 2 bytes with the space after it, so blocks end near their size.
+            ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            first = 0
+            while first < batch.num_rows:
+                before = ends[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, before + min(SPLIT_BYTES, 2 * block_words), "right")))
+                words, n_words = words_of(batch.column(1)[first:last])
+                docs += batch.column(0)[first:last].to_pylist()
+                sizes.append(n_words)
+                coded.append(words.dictionary_encode())
+                if sum(map(len, coded)) >= block_words:
                     yield block()
                     n_blocks += 1
-                    docs, sizes, places, words = [], [], array("I"), _Numbers()
+                    docs, sizes, coded = [], [], []
+                    pa.default_memory_pool().release_unused()  # else a worker keeps it while others need it
+                first = last
         if docs:
             yield block()
+        del coded
+        pa.default_memory_pool().release_unused()
 
     return pack
 
@@ -146,7 +170,7 @@ def _encode_words(tokenizer_file: str):
     return encode
 
 
-def _put_together(folder: str, pieces: list[str]):
+def _put_together(folder: str, pieces: list[str], summary: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None):
     """Rows come by block: first the ids of its words, bucket by bucket, then the block itself."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +183,8 @@ def _put_together(folder: str, pieces: list[str]):
                 if row["file"].is_valid:
                     with store.open_input_file(f"{path}/{row['file'].as_py()}") as stream:
                         kept = stream.read_at(row["length"].as_py(), row["at"].as_py())
-                    yield from _decoded(*pickle.loads(kept), sizes, ids, table)
+                    found = _decoded(*pickle.loads(kept), sizes, ids, table)
+                    yield from map(summary, found) if summary else found
                     sizes, ids = [], []
                 else:
                     sizes.append(_spread(row["sizes"].as_py()))
@@ -196,9 +221,18 @@ def _decoded(
         first = last
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_file: str, block_words: int = BLOCK_WORDS) -> DataFrame:
+def encode_and_decode(
+    docs: DataFrame,
+    tokenizer_file: str,
+    block_words: int = BLOCK_WORDS,
+    summary: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    schema: str = "doc_id bigint, ids array<int>, decoded string",
+) -> DataFrame:
     """One row per document: ``doc_id``, its token ``ids`` and the text ``decoded`` from them.
 
+    A caller that needs less than these gives a ``summary`` of such rows and its ``schema``;
+    it is taken where the rows are made, so ids and texts needn't become Spark rows first.
+
     Null, empty and blank texts have no ids and decode to an empty text.  Repeated
     rows give repeated results and a null doc_id stays null; other columns are
     ignored.  The tokenizer must have no decoder of its own, so that its decoded
@@ -222,5 +256,5 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, block_words: int = B
         words.unionByName(blocks.drop("words").withColumn("bucket", F.lit(n_buckets)), allowMissingColumns=True)
         .repartition("block")
         .sortWithinPartitions("block", "bucket")
-        .mapInArrow(_put_together(folder, pieces), "doc_id bigint, ids array<int>, decoded string")
+        .mapInArrow(_put_together(folder, pieces, summary), schema)
     )

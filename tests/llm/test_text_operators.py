@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -276,6 +277,19 @@ def test_word_bpe_equals_the_tokenizer(spark):
         assert got[i].decoded == t.decode(ids, skip_special_tokens=False)
 
 
+def test_digests_of_encoded_documents(spark, scratch_dir):
+    texts = [*ODD_TEXTS, *(sentence(random.Random(i), 40) for i in range(5))]
+    frame(spark, texts).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    found = queries.encoded_documents(spark, scratch_dir)
+    assert "sha2(" not in found._jdf.queryExecution().toString()  # ids and texts don't become rows first
+    t = tokenizer(queries.WORD_BASED)
+    got = {r.doc_id: r[1:] for r in found.collect()}
+    for i, text in enumerate(texts):
+        ids = t.encode(text or "", add_special_tokens=False).ids
+        written = " ".join(map(str, ids)), t.decode(ids, skip_special_tokens=False)
+        assert got[i] == (len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in written))
+
+
 def measures(text):
     words = [w for w in re.split("[\x20\x09-\x0d]+", text or "") if w]
     triples = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
