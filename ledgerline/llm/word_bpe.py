@@ -17,12 +17,14 @@ however often the block repeats it, and words and ids travel compressed.
 
 from __future__ import annotations
 
+import os
 import pickle
 import re
 import uuid
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,12 @@ def _spread(squeezed: bytes) -> np.ndarray:
 
 
 def load_tokenizer(tokenizer_file: str) -> Tokenizer:
+    """The tokenizer of a file; a Python process keeps it, as each one that it loads and uses takes memory for good."""
+    return _tokenizer(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_file: str, changed: int) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()

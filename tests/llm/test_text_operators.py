@@ -277,6 +277,15 @@ def test_word_bpe_equals_the_tokenizer(spark):
         assert got[i].decoded == t.decode(ids, skip_special_tokens=False)
 
 
+def test_a_process_loads_a_word_tokenizer_once(tmp_path):
+    file = tmp_path / "words.json"
+    file.write_bytes(open(queries.tokenizer_file(queries.WORD_BASED), "rb").read())
+    first = word_bpe.load_tokenizer(str(file))
+    assert word_bpe.load_tokenizer(str(file)) is first
+    os.utime(file, ns=(1, 1))
+    assert word_bpe.load_tokenizer(str(file)) is not first  # the file has changed
+
+
 def test_digests_of_encoded_documents(spark, scratch_dir):
     texts = [*ODD_TEXTS, *(sentence(random.Random(i), 40) for i in range(5))]
     frame(spark, texts).write.parquet(os.path.join(scratch_dir, "documents.parquet"))
