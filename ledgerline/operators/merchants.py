@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import DEBIT, debit_total, unicode_trim, year_month
 from ledgerline.functions.text import WHITE_SPACE
+from ledgerline.operators.joins import checked_broadcast
 from ledgerline.schemas import UNKNOWN_CATEGORY
+from ledgerline.session import materialize
 
 UNKNOWN_MERCHANT = "Unknown"
 
@@ -113,14 +115,20 @@ def category_suggestions(clean: DataFrame) -> DataFrame:
 def charges_in_other_files(clean: DataFrame, days: int = 3) -> DataFrame:
     """Debits that other files list too: same description and amount, at most ``days`` apart.
 
-    Charges are counted per file and day, and the counts of nearby days are added up:
+    ``clean`` is read twice; a line may be delivered in it several times.  Charges that
+    only one file has are left out first, by a hash of description and amount: most carry
+    a payment reference of their own.  The others are counted per file and day, and the counts of nearby days are added up:
     those of all files less those of the own one.  No pairs are formed, so a description
     with millions of charges costs no more than its days.
     """
     charge = ["description", "amount"]
-    debits = clean.filter((F.col("type") == DEBIT) & F.col("amount").isNotNull() & (F.col("description") != "")).select(
+    listed = clean.filter((F.col("type") == DEBIT) & F.col("amount").isNotNull() & (F.col("description") != "")).select(
         "src_file", "src_line", "date", "description", F.abs("amount").cast("decimal(12,2)").alias("amount")
     )
+    listed = listed.withColumn("_charge", F.xxhash64(*charge))
+    spread = listed.groupBy("_charge").agg(F.min("src_file").alias("lo"), F.max("src_file").alias("hi")).filter("lo <> hi")
+    spread = checked_broadcast(materialize(spread.select("_charge")))
+    debits = materialize(listed.join(spread, "_charge", "left_semi").drop("_charge").distinct())
     counts = debits.groupBy(*charge, "src_file", "date").agg(F.count(F.lit(1)).alias("n"))
 
     def nearby(*keys: str) -> Column:

@@ -15,7 +15,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import ingest, reports, star
+from ledgerline.operators import ingest, merchants, reports, star
 from ledgerline.operators import requests as rq
 from ledgerline.sources.statement_csv import read_statement_csv
 from ledgerline.sources.tables import default_category_master
@@ -213,3 +213,21 @@ def test_repeated_lines_and_entries(spark):
         ingest.ledger_extract(raw, files)).collect())
     assert entries == [("a.csv", 2, "Tea", 2), ("a.csv", 4, None, 2)]
     assert ingest.type_counts(ingest.ledger_extract(raw, files)).agg(F.sum("row_count")).first()[0] == 5
+
+
+def test_charges_in_other_files_count_repeated_deliveries_once(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [
+        ("a.csv", 2, day, "Tea", -5, "debit"),
+        ("a.csv", 2, day, "Tea", -5, "debit"),  # delivered again
+        ("b.csv", 7, dt.date(2024, 1, 3), "Tea", 5, "debit"),
+        ("b.csv", 8, dt.date(2024, 1, 9), "Tea", 5, "debit"),  # too late to match
+        ("a.csv", 3, day, "Rent", -9, "debit"),  # twice, but in one file
+        ("a.csv", 4, day, "Rent", -9, "debit"),
+    ]
+    lines = spark.createDataFrame(
+        [(*r[:4], Decimal(r[4]), r[5]) for r in rows],
+        "src_file string, src_line bigint, date date, description string, amount decimal(12,2), type string",
+    )
+    found = merchants.charges_in_other_files(lines).select("src_file", "src_line", "matches").collect()
+    assert sorted(map(tuple, found)) == [("a.csv", 2, 1), ("b.csv", 7, 1)]
