@@ -41,6 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions import DEBIT, debit_total, net, total_expenses, total_income, year_month
 from ledgerline.operators import ingest
 from ledgerline.operators import requests as rq
+from ledgerline.operators.joins import checked_broadcast
 from ledgerline.schemas import CLEAN_LEDGER, RAW_LEDGER
 
 ACCEPTANCE = "acceptance"
@@ -92,30 +93,44 @@ def _earlier(spark: SparkSession, root: str, table: str, batch_id: int) -> DataF
     return spark.read.parquet(path).filter(F.col("batch_id") < F.lit(batch_id))
 
 
+def _not_stored(late: DataFrame, out_root: str, batch_id: int) -> DataFrame:
+    """Lines of ``late`` that no earlier batch stored; the stored ones are searched for them, not shuffled."""
+    wanted = checked_broadcast(late.select(*ingest.LINE_KEY))
+    for table in (LEDGER, REJECTED, LATE):
+        stored = _earlier(late.sparkSession, out_root, table, batch_id)
+        if stored is not None:
+            found = stored.select(*ingest.LINE_KEY).join(wanted, ingest.LINE_KEY, "left_semi")
+            late = late.join(found, ingest.LINE_KEY, "left_anti")
+    return late
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, files: DataFrame, out_root: str) -> None:
-    """Validate and store one micro-batch of statement lines."""
+    """Validate and store one micro-batch of statement lines.
+
+    Lines are shuffled once, to drop repeated deliveries.  The acceptance rows are published
+    first, and the other tables take the verdicts from them.
+    """
     spark = batch.sparkSession
-    delivered = batch.dropDuplicates(ingest.LINE_KEY).persist()
+    delivered = batch.distinct().persist()
     decided = _earlier(spark, out_root, ACCEPTANCE, batch_id)
     staging = f"{out_root.rstrip('/')}/_staging"
+
+    def store(table: str, df: DataFrame) -> DataFrame:
+        path = _batch_path(out_root, table, batch_id)
+        publish(df, path, staging)
+        return spark.read.schema(df.schema).parquet(path)
+
     try:
-        lines, outputs = delivered, {}
+        lines = delivered
         if decided is not None:
             lines = delivered.join(decided.select("src_file"), "src_file", "left_anti")
             late = delivered.join(decided.select("src_file"), "src_file", "left_semi")
-            for table in (LEDGER, REJECTED, LATE):
-                stored = _earlier(spark, out_root, table, batch_id)
-                if stored is not None:
-                    late = late.join(stored.select(*ingest.LINE_KEY), ingest.LINE_KEY, "left_anti")
-            outputs[LATE] = late
+            store(LATE, _not_stored(late, out_root, batch_id))
+        lines = lines.filter(F.col("src_file").isNotNull() & F.col("src_line").isNotNull())
         batch_files = files.join(lines.select("src_file").distinct(), "src_file", "left_semi")
-        outputs |= {
-            ACCEPTANCE: ingest.file_acceptance(lines, batch_files),
-            LEDGER: ingest.ledger_extract(lines, batch_files),
-            REJECTED: ingest.rejected_lines(lines, batch_files),
-        }
-        for table, df in outputs.items():
-            publish(df, _batch_path(out_root, table, batch_id), staging)
+        verdicts = store(ACCEPTANCE, ingest.acceptance_of(ingest.with_line_checks(lines), batch_files))
+        store(LEDGER, ingest.clean_lines(lines, verdicts.filter("accepted")))
+        store(REJECTED, ingest.faulty_lines(lines, verdicts))
     finally:
         delivered.unpersist()
 

@@ -81,6 +81,23 @@ def test_new_line_of_a_decided_file_is_kept_apart(spark, tmp_path):
     assert st.clean_ledger(spark, out).count() == 3
 
 
+def test_a_batch_drops_repeated_lines_only_once(spark, tmp_path, monkeypatch):
+    raw, files = _frames(spark)
+    plans = {}
+
+    def note(df, target, staging, publish=st.publish):
+        plans[target.split("/")[-2]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return publish(df, target, staging)
+
+    monkeypatch.setattr(st, "publish", note)
+    out = str(tmp_path / "out")
+    st.ingest_batch(raw.union(raw), 0, files, out)
+    assert "Aggregate [" not in plans[st.LEDGER] + plans[st.REJECTED]
+    assert st.clean_ledger(spark, out).count() == 3
+    rejected = spark.read.parquet(f"{out}/{st.REJECTED}").drop("batch_id")
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, ingest.rejected_lines(raw, files).collect()))
+
+
 def test_stream_stop_and_restart_equals_batch(spark, tmp_path):
     raw, files = _frames(spark)
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
